@@ -387,3 +387,68 @@ def dropped_lines(sb: StarBuild) -> DataFrame:
         F.col("SupplierKey").alias("party_key"), F.col("EmployeeKey").alias("employee_key"),
         F.col("ProductKey").alias("product_key"), F.col("Quantity").alias("quantity"))
     return s.unionByName(p)
+
+
+# ---- jobs that store results ----------------------------------------------------------------------
+
+def load_warehouse(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Read both sources, build and check the star, and publish the six tables.
+
+    ``warehouse`` is the warehouse folder (default: a new folder below the
+    shared checkpoint folder). The B customers rejected for non-numeric IDs
+    are stored beside the tables as ``rejected_customers``.
+    """
+    from starmart.plans import load
+    from starmart.session import work_folder
+    sb = star(spark, folder)
+    target = warehouse or work_folder(spark, "warehouse")
+    return load.load_warehouse(spark, sb, target, side_outputs={"rejected_customers": rejected_customers(spark, folder)})
+
+
+def reload_after_stop(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Run the load again over a warehouse that may hold an earlier or stopped run.
+
+    Without an explicit warehouse, a first load is run into a new folder and
+    the reload follows it there, so the result shows a rerun replacing
+    earlier content.
+    """
+    from starmart.session import work_folder
+    target = warehouse
+    if target is None:
+        target = work_folder(spark, "warehouse")
+        load_warehouse(spark, folder, target).collect()
+    return load_warehouse(spark, folder, target)
+
+
+def report_refresh(spark: SparkSession, folder: str, years: Iterable[int] | None = None,
+                   category: str = ALL, out: str | None = None) -> DataFrame:
+    """Every sales report for one filter choice, each stored as its own table."""
+    from starmart.plans import load
+    from starmart.session import work_folder
+    sb = star(spark, folder)
+    return load.report_refresh(spark, sales_lines_view(sb), purchase_lines_view(sb),
+                               out or work_folder(spark, "reports"), years, category)
+
+
+def cube_process(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Check cube keys, then store the calendar and both measure-group summaries."""
+    from starmart.plans import load
+    from starmart.session import work_folder
+    sb = star(spark, folder)
+    calendar = calendar_dimension(sb)
+    return load.cube_process(spark, sb, calendar, cube_key_violations(sb, calendar),
+                             out or work_folder(spark, "cube"))
+
+
+def cube_materialize(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Store the sales summary at (Month, Product, Customer, Employee) and read it back."""
+    from starmart.plans import load
+    from starmart.session import work_folder
+    return load.cube_materialize(spark, star(spark, folder).sales_fact_lines, out or work_folder(spark, "cube"))
+
+
+def quarantine_dropped_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Store every line the load drops, with the reason, and read the quarantine back."""
+    from starmart.plans import load
+    from starmart.session import work_folder
+    return load.quarantine(spark, dropped_lines(star(spark, folder)), out or work_folder(spark, "quarantine"))
