@@ -452,3 +452,48 @@ def quarantine_dropped_lines(spark: SparkSession, folder: str, out: str | None =
     from starmart.plans import load
     from starmart.session import work_folder
     return load.quarantine(spark, dropped_lines(star(spark, folder)), out or work_folder(spark, "quarantine"))
+
+
+# ---- streams -------------------------------------------------------------------------------------
+
+def _run_stream(start, spark: SparkSession, folder: str, job: str, stream_folder: str | None,
+                out: str | None, checkpoint: str | None) -> str:
+    from starmart.session import work_folder
+    root = work_folder(spark, job) if out is None or checkpoint is None else None
+    out = out or f"{root}/out"
+    checkpoint = checkpoint or f"{root}/checkpoint"
+    query = start(spark, read_sources(spark, folder), stream_folder or folder, out, checkpoint)
+    query.awaitTermination()
+    return out
+
+
+def stream_sales_load(spark: SparkSession, folder: str, stream_folder: str | None = None,
+                      out: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Load order lines arriving as files in ``stream_folder`` (default: ``folder``) into the fact.
+
+    Runs until the files present are processed; with the same ``out`` and
+    ``checkpoint`` a later call resumes after the last processed file.
+    Returns the fact as loaded so far.
+    """
+    from starmart.streaming import sales_stream
+    out = _run_stream(sales_stream.start_sales_load, spark, folder, "stream_sales_load", stream_folder, out,
+                      checkpoint)
+    return sales_stream.streamed_fact(spark, out)
+
+
+def stream_revenue_by_month(spark: SparkSession, folder: str, stream_folder: str | None = None,
+                            out: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Monthly revenue kept current over the line stream; returns the latest result."""
+    from starmart.streaming import sales_stream
+    out = _run_stream(sales_stream.start_revenue_by_month, spark, folder, "stream_revenue_by_month",
+                      stream_folder, out, checkpoint)
+    return spark.read.parquet(out).orderBy("Year", "Month")
+
+
+def stream_kpi_summary(spark: SparkSession, folder: str, stream_folder: str | None = None,
+                       out: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Headline sales figures kept current over the line stream; returns the latest result."""
+    from starmart.streaming import sales_stream
+    out = _run_stream(sales_stream.start_kpi_summary, spark, folder, "stream_kpi_summary", stream_folder, out,
+                      checkpoint)
+    return spark.read.parquet(out)
