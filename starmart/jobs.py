@@ -497,3 +497,53 @@ def stream_kpi_summary(spark: SparkSession, folder: str, stream_folder: str | No
     out = _run_stream(sales_stream.start_kpi_summary, spark, folder, "stream_kpi_summary", stream_folder, out,
                       checkpoint)
     return spark.read.parquet(out)
+
+
+# ---- exports and databases -------------------------------------------------------------------------
+
+def csv_export_ingest(spark: SparkSession, csv_folder: str, folder: str) -> DataFrame:
+    """Read the CSV exports in ``csv_folder`` and compare them with the tables in ``folder``.
+
+    Returns (table, rows, intact) for each export found; exports that are
+    missing are skipped.
+    """
+    from starmart.sources import csv_exports
+    exports = csv_exports.read_csv_exports(spark, csv_folder)
+    originals = read_sources(spark, folder)
+    parts = [csv_exports.round_trip_report(name, df, originals[name]) for name, df in exports.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.orderBy("table")
+
+
+DERBY_DRIVER = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+
+
+def warehouse_jdbc_round_trip(spark: SparkSession, folder: str, url: str | None = None,
+                              properties: dict[str, str] | None = None, partitions: int = 4) -> DataFrame:
+    """Append the six warehouse tables to a database in batches of 1,000 rows and read them back.
+
+    ``url`` names the database; by default an in-memory embedded database
+    private to this process (no server, no port) is created for the run.
+    Each table is read back through ``partitions`` parallel range queries on
+    its key. Returns (table, rows_written, rows_read, intact).
+    """
+    from starmart.schemas import PRIMARY_KEYS
+    from starmart.session import new_run_id
+    from starmart.sources import csv_exports, jdbc
+    if url is None:
+        url = f"jdbc:derby:memory:starmart_{new_run_id().replace('-', '_')};create=true"
+        properties = {**DERBY_DRIVER, **(properties or {})}
+    props = properties or {}
+    sb = star(spark, folder)
+    results = []
+    for name, df in sb.tables().items():
+        key = PRIMARY_KEYS[name]
+        jdbc.write_table(df, url, name, props)
+        lo, hi = jdbc.key_bounds(df, key)
+        back = jdbc.read_table(spark, url, name, key, lo, hi, partitions, props).select(*df.columns)
+        written = df.agg(F.count(F.lit(1)).alias("rows_written")).first()["rows_written"]
+        report = csv_exports.round_trip_report(name, back, df).first()
+        results.append((name, written, report["rows"], bool(report["intact"])))
+    return spark.createDataFrame(results, "table string, rows_written bigint, rows_read bigint, intact boolean")
