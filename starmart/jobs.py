@@ -33,17 +33,32 @@ def star(spark: SparkSession, folder: str, **options) -> StarBuild:
     return StarBuild(read_sources(spark, folder), **options)
 
 
-def sales_lines_view(sb: StarBuild, keep_keys: bool = False) -> DataFrame:
-    """The sales view without surrogate keys: what every sales report aggregates."""
-    return _sales_view(sb.sales_fact_lines, sb.dim_customer, sb.dim_product, sb.dim_employee, keep_keys)
+def sales_lines_view(sb: StarBuild, *columns: str, keep_keys: bool = False) -> DataFrame:
+    """The sales view without surrogate keys: what every sales report aggregates.
+
+    Naming ``columns`` limits the view (and its dimension joins) to what a
+    report reads; no names means every column.
+    """
+    return _sales_view(sb.sales_fact_lines, sb.dim_customer, sb.dim_product, sb.employees, keep_keys,
+                       columns or None)
+
+
+def purchase_lines_view(sb: StarBuild, *columns: str) -> DataFrame:
+    return _purchases_view(sb.purchase_fact_lines, sb.dim_supplier, sb.dim_product, sb.employees,
+                           columns or None)
 
 
-def purchase_lines_view(sb: StarBuild) -> DataFrame:
-    return _purchases_view(sb.purchase_fact_lines, sb.dim_supplier, sb.dim_product, sb.dim_employee)
+# Columns of the sales view that every report may read without a dimension join.
+FACT_SIDE = ["OrderDate", "Quantity", "UnitPrice", "Discount", "TotalRevenue", "FreightCost", "TaxRate",
+             "OrderStatus", "Year", "Month", "MonthName", "MonthYear", "IsDelivered", "DeliveryStatus",
+             "FreightTax", "FreightWithTax"]
 
 
-def _filtered(spark, folder, years=(), category=ALL) -> DataFrame:
-    return reports.report_filter(sales_lines_view(star(spark, folder)), years, category)
+def _filtered(spark, folder, years=(), category=ALL, labels=()) -> DataFrame:
+    """The sales view after the report filter, with the fact-side columns and ``labels``."""
+    needed = list(labels) + (["Category"] if category != ALL and "Category" not in labels else [])
+    view = sales_lines_view(star(spark, folder), *FACT_SIDE, *needed)
+    return reports.report_filter(view, years, category)
 
 
 # ---- dimensions, facts and views ----------------------------------------------------------
@@ -74,12 +89,12 @@ def fact_purchases(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_view(spark: SparkSession, folder: str) -> DataFrame:
     sb = star(spark, folder)
-    return _sales_view(sb.fact_sales, sb.dim_customer, sb.dim_product, sb.dim_employee)
+    return _sales_view(sb.fact_sales, sb.dim_customer, sb.dim_product, sb.employees)
 
 
 def purchases_view(spark: SparkSession, folder: str) -> DataFrame:
     sb = star(spark, folder)
-    return _purchases_view(sb.fact_purchases, sb.dim_supplier, sb.dim_product, sb.dim_employee)
+    return _purchases_view(sb.fact_purchases, sb.dim_supplier, sb.dim_product, sb.employees)
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,39 +138,40 @@ def revenue_by_month(spark: SparkSession, folder: str, years: Iterable[int] = ()
 
 def revenue_by_category(spark: SparkSession, folder: str, years: Iterable[int] = (),
                         category: str = ALL) -> DataFrame:
-    return reports.revenue_by_category(_filtered(spark, folder, years, category))
+    return reports.revenue_by_category(_filtered(spark, folder, years, category, ("Category",)))
 
 
 def filter_options(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.filter_options(sales_lines_view(star(spark, folder)))
+    return reports.filter_options(sales_lines_view(star(spark, folder), "Year", "Category"))
 
 
 def default_years(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.default_years(sales_lines_view(star(spark, folder)))
+    return reports.default_years(sales_lines_view(star(spark, folder), "Year"))
 
 
 def data_summary(spark: SparkSession, folder: str, years: Iterable[int] = (), category: str = ALL) -> DataFrame:
     sb = star(spark, folder)
-    return reports.data_summary(sales_lines_view(sb), purchase_lines_view(sb),
+    sales = sales_lines_view(sb, "OrderDate", "Year", *(["Category"] if category != ALL else []))
+    return reports.data_summary(sales, purchase_lines_view(sb, "CreationDate"),
                                 reports.filter_condition(years, category))
 
 
 def dashboard_default_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Headline figures for the latest three years with sales, all categories."""
-    view = sales_lines_view(star(spark, folder))
+    view = sales_lines_view(star(spark, folder), *FACT_SIDE)
     return reports.kpi_summary(reports.keep_years(view, reports.default_years(view)))
 
 
 def top_customers(spark: SparkSession, folder: str, years: Iterable[int] = (), category: str = ALL) -> DataFrame:
-    return reports.top_customers(_filtered(spark, folder, years, category))
+    return reports.top_customers(_filtered(spark, folder, years, category, ("CustomerCompany",)))
 
 
 def top_products(spark: SparkSession, folder: str, years: Iterable[int] = (), category: str = ALL) -> DataFrame:
-    return reports.top_products(_filtered(spark, folder, years, category))
+    return reports.top_products(_filtered(spark, folder, years, category, ("ProductName",)))
 
 
 def recent_sales(spark: SparkSession, folder: str, years: Iterable[int] = (), category: str = ALL) -> DataFrame:
-    return reports.recent_sales(_filtered(spark, folder, years, category))
+    return reports.recent_sales(_filtered(spark, folder, years, category, ("CustomerCompany", "ProductName", "Category")))
 
 
 def freight_summary(spark: SparkSession, folder: str, years: Iterable[int] = (), category: str = ALL) -> DataFrame:
@@ -174,7 +190,7 @@ def freight_tax_impact(spark: SparkSession, folder: str, years: Iterable[int] =
 
 def high_freight_detail(spark: SparkSession, folder: str, years: Iterable[int] = (),
                         category: str = ALL) -> DataFrame:
-    return reports.high_freight_detail(_filtered(spark, folder, years, category))
+    return reports.high_freight_detail(_filtered(spark, folder, years, category, ("CustomerCompany",)))
 
 
 def delivery_summary(spark: SparkSession, folder: str, years: Iterable[int] = (), category: str = ALL) -> DataFrame:
@@ -192,17 +208,18 @@ def delivery_by_month(spark: SparkSession, folder: str, years: Iterable[int] = (
 
 def delivery_by_employee(spark: SparkSession, folder: str, years: Iterable[int] = (),
                          category: str = ALL) -> DataFrame:
-    return reports.delivery_crosstab(_filtered(spark, folder, years, category), "EmployeeName")
+    return reports.delivery_crosstab(_filtered(spark, folder, years, category, ("EmployeeName",)), "EmployeeName")
 
 
 def delivery_by_customer(spark: SparkSession, folder: str, years: Iterable[int] = (),
                          category: str = ALL) -> DataFrame:
-    return reports.delivery_crosstab(_filtered(spark, folder, years, category), "CustomerCompany")
+    return reports.delivery_crosstab(_filtered(spark, folder, years, category, ("CustomerCompany",)),
+                                     "CustomerCompany")
 
 
 def delivery_rate_by_category_month(spark: SparkSession, folder: str, years: Iterable[int] = (),
                                     category: str = ALL) -> DataFrame:
-    return reports.delivery_rate_by_category_month(_filtered(spark, folder, years, category))
+    return reports.delivery_rate_by_category_month(_filtered(spark, folder, years, category, ("Category",)))
 
 
 def ordered_vs_realised_revenue(spark: SparkSession, folder: str, years: Iterable[int] = (),
@@ -211,7 +228,7 @@ def ordered_vs_realised_revenue(spark: SparkSession, folder: str, years: Iterabl
 
 
 def freight_tax_row_vs_cell(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.freight_tax_row_vs_cell(sales_lines_view(star(spark, folder)))
+    return reports.freight_tax_row_vs_cell(sales_lines_view(star(spark, folder), *FACT_SIDE))
 
 
 # ---- analyses across both facts ---------------------------------------------------------------
@@ -227,12 +244,13 @@ def revenue_by_country_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.category_revenue_growth(sales_lines_view(star(spark, folder)))
+    return analytics.category_revenue_growth(sales_lines_view(star(spark, folder), "Year", "TotalRevenue",
+                                                              "Category"))
 
 
 def employee_activity(spark: SparkSession, folder: str) -> DataFrame:
     sb = star(spark, folder)
-    return analytics.employee_activity(sb.sales_fact_lines, sb.purchase_fact_lines, sb.dim_employee)
+    return analytics.employee_activity(sb.sales_fact_lines, sb.purchase_fact_lines)
 
 
 def supplier_spend_by_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,7 +270,7 @@ def approx_freight_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def cube_sales_measures(spark: SparkSession, folder: str) -> DataFrame:
     sb = star(spark, folder)
-    return cube.cube_sales_measures(sb.sales_fact_lines, sb.dim_product, sb.dim_employee)
+    return cube.cube_sales_measures(sb.sales_fact_lines, sb.dim_product, sb.employees)
 
 
 def cube_purchase_measures(spark: SparkSession, folder: str) -> DataFrame:

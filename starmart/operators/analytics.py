@@ -66,8 +66,13 @@ def category_revenue_growth(view: DataFrame) -> DataFrame:
         "Category", "Year")
 
 
-def employee_activity(sales: DataFrame, purchases: DataFrame, employees: DataFrame) -> DataFrame:
-    """Per employee member: sales lines and revenue, purchase lines and cost."""
+def employee_activity(sales: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Per employee member: sales lines and revenue, purchase lines and cost.
+
+    Every non-NULL employee key of a fact line is a member (a source
+    employee or its placeholder), so the keys themselves list the members
+    with activity.
+    """
     s = sales.where(F.col("EmployeeKey").isNotNull()).groupBy("EmployeeKey").agg(
         F.count(F.lit(1)).alias("sales_lines"), F.sum("TotalRevenue").alias("sales_revenue"))
     p = purchases.where(F.col("EmployeeKey").isNotNull()).groupBy("EmployeeKey").agg(
@@ -77,7 +82,7 @@ def employee_activity(sales: DataFrame, purchases: DataFrame, employees: DataFra
         F.coalesce(F.sum("sales_revenue"), F.lit(0)).cast("decimal(38,4)").alias("sales_revenue"),
         F.coalesce(F.sum("purchase_lines"), F.lit(0)).cast("bigint").alias("purchase_lines"),
         F.coalesce(F.sum("purchase_cost"), F.lit(0)).cast("decimal(38,4)").alias("purchase_cost"))
-    return both.join(employees.select("EmployeeID"), "EmployeeID", "left_semi").orderBy("EmployeeID")
+    return both.orderBy("EmployeeID")
 
 
 def supplier_spend_by_year(purchases: DataFrame, suppliers: DataFrame) -> DataFrame:

@@ -16,20 +16,6 @@ def select_as(df: DataFrame, mapping: Mapping[str, Column | str]) -> DataFrame:
     return df.select([(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()])
 
 
-def key_offset(first: DataFrame, key: str, gap: int = KEY_GAP, literal: bool = False) -> Column:
-    """Shift for the second source's keys: the first source's largest key plus ``gap``,
-    or 0 when the first source has no keyed rows.
-
-    By default this is a scalar subquery, planned and run once inside the
-    query that uses it. ``literal=True`` runs it now and returns a constant,
-    which streaming plans need.
-    """
-    agg = first.agg(F.coalesce(F.max(key) + F.lit(gap), F.lit(0)).cast("bigint").alias("offset"))
-    if literal:
-        return F.lit(agg.first()["offset"]).cast("bigint")
-    return agg.scalar()
-
-
 def union_sources(first: DataFrame, second: DataFrame, source_col: str | None = None) -> DataFrame:
     """Append the second source's rows to the first's, by column name."""
     if source_col:

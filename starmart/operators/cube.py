@@ -84,13 +84,19 @@ def _year(ts: str) -> Column:
 
 
 def cube_sales_measures(fact: DataFrame, products: DataFrame, employees: DataFrame) -> DataFrame:
-    """Sales measures by Year, product Category and employee (NULL key: the Unknown member)."""
+    """Sales measures by Year, product Category and employee (NULL key: the Unknown member).
+
+    ``employees`` are the source members; a key without one is a placeholder
+    member, whose caption 'ID_<key>' follows from the key.
+    """
     cells = sales_cells(fact, [_year("OrderDate").alias("Year"), "ProductKey", "EmployeeKey"])
     p = products.select(F.col("ProductID").alias("ProductKey"), "Category")
-    e = employees.select(F.col("EmployeeID").alias("EmployeeKey"), F.col("LastName").alias("_last"))
+    e = employees.select(F.col("EmployeeID").alias("EmployeeKey"), F.col("LastName").alias("_last"),
+                         F.lit(True).alias("_found"))
     labelled = (cells.join(p, "ProductKey", "left").join(e, "EmployeeKey", "left")
                 .withColumn("Employee", F.when(F.col("EmployeeKey").isNull(), F.lit("Unknown"))
-                            .otherwise(F.col("_last"))))
+                            .when(F.col("_found"), F.col("_last"))
+                            .otherwise(F.concat(F.lit("ID_"), F.col("EmployeeKey").cast("string")))))
     out = finish_sales(resum_sales(labelled, ["Year", "Category", F.col("EmployeeKey").alias("EmployeeID"),
                                               "Employee"]))
     return out.select("Year", "Category", "EmployeeID", "Employee", *SALES_MEASURES[:6], "SalesCount",

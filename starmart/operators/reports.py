@@ -191,12 +191,15 @@ def freight_histogram(view: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
 
     Bin edges are low = lo + (bin - 1) * w and high = lo + bin * w in doubles;
     each line goes to the bin whose [low, high) holds it (the last bin also
-    holds the maximum). The minimum and maximum are scalar subqueries, so the
-    lines are binned in one distributed pass and only counts are shuffled.
+    holds the maximum). The minimum and maximum come from one small aggregate;
+    the lines are then binned in one distributed pass and only the per-bin
+    counts are shuffled.
     """
     lines = view.select(F.col("FreightCost").cast("double").alias("f")).where(F.col("f").isNotNull())
-    lo = lines.agg(F.min("f")).scalar()
-    hi = lines.agg(F.max("f")).scalar()
+    bounds = lines.agg(F.min("f").alias("lo"), F.max("f").alias("hi")).first()  # one row: the range
+    if bounds["lo"] is None:
+        return lines.sparkSession.createDataFrame([], "bin int, low double, high double, count bigint")
+    lo, hi = F.lit(bounds["lo"]), F.lit(bounds["hi"])
     w = (hi - lo) / F.lit(float(bins))
 
     def low(b: Column) -> Column:
@@ -205,20 +208,18 @@ def freight_histogram(view: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     def high(b: Column) -> Column:
         return lo + b * w
 
-    guess = F.least(F.greatest(F.floor((F.col("f") - lo) / w).cast("int") + 1, F.lit(1)), F.lit(bins))
-    down = F.when((guess > 1) & (F.col("f") < low(guess)), guess - 1).otherwise(guess)
-    up = F.when((down < bins) & (F.col("f") >= high(down)), down + 1).otherwise(down)
-    binned = lines.select(F.when(hi == lo, F.lit(1)).otherwise(up).alias("bin"))
-    counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
-    edges = (lines.agg(F.min("f").alias("lo"), F.max("f").alias("hi")).where(F.col("lo").isNotNull())
-             .select("lo", "hi", F.explode(F.sequence(F.lit(1), F.when(F.col("lo") == F.col("hi"), F.lit(1))
-                                                       .otherwise(F.lit(bins)))).alias("bin")))
-    edges = edges.select(
-        F.col("bin").cast("int").alias("bin"),
-        F.when(F.col("lo") == F.col("hi"), F.col("lo")).otherwise(
-            F.col("lo") + (F.col("bin") - 1) * ((F.col("hi") - F.col("lo")) / F.lit(float(bins)))).alias("low"),
-        F.when(F.col("lo") == F.col("hi"), F.col("hi")).otherwise(
-            F.col("lo") + F.col("bin") * ((F.col("hi") - F.col("lo")) / F.lit(float(bins)))).alias("high"))
+    n_bins = 1 if bounds["lo"] == bounds["hi"] else bins
+    if n_bins == 1:
+        bin_of = F.lit(1)
+    else:
+        guess = F.least(F.greatest(F.floor((F.col("f") - lo) / w).cast("int") + 1, F.lit(1)), F.lit(bins))
+        down = F.when((guess > 1) & (F.col("f") < low(guess)), guess - 1).otherwise(guess)
+        bin_of = F.when((down < bins) & (F.col("f") >= high(down)), down + 1).otherwise(down)
+    counts = lines.select(bin_of.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
+    edges = lines.sparkSession.range(1, n_bins + 1).select(
+        F.col("id").cast("int").alias("bin"),
+        (lo if n_bins == 1 else low(F.col("id"))).alias("low"),
+        (hi if n_bins == 1 else high(F.col("id"))).alias("high"))
     return (edges.join(counts, "bin", "left")
             .select("bin", "low", "high", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"))
             .orderBy("bin"))

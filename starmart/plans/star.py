@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from starmart.functions.coerce import parse_order_timestamp, plain_number, whole_number
 from starmart.functions.measures import freight_tax_rate, line_revenue, status_or_unknown
 from starmart.functions.text import first_word, last_word
-from starmart.operators.conform import KEY_GAP, conform_contacts, key_offset, select_as, union_sources
-from starmart.operators.integrity import flag_missing, missing_members, placeholder_members, with_surrogate_key
+from starmart.operators.conform import KEY_GAP, conform_contacts, select_as, union_sources
+from starmart.operators.integrity import missing_members, placeholder_members, with_surrogate_key
 from starmart.sources.tables import Sources
 
 # Company given to employees of source B, whose export has no company column.
@@ -36,6 +36,29 @@ ORPHAN_PRODUCT = "orphan_product"
 INCOMPLETE = "incomplete"
 
 
+def classify_lines(lines: DataFrame, party_key: str, parties: DataFrame, party_id: str, products: DataFrame,
+                   required: list[str]) -> DataFrame:
+    """Add ``reason``, the first failing step of the load: an unknown party key, an
+    unknown product key, or a missing date or key (NULL when the line is loaded).
+
+    Each line is matched once against the distinct member keys of the two
+    dimensions (left joins that Spark broadcasts when a dimension is small
+    and otherwise shuffles, splitting hot keys adaptively), so the lines are
+    derived a single time however many outputs use them.
+    """
+    party = parties.select(F.col(party_id).alias("_party_member")).distinct()
+    product = products.select(F.col("ProductID").alias("_product_member")).distinct()
+    flagged = (lines.join(party, lines[party_key] == party["_party_member"], "left")
+               .join(product, F.col("ProductKey") == product["_product_member"], "left"))
+    incomplete = F.lit(False)
+    for c in required:
+        incomplete = incomplete | F.col(c).isNull()
+    reason = (F.when(F.col(party_key).isNotNull() & F.col("_party_member").isNull(), F.lit(ORPHAN_PARTY))
+              .when(F.col("ProductKey").isNotNull() & F.col("_product_member").isNull(), F.lit(ORPHAN_PRODUCT))
+              .when(incomplete, F.lit(INCOMPLETE)))
+    return flagged.withColumn("reason", reason).drop("_party_member", "_product_member")
+
+
 def _money(c: Column | str) -> Column:
     return (F.col(c) if isinstance(c, str) else c).cast("decimal(18,4)")
 
@@ -43,36 +66,49 @@ def _money(c: Column | str) -> Column:
 class StarBuild:
     """The star schema derived from one set of raw sources (all lazy)."""
 
-    def __init__(self, sources: Sources, branch_company: str = BRANCH_COMPANY,
-                 key_gap: int = KEY_GAP, literal_offsets: bool = False):
+    def __init__(self, sources: Sources, branch_company: str = BRANCH_COMPANY, key_gap: int = KEY_GAP):
         self.src = sources
         self.branch_company = branch_company
         self.key_gap = key_gap
-        self.literal_offsets = literal_offsets
 
     # ---- key offsets of source B -------------------------------------------------------
 
     def _contacts_a(self, kind: str) -> DataFrame:
         return self.src["hq_contacts"].where(F.col("kind") == kind)
 
-    def _offset(self, df: DataFrame, key: str) -> Column:
-        return key_offset(df, key, self.key_gap, literal=self.literal_offsets)
-
     @cached_property
+    def offsets(self) -> dict[str, int]:
+        """Shift of each source-B key: the largest source-A key plus the gap, or 0 when A has none.
+
+        All four come from one small aggregate (one row per key kind) that
+        runs once per build; the results are literals in every plan, so they
+        fold into the key expressions and never re-run as subqueries.
+        """
+        keyed = (self.src["hq_contacts"].where(F.col("kind").isin("customer", "supplier", "employee"))
+                 .select("kind", "id")
+                 .unionByName(self.src["hq_products"].select(F.lit("product").alias("kind"), "id")))
+        largest = {r["kind"]: r["top"] for r in keyed.groupBy("kind").agg(F.max("id").alias("top")).collect()}
+        return {k: (largest[k] + self.key_gap if largest.get(k) is not None else 0)
+                for k in ("customer", "supplier", "employee", "product")}
+
+    def _offset(self, kind: str) -> Column:
+        return F.lit(self.offsets[kind]).cast("bigint")
+
+    @property
     def customer_offset(self) -> Column:
-        return self._offset(self._contacts_a("customer"), "id")
+        return self._offset("customer")
 
-    @cached_property
+    @property
     def supplier_offset(self) -> Column:
-        return self._offset(self._contacts_a("supplier"), "id")
+        return self._offset("supplier")
 
-    @cached_property
+    @property
     def employee_offset(self) -> Column:
-        return self._offset(self._contacts_a("employee"), "id")
+        return self._offset("employee")
 
-    @cached_property
+    @property
     def product_offset(self) -> Column:
-        return self._offset(self.src["hq_products"], "id")
+        return self._offset("product")
 
     # ---- dimensions --------------------------------------------------------------------
 
@@ -131,45 +167,48 @@ class StarBuild:
     def sales_lines_a(self, details: DataFrame | None = None) -> DataFrame:
         """Source A order lines joined to their headers, with the header's status name."""
         details = self.src["hq_order_details"] if details is None else details
-        headers = self.src["hq_orders"].select(
-            "order_id", "order_date", "customer_id", "employee_id", "shipping_fee",
-            F.col("status_id").alias("header_status_id"))
-        statuses = self.src["hq_order_status"].select(
-            F.col("status_id").alias("header_status_id"), "status_name")
-        lines = (details.select("order_id", "product_id", "quantity", "unit_price", "discount")
-                 .join(headers, "order_id", "inner")
-                 .join(statuses, "header_status_id", "left"))
-        freight = _money("shipping_fee")
+        statuses = self.src["hq_order_status"].select(F.col("status_id").alias("header_status_id"),
+                                                      "status_name")
+        headers = (self.src["hq_orders"]
+                   .select("order_id", "order_date", "customer_id", "employee_id",
+                           _money("shipping_fee").alias("freight"), F.col("status_id").alias("header_status_id"))
+                   .join(statuses, "header_status_id", "left"))
+        lines = details.select("order_id", "product_id", "quantity", "unit_price", "discount").join(
+            headers, "order_id", "inner")
         discount = F.coalesce(F.col("discount"), F.lit(0.0))
         return select_as(lines, {
             "source": F.lit("A"),
             "OrderDate": "order_date", "CustomerKey": "customer_id", "EmployeeKey": "employee_id",
             "ProductKey": "product_id", "Quantity": "quantity", "UnitPrice": _money("unit_price"),
-            "Discount": discount, "TaxRate": freight_tax_rate(freight),
+            "Discount": discount, "TaxRate": freight_tax_rate(F.col("freight")),
             "TotalRevenue": line_revenue(F.col("unit_price"), F.col("quantity"), discount),
-            "FreightCost": freight, "OrderStatus": status_or_unknown("status_name")})
+            "FreightCost": "freight", "OrderStatus": status_or_unknown("status_name")})
+
+    def order_headers_b(self) -> DataFrame:
+        """Source B order headers with their text fields converted, once per order."""
+        return select_as(self.src["br_orders"], {
+            "OrderID": "OrderID",
+            "OrderDate": parse_order_timestamp("OrderDate"),
+            "CustomerKey": whole_number("CustomerID") + self.customer_offset,
+            "EmployeeKey": F.col("EmployeeID") + self.employee_offset,
+            "FreightCost": plain_number("Freight"),
+            "OrderStatus": status_or_unknown("Status")})
 
     def sales_lines_b(self, details: DataFrame | None = None) -> DataFrame:
-        """Source B order lines joined to their headers; text fields coerced, keys shifted."""
+        """Source B order lines joined to their converted headers, keys shifted."""
         details = self.src["br_order_details"] if details is None else details
-        headers = self.src["br_orders"].select("OrderID", "CustomerID", "EmployeeID", "OrderDate",
-                                               "Freight", "Status")
-        lines = details.select("OrderID", "ProductID", "UnitPrice", "Quantity",
-                               F.col("Discount").alias("DiscountText")).join(headers, "OrderID", "inner")
-        freight = plain_number("Freight")
-        discount_dec = F.coalesce(plain_number("DiscountText", "decimal(18,8)"),
-                                  F.lit(0).cast("decimal(18,8)"))
-        price = plain_number("UnitPrice")
+        lines = details.select(
+            "OrderID", (F.col("ProductID") + self.product_offset).alias("ProductKey"), "Quantity",
+            plain_number("UnitPrice").alias("UnitPrice"),
+            F.coalesce(plain_number("Discount", "decimal(18,8)"), F.lit(0).cast("decimal(18,8)")).alias("_disc"),
+        ).join(self.order_headers_b(), "OrderID", "inner")
         return select_as(lines, {
             "source": F.lit("B"),
-            "OrderDate": parse_order_timestamp("OrderDate"),
-            "CustomerKey": whole_number("CustomerID") + self.customer_offset,
-            "EmployeeKey": F.col("EmployeeID") + self.employee_offset,
-            "ProductKey": F.col("ProductID") + self.product_offset,
-            "Quantity": "Quantity", "UnitPrice": price,
-            "Discount": discount_dec.cast("double"), "TaxRate": freight_tax_rate(freight),
-            "TotalRevenue": line_revenue(price, F.col("Quantity"), discount_dec),
-            "FreightCost": freight, "OrderStatus": status_or_unknown("Status")})
+            "OrderDate": "OrderDate", "CustomerKey": "CustomerKey", "EmployeeKey": "EmployeeKey",
+            "ProductKey": "ProductKey", "Quantity": "Quantity", "UnitPrice": "UnitPrice",
+            "Discount": F.col("_disc").cast("double"), "TaxRate": freight_tax_rate(F.col("FreightCost")),
+            "TotalRevenue": line_revenue(F.col("UnitPrice"), F.col("Quantity"), F.col("_disc")),
+            "FreightCost": "FreightCost", "OrderStatus": "OrderStatus"})
 
     @cached_property
     def sales_lines(self) -> DataFrame:
@@ -178,18 +217,8 @@ class StarBuild:
 
     def classify_sales(self, lines: DataFrame) -> DataFrame:
         """Add ``reason``: why the load drops the line (NULL when it is loaded)."""
-        flagged = flag_missing(lines, "CustomerKey",
-                               missing_members(lines, "CustomerKey", self.dim_customer, "CustomerID"),
-                               "_party_missing")
-        flagged = flag_missing(flagged, "ProductKey",
-                               missing_members(lines, "ProductKey", self.dim_product, "ProductID"),
-                               "_product_missing")
-        incomplete = (F.col("OrderDate").isNull() | F.col("CustomerKey").isNull()
-                      | F.col("ProductKey").isNull())
-        return (flagged.withColumn("reason", F.when(F.col("_party_missing"), F.lit(ORPHAN_PARTY))
-                                   .when(F.col("_product_missing"), F.lit(ORPHAN_PRODUCT))
-                                   .when(incomplete, F.lit(INCOMPLETE)))
-                .drop("_party_missing", "_product_missing"))
+        return classify_lines(lines, "CustomerKey", self.dim_customer, "CustomerID",
+                              self.dim_product, ["OrderDate", "CustomerKey", "ProductKey"])
 
     @cached_property
     def sales_classified(self) -> DataFrame:
@@ -224,19 +253,8 @@ class StarBuild:
 
     @cached_property
     def purchases_classified(self) -> DataFrame:
-        lines = self.purchase_lines
-        flagged = flag_missing(lines, "SupplierKey",
-                               missing_members(lines, "SupplierKey", self.dim_supplier, "SupplierID"),
-                               "_party_missing")
-        flagged = flag_missing(flagged, "ProductKey",
-                               missing_members(lines, "ProductKey", self.dim_product, "ProductID"),
-                               "_product_missing")
-        incomplete = (F.col("CreationDate").isNull() | F.col("SupplierKey").isNull()
-                      | F.col("ProductKey").isNull())
-        return (flagged.withColumn("reason", F.when(F.col("_party_missing"), F.lit(ORPHAN_PARTY))
-                                   .when(F.col("_product_missing"), F.lit(ORPHAN_PRODUCT))
-                                   .when(incomplete, F.lit(INCOMPLETE)))
-                .drop("_party_missing", "_product_missing"))
+        return classify_lines(self.purchase_lines, "SupplierKey", self.dim_supplier, "SupplierID",
+                              self.dim_product, ["CreationDate", "SupplierKey", "ProductKey"])
 
     @cached_property
     def purchase_fact_lines(self) -> DataFrame:
