@@ -37,12 +37,24 @@ def report_filter(view: DataFrame, years: Iterable[int] = (), category: str = AL
     """
     years = [int(y) for y in years]
     if years:
-        view = view.where(F.col("Year").isin(years))
+        view = view.where(year_ranges("OrderDate", years) if "OrderDate" in view.columns
+                          else F.col("Year").isin(years))
     if category != ALL_CATEGORIES:
         view = view.where(F.col("Category") == F.lit(category))
     return view
 
 
+def year_ranges(ts: str, years: Iterable[int]) -> Column:
+    """``year(ts) IN years`` written as timestamp ranges, which reach the Parquet scan
+    as pushed predicates (row groups outside the years are skipped)."""
+    cond = F.lit(False)
+    for y in sorted(set(int(v) for v in years)):
+        lo = F.lit(f"{y:04d}-01-01 00:00:00").cast("timestamp_ntz")
+        hi = F.lit(f"{y + 1:04d}-01-01 00:00:00").cast("timestamp_ntz")
+        cond = cond | ((F.col(ts) >= lo) & (F.col(ts) < hi))
+    return cond
+
+
 def keep_years(view: DataFrame, years: DataFrame) -> DataFrame:
     """Keep the rows whose Year is one of ``years`` (a small table of chosen years)."""
     return view.join(F.broadcast(years.select("Year")), "Year", "left_semi")
