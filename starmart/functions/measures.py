@@ -28,6 +28,11 @@ def line_revenue(price: Column | str, quantity: Column | str, discount: Column |
     return exact.cast("decimal(18,4)")
 
 
+def line_purchase_cost(cost: Column | str, quantity: Column | str) -> Column:
+    """unit cost x quantity in exact decimals."""
+    return (_col(cost).cast("decimal(18,4)") * _col(quantity).cast("decimal(10,0)")).cast("decimal(18,4)")
+
+
 def freight_tax_rate(freight: Column | str, threshold: float = FREIGHT_TAX_THRESHOLD,
                      rate: float = FREIGHT_TAX_RATE) -> Column:
     """The rate stored on a line: 0.10 from the threshold up, else 0 (NULL too)."""

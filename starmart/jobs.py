@@ -312,6 +312,28 @@ def cube_members(spark: SparkSession, folder: str) -> DataFrame:
     })
 
 
+def cube_sales_lines(spark: SparkSession, folder: str, where=None) -> DataFrame:
+    """The sales fact as its own cube dimension: each sales key with its three foreign keys.
+
+    ``where`` is an optional filter over those four columns.
+    """
+    lines = star(spark, folder).fact_sales.select("SalesKey", "CustomerKey", "EmployeeKey", "ProductKey")
+    return lines.where(where) if where is not None else lines
+
+
+def table_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count of each of the six warehouse tables as the load builds them."""
+    sb = star(spark, folder)
+    parts = [df.select(F.lit(name).alias("table")) for name, df in {
+        "dim_product": sb.dim_product, "dim_customer": sb.dim_customer, "dim_supplier": sb.dim_supplier,
+        "dim_employee": sb.dim_employee, "fact_sales": sb.sales_fact_lines,
+        "fact_purchases": sb.purchase_fact_lines}.items()]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    return stacked.groupBy("table").agg(F.count(F.lit(1)).alias("rows")).orderBy("table")
+
+
 def cube_key_check(spark: SparkSession, folder: str) -> DataFrame:
     return cube_key_violations(star(spark, folder))
 

@@ -16,6 +16,18 @@ def select_as(df: DataFrame, mapping: Mapping[str, Column | str]) -> DataFrame:
     return df.select([(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()])
 
 
+def column_fallback(df: DataFrame, candidates: list[str], default: Column | None = None) -> Column:
+    """The first candidate column that exists in ``df``'s schema, else ``default``.
+
+    Decided once from the schema (exports name the same field differently),
+    not row by row: an existing column with NULL values stays NULL.
+    """
+    for name in candidates:
+        if name in df.columns:
+            return F.col(name)
+    return default if default is not None else F.lit(None)
+
+
 def union_sources(first: DataFrame, second: DataFrame, source_col: str | None = None) -> DataFrame:
     """Append the second source's rows to the first's, by column name."""
     if source_col:

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.coerce import parse_order_timestamp, plain_number, whole_number
-from starmart.functions.measures import freight_tax_rate, line_revenue, status_or_unknown
+from starmart.functions.measures import freight_tax_rate, line_purchase_cost, line_revenue, status_or_unknown
 from starmart.functions.text import first_word, last_word
-from starmart.operators.conform import KEY_GAP, conform_contacts, select_as, union_sources
+from starmart.operators.conform import KEY_GAP, column_fallback, conform_contacts, select_as, union_sources
 from starmart.operators.integrity import missing_members, placeholder_members, with_surrogate_key
 from starmart.sources.tables import Sources
 
@@ -186,13 +186,14 @@ class StarBuild:
 
     def order_headers_b(self) -> DataFrame:
         """Source B order headers with their text fields converted, once per order."""
-        return select_as(self.src["br_orders"], {
+        orders = self.src["br_orders"]
+        return select_as(orders, {
             "OrderID": "OrderID",
             "OrderDate": parse_order_timestamp("OrderDate"),
             "CustomerKey": whole_number("CustomerID") + self.customer_offset,
             "EmployeeKey": F.col("EmployeeID") + self.employee_offset,
-            "FreightCost": plain_number("Freight"),
-            "OrderStatus": status_or_unknown("Status")})
+            "FreightCost": plain_number(column_fallback(orders, ["Freight"], F.lit(None).cast("string"))),
+            "OrderStatus": status_or_unknown(column_fallback(orders, ["Status"], F.lit(None).cast("string")))})
 
     def sales_lines_b(self, details: DataFrame | None = None) -> DataFrame:
         """Source B order lines joined to their converted headers, keys shifted."""
@@ -249,7 +250,7 @@ class StarBuild:
             "CreationDate": "creation_date", "SupplierKey": "supplier_id",
             "EmployeeKey": F.coalesce(whole_number("created_by"), F.lit(0).cast("bigint")),
             "ProductKey": "product_id", "Quantity": "quantity", "UnitCost": cost,
-            "TotalPurchaseCost": (cost * F.col("quantity").cast("decimal(10,0)")).cast("decimal(18,4)")})
+            "TotalPurchaseCost": line_purchase_cost(cost, F.col("quantity"))})
 
     @cached_property
     def purchases_classified(self) -> DataFrame:
