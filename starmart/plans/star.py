@@ -36,18 +36,24 @@ ORPHAN_PRODUCT = "orphan_product"
 INCOMPLETE = "incomplete"
 
 
-def classify_lines(lines: DataFrame, party_key: str, parties: DataFrame, party_id: str, products: DataFrame,
+def member_keys(dim: DataFrame, key: str) -> DataFrame:
+    """The distinct non-NULL member keys of a dimension, in column ``key``."""
+    return dim.select(key).where(F.col(key).isNotNull()).distinct()
+
+
+def classify_lines(lines: DataFrame, party_key: str, parties: DataFrame, products: DataFrame,
                    required: list[str]) -> DataFrame:
     """Add ``reason``, the first failing step of the load: an unknown party key, an
     unknown product key, or a missing date or key (NULL when the line is loaded).
 
-    Each line is matched once against the distinct member keys of the two
-    dimensions (left joins that Spark broadcasts when a dimension is small
-    and otherwise shuffles, splitting hot keys adaptively), so the lines are
-    derived a single time however many outputs use them.
+    ``parties`` and ``products`` are the member keys (see ``member_keys``).
+    Each line is matched once against them with left joins that Spark
+    broadcasts when a dimension is small and otherwise shuffles, splitting
+    hot keys adaptively, so the lines are derived a single time however many
+    outputs use them.
     """
-    party = parties.select(F.col(party_id).alias("_party_member")).distinct()
-    product = products.select(F.col("ProductID").alias("_product_member")).distinct()
+    party = parties.select(F.col(parties.columns[0]).alias("_party_member"))
+    product = products.select(F.col(products.columns[0]).alias("_product_member"))
     flagged = (lines.join(party, lines[party_key] == party["_party_member"], "left")
                .join(product, F.col("ProductKey") == product["_product_member"], "left"))
     incomplete = F.lit(False)
@@ -216,10 +222,32 @@ class StarBuild:
         """Joined, key-shifted sales lines of both sources, before any line is dropped."""
         return self.sales_lines_a().unionByName(self.sales_lines_b())
 
+    @cached_property
+    def customer_members(self) -> DataFrame:
+        return member_keys(self.dim_customer, "CustomerID")
+
+    @cached_property
+    def supplier_members(self) -> DataFrame:
+        return member_keys(self.dim_supplier, "SupplierID")
+
+    @cached_property
+    def product_members(self) -> DataFrame:
+        return member_keys(self.dim_product, "ProductID")
+
+    def persist_members(self) -> None:
+        """Keep the member key sets for repeated use, as by every batch of a stream."""
+        from pyspark import StorageLevel
+        for keys in (self.customer_members, self.product_members):
+            keys.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def unpersist_members(self) -> None:
+        for keys in (self.customer_members, self.product_members):
+            keys.unpersist()
+
     def classify_sales(self, lines: DataFrame) -> DataFrame:
         """Add ``reason``: why the load drops the line (NULL when it is loaded)."""
-        return classify_lines(lines, "CustomerKey", self.dim_customer, "CustomerID",
-                              self.dim_product, ["OrderDate", "CustomerKey", "ProductKey"])
+        return classify_lines(lines, "CustomerKey", self.customer_members, self.product_members,
+                              ["OrderDate", "CustomerKey", "ProductKey"])
 
     @cached_property
     def sales_classified(self) -> DataFrame:
@@ -254,8 +282,8 @@ class StarBuild:
 
     @cached_property
     def purchases_classified(self) -> DataFrame:
-        return classify_lines(self.purchase_lines, "SupplierKey", self.dim_supplier, "SupplierID",
-                              self.dim_product, ["CreationDate", "SupplierKey", "ProductKey"])
+        return classify_lines(self.purchase_lines, "SupplierKey", self.supplier_members, self.product_members,
+                              ["CreationDate", "SupplierKey", "ProductKey"])
 
     @cached_property
     def purchase_fact_lines(self) -> DataFrame:
