@@ -28,7 +28,20 @@ SLICE_COUNTRIES = ("Germany", "Japan", "Canada")
 SLICE_YEARS = (2023, 2024)
 
 
-def star(spark: SparkSession, folder: str, **options) -> StarBuild:
+def star(spark: SparkSession, folder: str, **options):
+    """The star behind ``folder``: read back from a published warehouse, or built
+    lazily from the raw tables when ``folder`` holds source exports.
+
+    Jobs that rebuild the load itself (facts, checks, load, streams) always
+    use the raw tables via ``raw_star``.
+    """
+    from starmart.plans.stored import StoredStar
+    if StoredStar.holds_warehouse(spark, folder):
+        return StoredStar(spark, folder)
+    return raw_star(spark, folder, **options)
+
+
+def raw_star(spark: SparkSession, folder: str, **options) -> StarBuild:
     """The lazily built star over the raw tables in ``folder``."""
     return StarBuild(read_sources(spark, folder), **options)
 
@@ -64,41 +77,41 @@ def _filtered(spark, folder, years=(), category=ALL, labels=()) -> DataFrame:
 # ---- dimensions, facts and views ----------------------------------------------------------
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
-    return star(spark, folder).dim_product
+    return raw_star(spark, folder).dim_product
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
-    return star(spark, folder).dim_customer
+    return raw_star(spark, folder).dim_customer
 
 
 def dim_supplier(spark: SparkSession, folder: str) -> DataFrame:
-    return star(spark, folder).dim_supplier
+    return raw_star(spark, folder).dim_supplier
 
 
 def dim_employee(spark: SparkSession, folder: str) -> DataFrame:
-    return star(spark, folder).dim_employee
+    return raw_star(spark, folder).dim_employee
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return star(spark, folder).fact_sales
+    return raw_star(spark, folder).fact_sales
 
 
 def fact_purchases(spark: SparkSession, folder: str) -> DataFrame:
-    return star(spark, folder).fact_purchases
+    return raw_star(spark, folder).fact_purchases
 
 
 def sales_view(spark: SparkSession, folder: str) -> DataFrame:
-    sb = star(spark, folder)
+    sb = raw_star(spark, folder)
     return _sales_view(sb.fact_sales, sb.dim_customer, sb.dim_product, sb.employees)
 
 
 def purchases_view(spark: SparkSession, folder: str) -> DataFrame:
-    sb = star(spark, folder)
+    sb = raw_star(spark, folder)
     return _purchases_view(sb.fact_purchases, sb.dim_supplier, sb.dim_product, sb.employees)
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    sb = star(spark, folder)
+    sb = raw_star(spark, folder)
     return calendar_dimension(sb)
 
 
@@ -303,7 +316,7 @@ def cube_drill_across(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cube_members(spark: SparkSession, folder: str) -> DataFrame:
-    sb = star(spark, folder)
+    sb = raw_star(spark, folder)
     return cube.cube_members({
         "customer": (sb.dim_customer, "CustomerID", "Company"),
         "supplier": (sb.dim_supplier, "SupplierID", "Company"),
@@ -317,13 +330,13 @@ def cube_sales_lines(spark: SparkSession, folder: str, where=None) -> DataFrame:
 
     ``where`` is an optional filter over those four columns.
     """
-    lines = star(spark, folder).fact_sales.select("SalesKey", "CustomerKey", "EmployeeKey", "ProductKey")
+    lines = raw_star(spark, folder).fact_sales.select("SalesKey", "CustomerKey", "EmployeeKey", "ProductKey")
     return lines.where(where) if where is not None else lines
 
 
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row count of each of the six warehouse tables as the load builds them."""
-    sb = star(spark, folder)
+    sb = raw_star(spark, folder)
     parts = [df.select(F.lit(name).alias("table")) for name, df in {
         "dim_product": sb.dim_product, "dim_customer": sb.dim_customer, "dim_supplier": sb.dim_supplier,
         "dim_employee": sb.dim_employee, "fact_sales": sb.sales_fact_lines,
@@ -335,7 +348,7 @@ def table_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cube_key_check(spark: SparkSession, folder: str) -> DataFrame:
-    return cube_key_violations(star(spark, folder))
+    return cube_key_violations(raw_star(spark, folder))
 
 
 def cube_key_violations(sb: StarBuild, calendar: DataFrame | None = None) -> DataFrame:
@@ -358,12 +371,12 @@ def cube_key_violations(sb: StarBuild, calendar: DataFrame | None = None) -> Dat
 # ---- load checks -------------------------------------------------------------------------------
 
 def constraint_check(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.constraint_check(star(spark, folder).tables())
+    return checks.constraint_check(raw_star(spark, folder).tables())
 
 
 def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Fact key values without a member, before the load repairs them."""
-    sb = star(spark, folder)
+    sb = raw_star(spark, folder)
     s, p = sb.sales_lines, sb.purchase_lines
     parts = [
         checks.orphan_keys("fact_sales", s, "CustomerKey", sb.dim_customer, "CustomerID"),
@@ -385,7 +398,7 @@ def coercion_failures(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw line accounted for: joined, dropped for each reason, or loaded."""
-    sb = star(spark, folder)
+    sb = raw_star(spark, folder)
     src = sb.src
     raw = (src["hq_order_details"].select(F.lit("sales").alias("fact"), F.lit("A").alias("source"))
            .unionByName(src["br_order_details"].select(F.lit("sales").alias("fact"), F.lit("B").alias("source")))
@@ -440,7 +453,7 @@ def load_warehouse(spark: SparkSession, folder: str, warehouse: str | None = Non
     """
     from starmart.plans import load
     from starmart.session import work_folder
-    sb = star(spark, folder)
+    sb = raw_star(spark, folder)
     target = warehouse or work_folder(spark, "warehouse")
     return load.load_warehouse(spark, sb, target, side_outputs={"rejected_customers": rejected_customers(spark, folder)})
 
@@ -474,7 +487,7 @@ def cube_process(spark: SparkSession, folder: str, out: str | None = None) -> Da
     """Check cube keys, then store the calendar and both measure-group summaries."""
     from starmart.plans import load
     from starmart.session import work_folder
-    sb = star(spark, folder)
+    sb = raw_star(spark, folder)
     calendar = calendar_dimension(sb)
     return load.cube_process(spark, sb, calendar, cube_key_violations(sb, calendar),
                              out or work_folder(spark, "cube"))
@@ -491,7 +504,7 @@ def quarantine_dropped_lines(spark: SparkSession, folder: str, out: str | None =
     """Store every line the load drops, with the reason, and read the quarantine back."""
     from starmart.plans import load
     from starmart.session import work_folder
-    return load.quarantine(spark, dropped_lines(star(spark, folder)), out or work_folder(spark, "quarantine"))
+    return load.quarantine(spark, dropped_lines(raw_star(spark, folder)), out or work_folder(spark, "quarantine"))
 
 
 # ---- streams -------------------------------------------------------------------------------------
@@ -576,7 +589,7 @@ def warehouse_jdbc_round_trip(spark: SparkSession, folder: str, url: str | None
         url = f"jdbc:derby:memory:starmart_{new_run_id().replace('-', '_')};create=true"
         properties = {**DERBY_DRIVER, **(properties or {})}
     props = properties or {}
-    sb = star(spark, folder)
+    sb = raw_star(spark, folder)
     results = []
     for name, df in sb.tables().items():
         key = PRIMARY_KEYS[name]

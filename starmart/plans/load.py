@@ -27,7 +27,7 @@ def load_warehouse(spark: SparkSession, sb: StarBuild, warehouse: str,
     """Build, check and publish the six warehouse tables; return (table, rows, status)."""
     store = TableStore(spark, warehouse)
     store.ensure(WAREHOUSE)
-    tables = sb.tables()  # facts are numbered once and checkpointed; check and write reuse them
+    tables = sb.tables(by_date=True)  # facts numbered once over a checkpoint; check and write reuse it
     violations = checks.constraint_check(tables).where(F.col("violations") > 0).collect()
     if violations:
         detail = ", ".join(f"{r['table']}.{r['column']} {r['rule']}: {r['violations']}" for r in violations)

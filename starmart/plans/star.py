@@ -295,7 +295,22 @@ class StarBuild:
 
     # ---- the six tables ----------------------------------------------------------------
 
-    def tables(self) -> dict[str, DataFrame]:
+    @cached_property
+    def fact_sales_by_date(self) -> DataFrame:
+        """The sales fact numbered in order-date order, its partitions holding date ranges.
+
+        Stored this way, each file covers a span of dates, so date filters on
+        the stored fact skip whole files and row groups.
+        """
+        return with_surrogate_key(self.sales_fact_lines.orderBy("OrderDate"), "SalesKey")
+
+    @cached_property
+    def fact_purchases_by_date(self) -> DataFrame:
+        return with_surrogate_key(self.purchase_fact_lines.orderBy("CreationDate"), "PurchaseKey")
+
+    def tables(self, by_date: bool = False) -> dict[str, DataFrame]:
+        """The six warehouse tables; ``by_date`` clusters the facts by date for storage."""
         return {"dim_product": self.dim_product, "dim_customer": self.dim_customer,
                 "dim_supplier": self.dim_supplier, "dim_employee": self.dim_employee,
-                "fact_sales": self.fact_sales, "fact_purchases": self.fact_purchases}
+                "fact_sales": self.fact_sales_by_date if by_date else self.fact_sales,
+                "fact_purchases": self.fact_purchases_by_date if by_date else self.fact_purchases}

@@ -65,3 +65,16 @@ def test_constraint_violations_stop_the_load_before_any_write(spark, tmp_path):
     assert "dim_customer.Company max_length" in text
     assert TableStore(spark, str(tmp_path / "wh")).current().keys() <= set(WAREHOUSE_TABLES)
     assert all(rows == 0 for _, rows in TableStore(spark, str(tmp_path / "wh")).current().values())
+
+
+def test_reports_over_the_published_warehouse_match_the_raw_build(spark, tmp_path):
+    folder = sf_dir("sf0.001")
+    wh = str(tmp_path / "wh")
+    jobs.load_warehouse(spark, folder, wh).collect()
+    for name in ("kpi_summary", "revenue_by_month", "top_customers", "cube_subtotals", "category_margin_by_year",
+                 "delivery_by_employee", "cube_sales_measures", "freight_histogram"):
+        raw = getattr(jobs, name)(spark, folder).collect()
+        stored = getattr(jobs, name)(spark, wh).collect()
+        assert rows_of(raw) == rows_of(stored), name
+    keys = [r["SalesKey"] for r in TableStore(spark, wh).read("fact_sales").orderBy("OrderDate", "SalesKey").collect()]
+    assert keys == sorted(keys)  # numbered in date order
