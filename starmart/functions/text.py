@@ -29,12 +29,23 @@ def full_name(first: Column | str, last: Column | str) -> Column:
     return F.concat(_col(first), F.lit(" "), _col(last))
 
 
-def money_text(c: Column | str) -> Column:
-    """'$1,234.50': two decimals rounded half-even, comma thousands separators."""
-    return F.concat(F.lit("$"), F.format_number(_col(c), 2))
+def money_text(c: Column | str, decimals: int = 2) -> Column:
+    """'$1,234.50' (or '$1,235' with no decimals): rounded half-even, comma thousands separators."""
+    return F.concat(F.lit("$"), F.format_number(_col(c), decimals))
 
 
-def percent_text(fraction: Column | str) -> Column:
-    """A fraction as a whole percentage rounded half-even: 0.15 -> '15%'."""
-    pct = F.bround(_col(fraction).cast("decimal(20,10)") * 100, 0).cast("bigint")
-    return F.concat(pct.cast("string"), F.lit("%"))
+def number_text(c: Column | str, decimals: int = 0) -> Column:
+    """'1,234': rounded half-even, comma thousands separators."""
+    return F.format_number(_col(c), decimals)
+
+
+def percent_text(fraction: Column | str, decimals: int = 0) -> Column:
+    """A fraction as a percentage rounded half-even: 0.15 -> '15%' (0.052 -> '5.2%' with one decimal)."""
+    pct = F.bround(_col(fraction).cast("decimal(20,10)") * 100, decimals)
+    text = pct.cast("bigint").cast("string") if decimals == 0 else pct.cast(f"decimal(30,{decimals})").cast("string")
+    return F.concat(text, F.lit("%"))
+
+
+def date_text(ts: Column | str) -> Column:
+    """'2006-01-15'."""
+    return F.date_format(_col(ts), "yyyy-MM-dd")

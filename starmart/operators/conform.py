@@ -7,6 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.coerce import whole_number
+from starmart.functions.text import first_word, last_word
+
 # Keys of the second source are shifted past the first source's largest key by this gap.
 KEY_GAP = 1000
 
@@ -37,14 +40,12 @@ def union_sources(first: DataFrame, second: DataFrame, source_col: str | None =
 
 
 def conform_contacts(a_contacts: DataFrame, b_contacts: DataFrame, kind: str, key: str,
-                     offset: Column, words) -> DataFrame:
+                     offset: Column) -> DataFrame:
     """Customers or suppliers of both sources in one shape.
 
-    Source B's text IDs are kept only when they are whole numbers; its
-    ContactName is split into the first and the last word.
+    Source B's text IDs are kept only when they are whole numbers (shifted by
+    ``offset``); its ContactName is split into the first and the last word.
     """
-    from starmart.functions.coerce import whole_number
-    first_word, last_word = words
     a = select_as(a_contacts.where(F.col("kind") == kind), {
         key: "id", "Company": "company", "FirstName": "first_name", "LastName": "last_name",
         "City": "city", "CountryRegion": "country_region"})

@@ -21,19 +21,11 @@ def missing_members(fact: DataFrame, fk: str, dim: DataFrame, key: str) -> DataF
     return keys.join(members, fk, "left_anti")
 
 
-def flag_missing(fact: DataFrame, fk: str, missing: DataFrame, flag: str) -> DataFrame:
-    """Add a boolean ``flag``: the line's key is one of the ``missing`` values.
+def drop_orphans(fact: DataFrame, fk: str, dim: DataFrame, key: str) -> DataFrame:
+    """Remove lines whose non-NULL key has no member; lines with a NULL key stay.
 
-    The missing set is small in practice, so adaptive execution broadcasts it
-    at run time and the fact is not shuffled; NULL keys never match.
+    (The load classifies lines instead, to keep the reason; this is the plain filter.)
     """
-    marks = missing.select(F.col(fk).alias(f"_{flag}_key"), F.lit(True).alias(flag))
-    joined = fact.join(marks, fact[fk] == marks[f"_{flag}_key"], "left")
-    return joined.drop(f"_{flag}_key").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-
-
-def drop_orphans(fact: DataFrame, fk: str, dim: DataFrame, key: str) -> DataFrame:
-    """Remove lines whose non-NULL key has no member; lines with a NULL key stay."""
     return fact.join(missing_members(fact, fk, dim, key), fk, "left_anti")
 
 

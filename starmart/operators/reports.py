@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import FREIGHT_TAX_THRESHOLD, ratio_pct
-from starmart.functions.text import money_text, percent_text
+from starmart.functions.text import date_text, money_text, percent_text
 from starmart.operators.ranking import with_position
 
 ALL_CATEGORIES = "All"
@@ -110,7 +110,6 @@ def filter_options(view: DataFrame) -> DataFrame:
                     F.lit(1).alias("_order_num"), F.col("Category").alias("_order_text")))
     all_row = (view.sparkSession.range(1).select(F.lit("category").alias("filter"), F.lit(ALL_CATEGORIES).alias("value"),
                                     F.lit(0).alias("_order_num"), F.lit(None).cast("string").alias("_order_text")))
-    from pyspark.sql import Window
     w = Window.partitionBy("filter").orderBy("_order_num", "_order_text")
     return (years.unionByName(cats).unionByName(all_row)
             .select("filter", "value", F.row_number().over(w).cast("int").alias("position"))
@@ -158,7 +157,6 @@ def top_customers(view: DataFrame, n: int = 10) -> DataFrame:
 
 def top_products(view: DataFrame, n: int = 20) -> DataFrame:
     """Top product names by revenue, with quantity sold, lines and money text."""
-    from pyspark.sql import Window
     top = (view.where(F.col("ProductName").isNotNull()).groupBy(F.col("ProductName").alias("Product"))
            .agg(_money_sum("TotalRevenue").alias("_rev"),
                 F.coalesce(F.sum("Quantity"), F.lit(0)).cast("bigint").alias("QuantitySold"),
@@ -172,7 +170,6 @@ def top_products(view: DataFrame, n: int = 20) -> DataFrame:
 
 def recent_sales(view: DataFrame, n: int = 100) -> DataFrame:
     """The newest ``n`` lines, formatted for the detailed revenue table."""
-    from pyspark.sql import Window
     order = [F.desc_nulls_last("OrderDate"), F.desc_nulls_last("TotalRevenue"),
              F.asc_nulls_last("CustomerCompany"), F.asc_nulls_last("ProductName"),
              F.asc_nulls_last("Quantity"), F.asc_nulls_last("UnitPrice")]
@@ -180,7 +177,7 @@ def recent_sales(view: DataFrame, n: int = 100) -> DataFrame:
     w = Window.orderBy(*order)  # over at most n rows
     return (top.select(
         F.row_number().over(w).cast("int").alias("position"),
-        F.date_format("OrderDate", "yyyy-MM-dd").alias("OrderDate"),
+        date_text("OrderDate").alias("OrderDate"),
         "CustomerCompany", "ProductName", "Category", "Quantity",
         money_text("UnitPrice").alias("UnitPrice"), percent_text("Discount").alias("Discount"),
         money_text("TotalRevenue").alias("TotalRevenue"), "OrderStatus")
@@ -253,7 +250,7 @@ def high_freight_detail(view: DataFrame) -> DataFrame:
     order = [F.desc("FreightCost"), F.desc("OrderDate"), F.asc_nulls_last("CustomerCompany")]
     ranked = with_position(high, order, "position")
     return ranked.select(
-        "position", F.date_format("OrderDate", "yyyy-MM-dd").alias("OrderDate"),
+        "position", date_text("OrderDate").alias("OrderDate"),
         F.col("CustomerCompany").alias("Customer"), money_text("FreightCost").alias("FreightNoTax"),
         money_text("FreightTax").alias("TaxAmount"), money_text("FreightWithTax").alias("FreightWithTax"))
 
@@ -267,7 +264,6 @@ def delivery_summary(view: DataFrame) -> DataFrame:
 
 
 def delivery_status_share(view: DataFrame) -> DataFrame:
-    from pyspark.sql import Window
     counts = view.groupBy(F.col("DeliveryStatus").alias("Status")).agg(F.count(F.lit(1)).alias("Count"))
     total = F.sum("Count").over(Window.partitionBy())  # over at most two rows
     return (counts.select("Status", "Count", (F.col("Count") * 100.0 / total).alias("Percent"))

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from starmart.functions.coerce import parse_order_timestamp, plain_number, whole_number
 from starmart.functions.measures import freight_tax_rate, line_purchase_cost, line_revenue, status_or_unknown
-from starmart.functions.text import first_word, last_word
 from starmart.operators.conform import KEY_GAP, column_fallback, conform_contacts, select_as, union_sources
 from starmart.operators.integrity import missing_members, placeholder_members, with_surrogate_key
 from starmart.sources.tables import Sources
@@ -135,12 +134,12 @@ class StarBuild:
     @cached_property
     def dim_customer(self) -> DataFrame:
         return conform_contacts(self.src["hq_contacts"], self.src["br_contacts"], "customer",
-                                "CustomerID", self.customer_offset, (first_word, last_word))
+                                "CustomerID", self.customer_offset)
 
     @cached_property
     def dim_supplier(self) -> DataFrame:
         return conform_contacts(self.src["hq_contacts"], self.src["br_contacts"], "supplier",
-                                "SupplierID", self.supplier_offset, (first_word, last_word))
+                                "SupplierID", self.supplier_offset)
 
     @cached_property
     def employees(self) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.schemas import SOURCE_TABLES
@@ -40,8 +41,17 @@ GROWING = ("hq_orders", "hq_order_details", "hq_purchase_orders", "hq_purchase_d
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One raw table, read as Parquet with its declared schema."""
-    return spark.read.schema(SOURCE_TABLES[name]).parquet(table_path(folder, name))
+    """One raw table, read as Parquet with its declared schema.
+
+    A table the export does not contain reads as an empty table of that
+    schema, so a source without, say, order files simply adds no orders.
+    """
+    try:
+        return spark.read.schema(SOURCE_TABLES[name]).parquet(table_path(folder, name))
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return spark.createDataFrame([], SOURCE_TABLES[name])
+        raise
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -57,11 +57,13 @@ def purchase_line(id_, po_id, product, qty=1, cost=5.0):
     return (id_, po_id, product, qty, cost, None, None, None)
 
 
-def write_sources(spark, folder: str, **tables) -> str:
-    """Write every source table as ``<folder>/<name>.parquet``; tables not given are empty."""
+def write_sources(spark, folder: str, skip: tuple[str, ...] = (), **tables) -> str:
+    """Write every source table but ``skip`` as ``<folder>/<name>.parquet``; tables not given are empty."""
     os.makedirs(folder, exist_ok=True)
     tables.setdefault("hq_order_status", STATUSES)
     for name, ddl in SOURCE_TABLES.items():
+        if name in skip:
+            continue
         spark.createDataFrame(tables.get(name, []), ddl).coalesce(1).write.mode("overwrite").parquet(
             f"{folder}/{name}.parquet")
     return folder

@@ -76,3 +76,12 @@ def test_report_text(spark):
 def test_full_name_is_null_when_a_part_is_null(spark):
     df = spark.createDataFrame([("A", "B"), ("A", None)], "f string, l string")
     assert [r[0] for r in df.select(full_name("f", "l")).collect()] == ["A B", None]
+
+
+def test_other_report_formats(spark):
+    from starmart.functions import date_text, number_text
+    df = spark.createDataFrame([(Decimal("1234.5"), 0.0525, dt.datetime(2006, 1, 15, 17, 3))],
+                               "m decimal(18,4), p double, t timestamp_ntz")
+    row = df.select(money_text("m", 0).alias("m"), number_text("m").alias("n"), percent_text("p", 1).alias("p"),
+                    date_text("t").alias("d")).first()
+    assert (row["m"], row["n"], row["p"], row["d"]) == ("$1,234", "1,234", "5.2%", "2006-01-15")

@@ -122,3 +122,14 @@ def test_rejected_customers_show_their_lines(spark, world):
 def test_source_b_unshifted_when_a_is_empty(spark, tmp_path):
     folder = write_sources(spark, str(tmp_path), br_contacts=[contact_b("customer", "1", "Beta")])
     assert [r["CustomerID"] for r in jobs.dim_customer(spark, folder).collect()] == [1]
+
+
+def test_missing_source_tables_add_nothing(spark, tmp_path):
+    folder = write_sources(
+        spark, str(tmp_path), skip=("br_orders", "br_order_details", "br_contacts"),
+        hq_contacts=[contact_a("customer", 1), contact_a("employee", 1)],
+        hq_products=[product_a(1)],
+        hq_orders=[order_a(1, ts("2023-01-01 00:00:00"), 1, 1)],
+        hq_order_details=[line_a(1, 1, 1, 2, 10.0, 0.0)])
+    assert jobs.fact_sales(spark, folder).count() == 1
+    assert jobs.dim_customer(spark, folder).count() == 1
