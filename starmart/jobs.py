@@ -67,6 +67,23 @@ FACT_SIDE = ["OrderDate", "Quantity", "UnitPrice", "Discount", "TotalRevenue", "
              "FreightTax", "FreightWithTax"]
 
 
+def _label_cells(spark, folder, years=(), category=ALL, labels=(), groups=()) -> DataFrame:
+    """Key cells labelled for a report grouped by labels, after the report filter.
+
+    The year filter runs on the lines (as pushed date ranges); a category
+    filter adds the product key to the cells and runs after labelling.
+    """
+    sb = star(spark, folder)
+    lines = sb.sales_fact_lines
+    years = list(years)
+    if years:
+        lines = lines.where(reports.year_ranges("OrderDate", years))
+    wanted = list(labels) + (["Category"] if category != ALL and "Category" not in labels else [])
+    from starmart.operators.views import labelled_sales_cells
+    cells = labelled_sales_cells(lines, sb.dim_customer, sb.dim_product, sb.employees, wanted, groups)
+    return reports.report_filter(cells, (), category)
+
+
 def _filtered(spark, folder, years=(), category=ALL, labels=()) -> DataFrame:
     """The sales view after the report filter, with the fact-side columns and ``labels``."""
     needed = list(labels) + (["Category"] if category != ALL and "Category" not in labels else [])
@@ -151,7 +168,7 @@ def revenue_by_month(spark: SparkSession, folder: str, years: Iterable[int] = ()
 
 def revenue_by_category(spark: SparkSession, folder: str, years: Iterable[int] = (),
                         category: str = ALL) -> DataFrame:
-    return reports.revenue_by_category(_filtered(spark, folder, years, category, ("Category",)))
+    return reports.revenue_by_category(_label_cells(spark, folder, years, category, ("Category",)))
 
 
 def filter_options(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,11 +193,11 @@ def dashboard_default_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_customers(spark: SparkSession, folder: str, years: Iterable[int] = (), category: str = ALL) -> DataFrame:
-    return reports.top_customers(_filtered(spark, folder, years, category, ("CustomerCompany",)))
+    return reports.top_customers(_label_cells(spark, folder, years, category, ("CustomerCompany",)))
 
 
 def top_products(spark: SparkSession, folder: str, years: Iterable[int] = (), category: str = ALL) -> DataFrame:
-    return reports.top_products(_filtered(spark, folder, years, category, ("ProductName",)))
+    return reports.top_products(_label_cells(spark, folder, years, category, ("ProductName",)))
 
 
 def recent_sales(spark: SparkSession, folder: str, years: Iterable[int] = (), category: str = ALL) -> DataFrame:
@@ -221,18 +238,19 @@ def delivery_by_month(spark: SparkSession, folder: str, years: Iterable[int] = (
 
 def delivery_by_employee(spark: SparkSession, folder: str, years: Iterable[int] = (),
                          category: str = ALL) -> DataFrame:
-    return reports.delivery_crosstab(_filtered(spark, folder, years, category, ("EmployeeName",)), "EmployeeName")
+    return reports.delivery_crosstab(_label_cells(spark, folder, years, category, ("EmployeeName",)), "EmployeeName")
 
 
 def delivery_by_customer(spark: SparkSession, folder: str, years: Iterable[int] = (),
                          category: str = ALL) -> DataFrame:
-    return reports.delivery_crosstab(_filtered(spark, folder, years, category, ("CustomerCompany",)),
+    return reports.delivery_crosstab(_label_cells(spark, folder, years, category, ("CustomerCompany",)),
                                      "CustomerCompany")
 
 
 def delivery_rate_by_category_month(spark: SparkSession, folder: str, years: Iterable[int] = (),
                                     category: str = ALL) -> DataFrame:
-    return reports.delivery_rate_by_category_month(_filtered(spark, folder, years, category, ("Category",)))
+    return reports.delivery_rate_by_category_month(_label_cells(spark, folder, years, category, ("Category",),
+                                                                      ("Year", "Month")))
 
 
 def ordered_vs_realised_revenue(spark: SparkSession, folder: str, years: Iterable[int] = (),

@@ -25,6 +25,13 @@ def _money_sum(c: str) -> Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,4)")
 
 
+def _lines(view: DataFrame) -> Column:
+    """Line count of a group: rows of a line view, or summed ``_lines`` of a cell view."""
+    if "_lines" in view.columns:
+        return F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint")
+    return F.count(F.lit(1))
+
+
 def _high(c: str = "FreightCost") -> Column:
     return F.col(c) >= FREIGHT_TAX_THRESHOLD
 
@@ -92,7 +99,7 @@ def revenue_by_month(view: DataFrame) -> DataFrame:
 
 def revenue_by_category(view: DataFrame) -> DataFrame:
     return (view.where(F.col("Category").isNotNull()).groupBy("Category")
-            .agg(_money_sum("TotalRevenue").alias("Revenue"), F.count(F.lit(1)).alias("Orders"))
+            .agg(_money_sum("TotalRevenue").alias("Revenue"), _lines(view).alias("Orders"))
             .orderBy(F.desc("Revenue"), F.asc("Category")))
 
 
@@ -151,7 +158,7 @@ def filter_condition(years: Iterable[int] = (), category: str = ALL_CATEGORIES)
 
 def top_customers(view: DataFrame, n: int = 10) -> DataFrame:
     return (view.where(F.col("CustomerCompany").isNotNull()).groupBy(F.col("CustomerCompany").alias("Customer"))
-            .agg(_money_sum("TotalRevenue").alias("Revenue"), F.count(F.lit(1)).alias("Orders"))
+            .agg(_money_sum("TotalRevenue").alias("Revenue"), _lines(view).alias("Orders"))
             .orderBy(F.desc("Revenue"), F.asc("Customer")).limit(n))
 
 
@@ -160,7 +167,7 @@ def top_products(view: DataFrame, n: int = 20) -> DataFrame:
     top = (view.where(F.col("ProductName").isNotNull()).groupBy(F.col("ProductName").alias("Product"))
            .agg(_money_sum("TotalRevenue").alias("_rev"),
                 F.coalesce(F.sum("Quantity"), F.lit(0)).cast("bigint").alias("QuantitySold"),
-                F.count(F.lit(1)).alias("NumberOfOrders"))
+                _lines(view).alias("NumberOfOrders"))
            .orderBy(F.desc("_rev"), F.asc("Product")).limit(n))
     w = Window.orderBy(F.desc("_rev"), F.asc("Product"))  # over at most n rows
     return (top.select(F.row_number().over(w).cast("int").alias("position"), "Product",
@@ -283,7 +290,7 @@ def delivery_crosstab(view: DataFrame, by: str, n: int | None = 10) -> DataFrame
     """
     agg = (view.where(F.col(by).isNotNull()).groupBy(by)
            .agg(F.coalesce(F.sum("IsDelivered"), F.lit(0)).cast("bigint").alias("Delivered"),
-                F.count(F.lit(1)).alias("Total")))
+                _lines(view).alias("Total")))
     rate = F.bround(F.col("Delivered").cast("decimal(20,0)") * 100 / F.col("Total").cast("decimal(20,0)"), 1)
     out = agg.select(by, "Delivered", (F.col("Total") - F.col("Delivered")).alias("NotDelivered"), "Total",
                      rate.cast("double").alias("DeliveryRate"))
@@ -293,7 +300,7 @@ def delivery_crosstab(view: DataFrame, by: str, n: int | None = 10) -> DataFrame
 
 def delivery_rate_by_category_month(view: DataFrame) -> DataFrame:
     agg = (view.where(F.col("Category").isNotNull()).groupBy("Year", "Month", "Category")
-           .agg(F.count(F.lit(1)).alias("lines"),
+           .agg(_lines(view).alias("lines"),
                 F.coalesce(F.sum("IsDelivered"), F.lit(0)).cast("bigint").alias("delivered")))
     return agg.select("Year", "Month", "Category", "lines", "delivered",
                       ratio_pct("delivered", "lines").alias("delivery_rate")).orderBy("Year", "Month", "Category")

@@ -54,17 +54,10 @@ def _with_employee_names(df: DataFrame, employees: DataFrame) -> DataFrame:
             .drop("_employee_name", "_employee_found"))
 
 
-def sales_view(fact: DataFrame, customers: DataFrame, products: DataFrame, employees: DataFrame,
-               keep_keys: bool = False, columns: Iterable[str] | None = None) -> DataFrame:
-    """Sales lines left-joined to customer, product and employee labels.
-
-    ``employees`` are the source members without placeholders. A NULL or
-    unknown customer or product key gives NULL labels. ``fact`` may lack
-    SalesKey (reports need no surrogate key). ``columns`` limits the view to
-    those columns (default: all); ``keep_keys`` also keeps the dimension keys.
-    """
-    wanted = set(columns) if columns is not None else set(SALES_VIEW_COLUMNS)
-    joined = fact
+def join_labels(df: DataFrame, customers: DataFrame, products: DataFrame, employees: DataFrame,
+                wanted: set[str]) -> DataFrame:
+    """Left-join to ``df`` (lines or key cells) only the dimensions whose labels are wanted."""
+    joined = df
     if wanted & CUSTOMER_LABELS:
         c = customers.select(F.col("CustomerID").alias("CustomerKey"),
                              F.col("Company").alias("CustomerCompany"),
@@ -77,6 +70,20 @@ def sales_view(fact: DataFrame, customers: DataFrame, products: DataFrame, emplo
         joined = joined.join(p, "ProductKey", "left")
     if wanted & EMPLOYEE_LABELS:
         joined = _with_employee_names(joined, employees)
+    return joined
+
+
+def sales_view(fact: DataFrame, customers: DataFrame, products: DataFrame, employees: DataFrame,
+               keep_keys: bool = False, columns: Iterable[str] | None = None) -> DataFrame:
+    """Sales lines left-joined to customer, product and employee labels.
+
+    ``employees`` are the source members without placeholders. A NULL or
+    unknown customer or product key gives NULL labels. ``fact`` may lack
+    SalesKey (reports need no surrogate key). ``columns`` limits the view to
+    those columns (default: all); ``keep_keys`` also keeps the dimension keys.
+    """
+    wanted = set(columns) if columns is not None else set(SALES_VIEW_COLUMNS)
+    joined = join_labels(fact, customers, products, employees, wanted)
     derived = joined.withColumns({
         **_date_parts("OrderDate"),
         "MonthYear": F.date_format("OrderDate", "MM/yyyy"),
@@ -90,6 +97,33 @@ def sales_view(fact: DataFrame, customers: DataFrame, products: DataFrame, emplo
     return derived.select(*cols)
 
 
+LABEL_KEYS = {"CustomerKey": CUSTOMER_LABELS, "ProductKey": PRODUCT_LABELS, "EmployeeKey": EMPLOYEE_LABELS}
+
+
+def labelled_sales_cells(fact: DataFrame, customers: DataFrame, products: DataFrame, employees: DataFrame,
+                         labels: Iterable[str], groups: Iterable[str] = ()) -> DataFrame:
+    """Sales lines reduced to cells of the dimension keys the labels need (and ``groups``),
+    then labelled.
+
+    Each cell carries ``_lines`` (its line count) and the sums of TotalRevenue,
+    Quantity and IsDelivered, so reports grouped by a label give the same
+    figures as over lines. The aggregate runs before the label joins: they
+    see one row per key instead of one per line, and a hot key is reduced on
+    every task before any shuffle.
+    """
+    wanted = set(labels)
+    keys = [k for k, cols in LABEL_KEYS.items() if wanted & cols]
+    parts = _date_parts("OrderDate")
+    by = keys + [parts[g].alias(g) if g in parts else F.col(g) for g in groups]
+    cells = fact.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum("TotalRevenue").cast("decimal(38,4)").alias("TotalRevenue"),
+        F.sum("Quantity").cast("bigint").alias("Quantity"),
+        F.sum(delivery_flag("OrderStatus")).cast("bigint").alias("IsDelivered"))
+    labelled = join_labels(cells, customers, products, employees, wanted)
+    return labelled.select(*[c for c in labelled.columns if c not in keys or c in wanted])
+
+
 def purchases_view(fact: DataFrame, suppliers: DataFrame, products: DataFrame,
                    employees: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Purchase lines left-joined to supplier, product and employee labels."""

@@ -106,3 +106,21 @@ def test_kpis_split_by_category_add_up(spark, folder):
     null_part = jobs.sales_view(spark, folder).where(F.col("Category").isNull()).agg(
         F.coalesce(F.sum("TotalRevenue"), F.lit(0))).first()[0]
     assert parts + null_part == total["total_revenue"]
+
+
+@pytest.mark.parametrize("years,category", [((), "All"), ((2023, 2024), "All"), ((2022,), "Dairy")])
+def test_label_reports_over_key_cells_equal_reports_over_lines(spark, years, category):
+    from starmart.operators import reports
+    folder = sf_dir("sf0.001")
+    lines = jobs._filtered(spark, folder, years, category,
+                           ("CustomerCompany", "ProductName", "Category", "EmployeeName"))
+    pairs = [
+        (jobs.top_customers, reports.top_customers(lines)),
+        (jobs.top_products, reports.top_products(lines)),
+        (jobs.revenue_by_category, reports.revenue_by_category(lines)),
+        (jobs.delivery_by_employee, reports.delivery_crosstab(lines, "EmployeeName")),
+        (jobs.delivery_by_customer, reports.delivery_crosstab(lines, "CustomerCompany")),
+        (jobs.delivery_rate_by_category_month, reports.delivery_rate_by_category_month(lines)),
+    ]
+    for job, expected in pairs:
+        assert job(spark, folder, years, category).collect() == expected.collect(), job.__name__
