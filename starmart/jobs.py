@@ -200,8 +200,36 @@ def top_products(spark: SparkSession, folder: str, years: Iterable[int] = (), ca
     return reports.top_products(_label_cells(spark, folder, years, category, ("ProductName",)))
 
 
-def recent_sales(spark: SparkSession, folder: str, years: Iterable[int] = (), category: str = ALL) -> DataFrame:
-    return reports.recent_sales(_filtered(spark, folder, years, category, ("CustomerCompany", "ProductName", "Category")))
+def recent_sales(spark: SparkSession, folder: str, years: Iterable[int] = (), category: str = ALL,
+                 n: int = 100) -> DataFrame:
+    """The ``n`` newest lines, formatted.
+
+    Candidates come from the unlabelled lines: a distributed top-``n`` by
+    date and revenue, widened by every line tied with the last one on both,
+    since the label tie-breaks cannot reach further. Only the candidates are
+    joined to their labels and ordered in full.
+    """
+    sb = star(spark, folder)
+    lines = sb.sales_fact_lines
+    years = list(years)
+    if years:
+        lines = lines.where(reports.year_ranges("OrderDate", years))
+    if category != ALL:
+        keys = sb.dim_product.where(F.col("Category") == F.lit(category)).select(F.col("ProductID").alias("ProductKey"))
+        lines = lines.join(keys, "ProductKey", "left_semi")
+    top = lines.select("OrderDate", "TotalRevenue").orderBy(
+        F.desc_nulls_last("OrderDate"), F.desc_nulls_last("TotalRevenue")).limit(n).collect()  # at most n rows
+    if len(top) == n:
+        last_revenue = top[-1]["TotalRevenue"]
+        last_date = F.lit(top[-1]["OrderDate"].isoformat(sep=" ")).cast("timestamp_ntz")
+        newer = F.col("OrderDate") > last_date
+        same_day = F.col("OrderDate") == last_date
+        if last_revenue is not None:
+            same_day = same_day & (F.col("TotalRevenue") >= F.lit(last_revenue))
+        lines = lines.where(newer | same_day)
+    view = _sales_view(lines, sb.dim_customer, sb.dim_product, sb.employees,
+                       columns=FACT_SIDE + ["CustomerCompany", "ProductName", "Category"])
+    return reports.recent_sales(view, n)
 
 
 def freight_summary(spark: SparkSession, folder: str, years: Iterable[int] = (), category: str = ALL) -> DataFrame:
@@ -275,8 +303,7 @@ def revenue_by_country_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.category_revenue_growth(sales_lines_view(star(spark, folder), "Year", "TotalRevenue",
-                                                              "Category"))
+    return analytics.category_revenue_growth(_label_cells(spark, folder, (), ALL, ("Category",), ("Year",)))
 
 
 def employee_activity(spark: SparkSession, folder: str) -> DataFrame:

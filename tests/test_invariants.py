@@ -124,3 +124,11 @@ def test_label_reports_over_key_cells_equal_reports_over_lines(spark, years, cat
     ]
     for job, expected in pairs:
         assert job(spark, folder, years, category).collect() == expected.collect(), job.__name__
+
+
+@pytest.mark.parametrize("years,category", [((), "All"), ((2023,), "All"), ((2022, 2024), "Dairy"), ((1999,), "All")])
+def test_recent_sales_candidates_give_the_full_answer(spark, folder, years, category):
+    from starmart.operators import reports
+    full = reports.recent_sales(jobs._filtered(spark, folder, years, category,
+                                               ("CustomerCompany", "ProductName", "Category")))
+    assert jobs.recent_sales(spark, folder, years, category).collect() == full.collect()
