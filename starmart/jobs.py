@@ -15,12 +15,20 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.coerce import whole_number
 from starmart.operators import analytics, checks, cube, reports
 from starmart.operators.calendar import dim_date as calendar_days
+from starmart.operators.views import labelled_sales_cells
 from starmart.operators.views import purchases_view as _purchases_view
 from starmart.operators.views import sales_view as _sales_view
+from starmart.plans import load
 from starmart.plans.star import StarBuild
+from starmart.plans.stored import StoredStar
+from starmart.schemas import PRIMARY_KEYS
+from starmart.session import new_run_id, work_folder
+from starmart.sources import csv_exports, jdbc
 from starmart.sources.tables import read_sources
+from starmart.streaming import sales_stream
 
 ALL = reports.ALL_CATEGORIES
 # Default slice of the sales cube: three customer countries over the last two full years.
@@ -35,7 +43,6 @@ def star(spark: SparkSession, folder: str, **options):
     Jobs that rebuild the load itself (facts, checks, load, streams) always
     use the raw tables via ``raw_star``.
     """
-    from starmart.plans.stored import StoredStar
     if StoredStar.holds_warehouse(spark, folder):
         return StoredStar(spark, folder)
     return raw_star(spark, folder, **options)
@@ -79,7 +86,6 @@ def _label_cells(spark, folder, years=(), category=ALL, labels=(), groups=()) ->
     if years:
         lines = lines.where(reports.year_ranges("OrderDate", years))
     wanted = list(labels) + (["Category"] if category != ALL and "Category" not in labels else [])
-    from starmart.operators.views import labelled_sales_cells
     cells = labelled_sales_cells(lines, sb.dim_customer, sb.dim_product, sb.employees, wanted, groups)
     return reports.report_filter(cells, (), category)
 
@@ -140,7 +146,6 @@ def calendar_dimension(sb: StarBuild) -> DataFrame:
 
 def rejected_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Source B customers lost to non-numeric IDs, with the sales lines lost with them."""
-    from starmart.functions.coerce import whole_number
     src = read_sources(spark, folder)
     rejected = (src["br_contacts"].where((F.col("Kind") == "customer") & whole_number("ID").isNull())
                 .select("ID", "CompanyName"))
@@ -496,8 +501,6 @@ def load_warehouse(spark: SparkSession, folder: str, warehouse: str | None = Non
     shared checkpoint folder). The B customers rejected for non-numeric IDs
     are stored beside the tables as ``rejected_customers``.
     """
-    from starmart.plans import load
-    from starmart.session import work_folder
     sb = raw_star(spark, folder)
     target = warehouse or work_folder(spark, "warehouse")
     return load.load_warehouse(spark, sb, target, side_outputs={"rejected_customers": rejected_customers(spark, folder)})
@@ -510,7 +513,6 @@ def reload_after_stop(spark: SparkSession, folder: str, warehouse: str | None =
     the reload follows it there, so the result shows a rerun replacing
     earlier content.
     """
-    from starmart.session import work_folder
     target = warehouse
     if target is None:
         target = work_folder(spark, "warehouse")
@@ -521,8 +523,6 @@ def reload_after_stop(spark: SparkSession, folder: str, warehouse: str | None =
 def report_refresh(spark: SparkSession, folder: str, years: Iterable[int] | None = None,
                    category: str = ALL, out: str | None = None) -> DataFrame:
     """Every sales report for one filter choice, each stored as its own table."""
-    from starmart.plans import load
-    from starmart.session import work_folder
     sb = star(spark, folder)
     return load.report_refresh(spark, sales_lines_view(sb), purchase_lines_view(sb),
                                out or work_folder(spark, "reports"), years, category)
@@ -530,8 +530,6 @@ def report_refresh(spark: SparkSession, folder: str, years: Iterable[int] | None
 
 def cube_process(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Check cube keys, then store the calendar and both measure-group summaries."""
-    from starmart.plans import load
-    from starmart.session import work_folder
     sb = raw_star(spark, folder)
     calendar = calendar_dimension(sb)
     return load.cube_process(spark, sb, calendar, cube_key_violations(sb, calendar),
@@ -540,15 +538,11 @@ def cube_process(spark: SparkSession, folder: str, out: str | None = None) -> Da
 
 def cube_materialize(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Store the sales summary at (Month, Product, Customer, Employee) and read it back."""
-    from starmart.plans import load
-    from starmart.session import work_folder
     return load.cube_materialize(spark, star(spark, folder).sales_fact_lines, out or work_folder(spark, "cube"))
 
 
 def quarantine_dropped_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Store every line the load drops, with the reason, and read the quarantine back."""
-    from starmart.plans import load
-    from starmart.session import work_folder
     return load.quarantine(spark, dropped_lines(raw_star(spark, folder)), out or work_folder(spark, "quarantine"))
 
 
@@ -556,7 +550,6 @@ def quarantine_dropped_lines(spark: SparkSession, folder: str, out: str | None =
 
 def _run_stream(start, spark: SparkSession, folder: str, job: str, stream_folder: str | None,
                 out: str | None, checkpoint: str | None) -> str:
-    from starmart.session import work_folder
     root = work_folder(spark, job) if out is None or checkpoint is None else None
     out = out or f"{root}/out"
     checkpoint = checkpoint or f"{root}/checkpoint"
@@ -573,7 +566,6 @@ def stream_sales_load(spark: SparkSession, folder: str, stream_folder: str | Non
     ``checkpoint`` a later call resumes after the last processed file.
     Returns the fact as loaded so far.
     """
-    from starmart.streaming import sales_stream
     out = _run_stream(sales_stream.start_sales_load, spark, folder, "stream_sales_load", stream_folder, out,
                       checkpoint)
     return sales_stream.streamed_fact(spark, out)
@@ -582,7 +574,6 @@ def stream_sales_load(spark: SparkSession, folder: str, stream_folder: str | Non
 def stream_revenue_by_month(spark: SparkSession, folder: str, stream_folder: str | None = None,
                             out: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Monthly revenue kept current over the line stream; returns the latest result."""
-    from starmart.streaming import sales_stream
     out = _run_stream(sales_stream.start_revenue_by_month, spark, folder, "stream_revenue_by_month",
                       stream_folder, out, checkpoint)
     return spark.read.parquet(out).orderBy("Year", "Month")
@@ -591,7 +582,6 @@ def stream_revenue_by_month(spark: SparkSession, folder: str, stream_folder: str
 def stream_kpi_summary(spark: SparkSession, folder: str, stream_folder: str | None = None,
                        out: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Headline sales figures kept current over the line stream; returns the latest result."""
-    from starmart.streaming import sales_stream
     out = _run_stream(sales_stream.start_kpi_summary, spark, folder, "stream_kpi_summary", stream_folder, out,
                       checkpoint)
     return spark.read.parquet(out)
@@ -605,7 +595,6 @@ def csv_export_ingest(spark: SparkSession, csv_folder: str, folder: str) -> Data
     Returns (table, rows, intact) for each export found; exports that are
     missing are skipped.
     """
-    from starmart.sources import csv_exports
     exports = csv_exports.read_csv_exports(spark, csv_folder)
     originals = read_sources(spark, folder)
     parts = [csv_exports.round_trip_report(name, df, originals[name]) for name, df in exports.items()]
@@ -627,9 +616,6 @@ def warehouse_jdbc_round_trip(spark: SparkSession, folder: str, url: str | None
     Each table is read back through ``partitions`` parallel range queries on
     its key. Returns (table, rows_written, rows_read, intact).
     """
-    from starmart.schemas import PRIMARY_KEYS
-    from starmart.session import new_run_id
-    from starmart.sources import csv_exports, jdbc
     if url is None:
         url = f"jdbc:derby:memory:starmart_{new_run_id().replace('-', '_')};create=true"
         properties = {**DERBY_DRIVER, **(properties or {})}
