@@ -321,6 +321,15 @@ def supplier_spend_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.supplier_spend_by_year(sb.purchase_fact_lines, sb.dim_supplier)
 
 
+def customer_cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_cohort_revenue(star(spark, folder).sales_fact_lines)
+
+
+def category_mix_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    sb = star(spark, folder)
+    return analytics.category_mix_by_country(sb.sales_fact_lines, sb.dim_customer, sb.dim_product)
+
+
 def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_distinct_customers_by_month(star(spark, folder).sales_fact_lines)
 

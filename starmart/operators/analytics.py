@@ -115,3 +115,40 @@ def approx_freight_quantiles(sales: DataFrame, quantiles=QUANTILES, accuracy: in
     pairs = F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("_v").alias("freight"))
     return (agg.where(F.col("_v").isNotNull()).select(F.explode(pairs).alias("_p"))
             .select(F.col("_p.q").cast("double").alias("q"), F.col("_p.freight").cast("double").alias("freight")))
+
+
+def customer_cohort_revenue(sales: DataFrame) -> DataFrame:
+    """Revenue and buying customers per cohort (calendar year of a customer's first order) and year.
+
+    Lines are reduced to (customer, year) cells first; the first-order year
+    is the smallest year of a customer's cells, so no second pass over the
+    lines is needed.
+    """
+    cells = sales.groupBy("CustomerKey", F.year("OrderDate").cast("int").alias("Year")).agg(
+        F.sum("TotalRevenue").alias("revenue"), F.count(F.lit(1)).alias("lines"))
+    firsts = cells.groupBy("CustomerKey").agg(F.min("Year").alias("Cohort"))
+    return (cells.join(firsts, "CustomerKey", "inner").groupBy("Cohort", "Year")
+            .agg(F.count(F.lit(1)).alias("customers"), F.sum("revenue").cast("decimal(38,4)").alias("revenue"),
+                 F.sum("lines").cast("bigint").alias("lines"))
+            .select("Cohort", "Year", "customers", "revenue", "lines").orderBy("Cohort", "Year"))
+
+
+def category_mix_by_country(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Each product category's share of revenue per customer country and year.
+
+    Lines are reduced to (customer, product, year) cells before the two label
+    joins; NULL country and NULL category are their own members.
+    """
+    cells = sales.groupBy("CustomerKey", "ProductKey", F.year("OrderDate").cast("int").alias("Year")).agg(
+        F.sum("TotalRevenue").alias("revenue"))
+    c = customers.select(F.col("CustomerID").alias("CustomerKey"), "CountryRegion")
+    p = products.select(F.col("ProductID").alias("ProductKey"), "Category")
+    by = (cells.join(c, "CustomerKey", "left").join(p, "ProductKey", "left")
+          .groupBy("CountryRegion", "Year", "Category").agg(F.sum("revenue").cast("decimal(38,4)").alias("revenue")))
+    totals = by.groupBy("CountryRegion", "Year").agg(F.sum("revenue").alias("_total"))
+    return (by.join(totals.withColumnRenamed("CountryRegion", "_c").withColumnRenamed("Year", "_y"),
+                    [by["CountryRegion"].eqNullSafe(F.col("_c")), by["Year"] == F.col("_y")], "inner")
+            .select("CountryRegion", "Year", "Category", "revenue",
+                    F.coalesce(F.try_divide(F.col("revenue").cast("double") * 100.0, F.col("_total").cast("double")),
+                               F.lit(0.0)).alias("share_pct"))
+            .orderBy("CountryRegion", "Year", "Category"))

@@ -20,6 +20,7 @@ LAZY_JOBS = [
     "cube_purchase_measures", "cube_subtotals", "cube_date_rollup", "cube_purchase_date_rollup",
     "cube_slice", "cube_drill_across", "dim_date", "orphan_keys", "coercion_failures", "line_reconciliation",
     "load_summary", "data_summary", "filter_options", "dashboard_default_kpis", "rejected_customers",
+    "customer_cohort_revenue", "category_mix_by_country",
 ]
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 PAIR_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
