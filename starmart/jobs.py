@@ -193,8 +193,11 @@ def data_summary(spark: SparkSession, folder: str, years: Iterable[int] = (), ca
 
 def dashboard_default_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Headline figures for the latest three years with sales, all categories."""
-    view = sales_lines_view(star(spark, folder), *FACT_SIDE)
-    return reports.kpi_summary(reports.keep_years(view, reports.default_years(view)))
+    sb = star(spark, folder)
+    years = [r["Year"] for r in reports.default_years(sales_lines_view(sb, "Year")).collect()]  # at most 3
+    if not years:
+        return reports.kpi_summary(sales_lines_view(sb, *FACT_SIDE))
+    return reports.kpi_summary(reports.report_filter(sales_lines_view(sb, *FACT_SIDE), years))
 
 
 def top_customers(spark: SparkSession, folder: str, years: Iterable[int] = (), category: str = ALL) -> DataFrame:

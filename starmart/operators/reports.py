@@ -62,11 +62,6 @@ def year_ranges(ts: str, years: Iterable[int]) -> Column:
     return cond
 
 
-def keep_years(view: DataFrame, years: DataFrame) -> DataFrame:
-    """Keep the rows whose Year is one of ``years`` (a small table of chosen years)."""
-    return view.join(F.broadcast(years.select("Year")), "Year", "left_semi")
-
-
 def kpi_summary(view: DataFrame) -> DataFrame:
     """Revenue, lines, delivered lines and rate, average line value, high-freight
     lines and freight tax; all 0 on no rows."""
@@ -207,12 +202,14 @@ def freight_histogram(view: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
 
     Bin edges are low = lo + (bin - 1) * w and high = lo + bin * w in doubles;
     each line goes to the bin whose [low, high) holds it (the last bin also
-    holds the maximum). The minimum and maximum come from one small aggregate;
-    the lines are then binned in one distributed pass and only the per-bin
-    counts are shuffled.
+    holds the maximum). The lines are read once, reduced to counts per
+    distinct freight value; the range and the bins come from those counts.
     """
     lines = view.select(F.col("FreightCost").cast("double").alias("f")).where(F.col("f").isNotNull())
-    bounds = lines.agg(F.min("f").alias("lo"), F.max("f").alias("hi")).first()  # one row: the range
+    # One pass over the lines: counts per distinct freight value (an order's freight repeats on each
+    # of its lines), stored once; bounds and bins are then computed from that much smaller table.
+    values = lines.groupBy("f").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    bounds = values.agg(F.min("f").alias("lo"), F.max("f").alias("hi")).first()  # one row: the range
     if bounds["lo"] is None:
         return lines.sparkSession.createDataFrame([], "bin int, low double, high double, count bigint")
     lo, hi = F.lit(bounds["lo"]), F.lit(bounds["hi"])
@@ -231,7 +228,7 @@ def freight_histogram(view: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
         guess = F.least(F.greatest(F.floor((F.col("f") - lo) / w).cast("int") + 1, F.lit(1)), F.lit(bins))
         down = F.when((guess > 1) & (F.col("f") < low(guess)), guess - 1).otherwise(guess)
         bin_of = F.when((down < bins) & (F.col("f") >= high(down)), down + 1).otherwise(down)
-    counts = lines.select(bin_of.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
+    counts = values.select(bin_of.alias("bin"), "n").groupBy("bin").agg(F.sum("n").alias("count"))
     edges = lines.sparkSession.range(1, n_bins + 1).select(
         F.col("id").cast("int").alias("bin"),
         (lo if n_bins == 1 else low(F.col("id"))).alias("low"),
