@@ -20,10 +20,10 @@ def data_root() -> str:
 
 def sf_dir(scale: str) -> str:
     """A test-data folder: sf0.001, sf0.01, sf0.1, or the odd sample with nulls and repeats."""
-    if scale == "odd":
-        return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if not os.path.isdir(
-            os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
-    return os.path.join(data_root(), scale)
+    path = os.path.join(data_root(), scale)
+    if scale == "odd" and not os.path.isdir(path):
+        path = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")
+    return path
 
 
 @pytest.fixture(scope="session")
