@@ -511,11 +511,14 @@ def load_warehouse(spark: SparkSession, folder: str, warehouse: str | None = Non
 
     ``warehouse`` is the warehouse folder (default: a new folder below the
     shared checkpoint folder). The B customers rejected for non-numeric IDs
-    are stored beside the tables as ``rejected_customers``.
+    are stored beside the tables as ``rejected_customers``, and every dropped
+    line with its reason as ``quarantine``, in the same commit.
     """
     sb = raw_star(spark, folder)
+    sb.checkpoint_lines()
     target = warehouse or work_folder(spark, "warehouse")
-    return load.load_warehouse(spark, sb, target, side_outputs={"rejected_customers": rejected_customers(spark, folder)})
+    return load.load_warehouse(spark, sb, target, side_outputs={
+        "rejected_customers": rejected_customers(spark, folder), "quarantine": dropped_lines(sb)})
 
 
 def reload_after_stop(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ from starmart.functions.coerce import parse_order_timestamp, plain_number, whole
 from starmart.functions.measures import freight_tax_rate, line_purchase_cost, line_revenue, status_or_unknown
 from starmart.operators.conform import KEY_GAP, column_fallback, conform_contacts, select_as, union_sources
 from starmart.operators.integrity import missing_members, placeholder_members, with_surrogate_key
+from starmart.session import shared_folder
 from starmart.sources.tables import Sources
 
 # Company given to employees of source B, whose export has no company column.
@@ -159,8 +160,8 @@ class StarBuild:
     @cached_property
     def employee_placeholders(self) -> DataFrame:
         """One member per unknown employee key of any sales or purchase line, before drops."""
-        keys = (self.sales_lines.select("EmployeeKey")
-                .unionByName(self.purchase_lines.select("EmployeeKey")))
+        keys = (self.sales_classified.select("EmployeeKey")
+                .unionByName(self.purchases_classified.select("EmployeeKey")))
         missing = missing_members(keys, "EmployeeKey", self.employees, "EmployeeID")
         return placeholder_members(missing, "EmployeeKey", "EmployeeID")
 
@@ -252,6 +253,17 @@ class StarBuild:
     def sales_classified(self) -> DataFrame:
         return self.classify_sales(self.sales_lines)
 
+    def checkpoint_lines(self) -> None:
+        """Store the classified sales and purchase lines once, in the shared folder.
+
+        The load then derives the facts, the employee placeholders, the
+        quarantine and the reconciliation from these copies instead of
+        joining lines to headers again for each of them.
+        """
+        shared_folder(self.src.spark)
+        self.__dict__["sales_classified"] = self.sales_classified.checkpoint(eager=True)
+        self.__dict__["purchases_classified"] = self.purchases_classified.checkpoint(eager=True)
+
     @cached_property
     def sales_fact_lines(self) -> DataFrame:
         """The loaded sales lines, without surrogate keys (what reports aggregate)."""

@@ -32,6 +32,8 @@ def test_load_publishes_the_six_tables(spark, tmp_path):
         assert result[name] == (store.read(name).count(), "loaded")
     assert result["fact_sales"][0] == sb.sales_fact_lines.count()
     assert store.exists("rejected_customers")
+    dropped = jobs.quarantine_dropped_lines(spark, folder, str(tmp_path / "q"))
+    assert rows_of(store.read("quarantine").collect()) == rows_of(dropped.collect())
 
 
 def test_reload_after_a_stopped_run_gives_one_clean_result(spark, tmp_path):
