@@ -11,24 +11,35 @@ from starmart.schemas import SOURCE_TABLES
 
 
 class Sources(Mapping):
-    """The raw tables of both sources, by name, each a lazy DataFrame."""
+    """The raw tables of both sources, by name, each a lazy DataFrame.
 
-    def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame]):
+    Given a folder, a table is opened on first use, so a job scans (and
+    plans) only the tables it reads.
+    """
+
+    def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame] | None = None,
+                 folder: str | None = None):
         self.spark = spark
-        self._tables = dict(tables)
+        self._tables = dict(tables or {})
+        self._folder = folder
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            if self._folder is None or name not in SOURCE_TABLES:
+                raise KeyError(name)
+            df = read_table(self.spark, self._folder, name)
+            self._tables[name] = spread(df) if name in GROWING else df
         return self._tables[name]
 
     def __iter__(self):
-        return iter(self._tables)
+        return iter(SOURCE_TABLES if self._folder is not None else self._tables)
 
     def __len__(self) -> int:
-        return len(self._tables)
+        return len(SOURCE_TABLES) if self._folder is not None else len(self._tables)
 
     def replace(self, **tables: DataFrame) -> "Sources":
         """A copy with some tables swapped, for example a stream in place of a table."""
-        return Sources(self.spark, {**self._tables, **tables})
+        return Sources(self.spark, {**self._tables, **tables}, self._folder)
 
 
 def table_path(folder: str, name: str) -> str:
@@ -69,5 +80,4 @@ def spread(df: DataFrame) -> DataFrame:
 
 def read_sources(spark: SparkSession, folder: str) -> Sources:
     """All raw tables of a folder holding ``<name>.parquet`` for each table."""
-    tables = {name: read_table(spark, folder, name) for name in SOURCE_TABLES}
-    return Sources(spark, {name: spread(df) if name in GROWING else df for name, df in tables.items()})
+    return Sources(spark, folder=folder)
