@@ -18,12 +18,12 @@ from starmart.llm.tables import sent_if_small, stored
 
 EDITS = 2
 MIN_CHARS = 20  # shorter lines are left alone: two edits would change what they say
-_COUNTED = (" ", "e", "a")
+_LETTERS = "bcdfgjkmpquvwxyz"  # seldom enough to be counted quickly
 
 
-def _keys(line: Column) -> Column:
-    """Hashes of the substrings under which a line is indexed and looked up."""
-    size, parts, keys = F.char_length(line), EDITS + 1, []
+def _keys(line: Column, size: Column) -> Column:
+    """Hashes of the substrings under which a line of ``size`` characters is indexed and looked up."""
+    parts, keys = EDITS + 1, []
     for shorter in range(EDITS + 1):
         other = size - shorter
         short = F.floor(other / parts).cast("int")
@@ -33,23 +33,25 @@ def _keys(line: Column) -> Column:
             length = short + (F.lit(k) >= longer_from).cast("int")
             for shift in range(max(-k, shorter - (EDITS - k)), min(k, shorter + (EDITS - k)) + 1):
                 keys.append(F.xxhash64(F.lit(k), other, F.substr(line, begin + shift, length)))
-    return F.array_distinct(F.array(*keys))
+    return F.array(*keys)
 
 
 def _counts(line: Column) -> Column:
-    """Length and letter counts in one number, 15 bits each; an edit changes each by one at most."""
-    size, packed = F.char_length(line), F.lit(0).cast("bigint")
-    for n in (size, *[size - F.char_length(F.replace(line, F.lit(c), F.lit(""))) for c in _COUNTED]):
-        packed = packed * (1 << 15) + F.least(n, F.lit((1 << 15) - 1))
+    """How often each of the letters occurs, four bits each."""
+    packed = F.lit(0).cast("bigint")
+    for k, letter in enumerate(_LETTERS):
+        count = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))
+        packed = packed.bitwiseOR(F.shiftleft(count.bitwiseAND(15).cast("bigint"), 4 * k))
     return packed
 
 
 def _close_counts(a: str, b: str) -> Column:
-    close = F.lit(True)
-    for k in range(len(_COUNTED) + 1):
-        one, other = (F.shiftright(c, 15 * k).bitwiseAND((1 << 15) - 1) for c in (a, b))
-        close = close & (F.abs(one - other) <= EDITS)
-    return close
+    """Whether the counts can belong to lines within EDITS edits: each edit changes two of them by one at most."""
+    total = F.lit(0)
+    for k in range(len(_LETTERS)):
+        apart = F.abs(F.shiftright(a, 4 * k).bitwiseAND(15) - F.shiftright(b, 4 * k).bitwiseAND(15))
+        total = total + F.least(apart, 16 - apart)
+    return total <= 2 * EDITS
 
 
 def within_edits(a: Column, b: Column, edits: int = EDITS) -> Column:
@@ -59,36 +61,33 @@ def within_edits(a: Column, b: Column, edits: int = EDITS) -> Column:
     2 * edits + 1 diagonals around the main one the texts agree up to here. All
     diagonals move on together with each character of ``b``.
     """
-    band = (1 << (2 * edits + 1)) - 1
-    first, second = F.split(a, ""), F.split(b, "")
-    start, reach = [], 0
+    width = 2 * edits + 1
+    band, start, reach = (1 << width) - 1, [], 0
     for _ in range(edits + 1):
         reach = (reach | reach << 1 | 1 << edits) & band
-        start.append(reach)
-
-    def step(state: Column, at: Column) -> Column:
-        char = F.get(second, at)
-        same = F.lit(0)
-        for k in range(2 * edits + 1):
-            row = at + (k - edits)
-            same = same + F.when((row >= 0) & (F.get(first, row) == char), 1 << k).otherwise(0)
-        return F.struct(*[state[f"r{k}"].alias(f"r{k}") for k in range(edits + 1)], same.alias("same"))
-
-    def move(state: Column) -> Column:
-        now = [state["r0"].bitwiseAND(state["same"])]
+        start.append(F.lit(reach).alias(f"r{len(start)}"))
+
+    def same(first: Column, char: Column, at: Column) -> Column:
+        """The diagonals on which the next characters agree."""
+        return sum((F.when(F.get(first, at + k) == char, 1 << k).otherwise(0) for k in range(width)), F.lit(0))
+
+    def move(state: Column, agree: Column) -> Column:
+        now = [state["r0"].bitwiseAND(agree)]
         for k in range(1, edits + 1):
             before = state[f"r{k - 1}"]
-            now.append(state[f"r{k}"].bitwiseAND(state["same"]).bitwiseOR(before)
-                       .bitwiseOR(F.shiftright(before, 1)).bitwiseOR(F.shiftleft(now[-1], 1)).bitwiseAND(band))
+            now.append(state[f"r{k}"].bitwiseAND(agree).bitwiseOR(before).bitwiseOR(F.shiftright(before, 1))
+                       .bitwiseOR(F.shiftleft(now[-1], 1)).bitwiseAND(band))
         return F.struct(*[c.alias(f"r{k}") for k, c in enumerate(now)])
 
-    initial = F.struct(*[F.lit(r).alias(f"r{k}") for k, r in enumerate(start)])
-    places = F.sequence(F.lit(0), F.size(second) - 1)
-    last = F.aggregate(places, initial, lambda s, at: F.element_at(F.transform(F.array(step(s, at)), move), 1))
     end = F.char_length(a) - F.char_length(b) + edits
-    inside = end.between(0, 2 * edits)
-    hit = F.get(F.array(*[F.lit(1 << k) for k in range(2 * edits + 1)]), end)
-    return F.when(~inside, False).when(a == b, True).otherwise(last[f"r{edits}"].bitwiseAND(hit) != 0)
+    hit = F.get(F.array(*[F.lit(1 << k) for k in range(width)]), end)
+    # a holds one empty character per diagonal before its first, so that places never turn negative
+    padded = F.concat(F.array_repeat(F.lit(""), edits), F.split(a, ""))
+    agreed = F.transform(F.array(padded), lambda first: F.transform(
+        F.split(b, ""), lambda char, at: same(first, char, at)))[0]
+    last = F.aggregate(agreed, F.struct(*start), move)
+    return F.when(~end.between(0, 2 * edits), False).when(a == b, True).otherwise(
+        last[f"r{edits}"].bitwiseAND(hit) != 0)
 
 
 def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -101,7 +100,9 @@ def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
 def _links(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Pairs of different lines within EDITS edits, each named by its hashes."""
     lines = _lines(docs, key, text)
-    keyed = lines.select("h", _counts(F.col("line")).alias("counts"), F.explode(_keys(F.col("line"))).alias("key"))
+    sized = lines.select("h", "line", F.char_length("line").alias("size"))
+    keyed = (sized.select("h", _counts(F.col("line")).alias("counts"), _keys(F.col("line"), F.col("size")).alias("keys"))
+             .select("h", "counts", F.explode("keys").alias("key")))
     same_key = Window.partitionBy("key")
     met = stored(keyed.withColumn("least", F.min("h").over(same_key)).withColumn("most", F.max("h").over(same_key))
                  .where("least != most").select("key", "h", "counts").distinct(), "lines")
@@ -111,7 +112,8 @@ def _links(docs: DataFrame, key: str, text: str) -> DataFrame:
     wanted = stored(pairs.select("h").union(pairs.select("g")).distinct(), "lines")
     texts = stored(lines.join(sent_if_small(wanted, 40), "h").groupBy("h", "h2").agg(F.first("line").alias("line")), "lines")
     one = pairs.join(texts, "h").select("g", F.struct("h", "h2").alias("a"), F.col("line").alias("line_a"))
-    both = one.join(texts.withColumnRenamed("h", "g"), "g")
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few bytes, but long to compare
+    both = one.join(texts.withColumnRenamed("h", "g"), "g").repartition(tasks)
     return stored(both.where(within_edits(F.col("line_a"), F.col("line")))
                   .select("a", F.struct(F.col("g").alias("h"), "h2").alias("b")), "lines")
 
@@ -148,6 +150,9 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
     """The documents without lines that repeat an earlier line; all rows and columns stay."""
     gone = stored(line_classes(docs, key, text).where("repeats").groupBy(F.col("id").alias("_id"))
                   .agg(F.collect_set("line_no").alias("_gone")), "lines")
-    rest = F.array_join(F.filter(F.split(F.col(text), "\n"), lambda line, k: ~F.array_contains("_gone", k)), "\n")
-    joined = docs.join(sent_if_small(gone, 400), F.col(key) == F.col("_id"), "left")
-    return joined.withColumn(text, F.when(F.col("_gone").isNull(), F.col(text)).otherwise(rest)).select(docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("_row"))  # its columns may have any names
+    joined = rows.join(sent_if_small(gone, 400), F.col("_row")[key] == F.col("_id"), "left")
+    old = F.col("_row")[text]
+    rest = F.array_join(F.filter(F.split(old, "\n"), lambda line, k: ~F.array_contains("_gone", k)), "\n")
+    new = F.col("_row").withField(text, F.when(F.col("_gone").isNull(), old).otherwise(rest))
+    return joined.select(new.alias("_row")).select("_row.*")

@@ -26,16 +26,16 @@ MAX_RULES = 8
 MAX_CONDITIONS = 3
 MIN_PRECISION = 0.9  # of a rejecting rule, on rows held back from growing it
 
-#: Per word unless said otherwise.
+#: What rules look at: a count, and the count that it is divided by.
 STATISTICS = {
-    "symbols": F.col("n_symbols") / F.col("n_words"),
-    "length": F.col("word_chars") / F.col("n_words"),
-    "repeated": F.col("n_repeat_words") / F.col("n_words"),
-    "repeated_lines": F.col("n_dup_lines") / F.col("n_lines"),
-    "capitals": F.col("n_capitals") / F.col("word_chars"),
-    "marks": F.col("n_marks") / F.col("n_words"),
-    "digits": F.col("n_digits") / F.col("word_chars"),
-    "words": F.col("n_words").cast("double"),
+    "symbols": ("n_symbols", "n_words"),
+    "length": ("word_chars", "n_words"),
+    "repeated": ("n_repeat_words", "n_words"),
+    "repeated_lines": ("n_dup_lines", "n_lines"),
+    "capitals": ("n_capitals", "word_chars"),
+    "marks": ("n_marks", "n_words"),
+    "digits": ("n_digits", "word_chars"),
+    "words": ("n_words", None),
 }
 
 
@@ -100,8 +100,11 @@ def base_failed() -> Column:
 
 def with_ratios(counts: DataFrame) -> DataFrame:
     """The counts with the STATISTICS that rules look at; those of texts without words are 0."""
-    return counts.select("*", *[F.coalesce(F.when(F.col("n_words") > 0, c), F.lit(0.0)).alias(f"r_{name}")
-                                for name, c in STATISTICS.items()])
+    def ratio(count: str, whole: str | None) -> Column:
+        value = F.col(count) / F.col(whole) if whole else F.col(count).cast("double")
+        return F.coalesce(F.when(F.col("n_words") > 0, value), F.lit(0.0))
+
+    return counts.select("*", *[ratio(*of).alias(f"r_{name}") for name, of in STATISTICS.items()])
 
 
 def _all(rule: Rule) -> Column:

@@ -181,16 +181,14 @@ def repeated_spans(docs: DataFrame, gathered: int = GATHERED) -> DataFrame:
     places = (texts.select("id", "text_hash", _places("text").alias("p"))
               .select("id", "text_hash", F.explode(F.arrays_zip("p.at", "p.short", "p.around")).alias("p"))
               .select("id", "text_hash", "p.at", "p.short", "p.around"))
-    same = Window.partitionBy("short", "around")
-    ranked = (places.join(sent_if_small(again, 24), "short").repartition("short")
-              .withColumn("n", F.count(F.lit(1)).over(same))
-              .withColumn("first", F.row_number().over(same.orderBy("id", "text_hash", "at")) == 1)
-              .withColumn("least", F.min("n").over(Window.partitionBy("short")))
-              .withColumn("kinds", F.sum(F.col("first").cast("int")).over(Window.partitionBy("short"))))
-    ranked = stored(ranked.where("n > 1 OR least = 1"), "repeats")
-    inside = ranked.where("n > 1").select("id", "text_hash", (F.col("at") - REACH).alias("begin"),
-                                          (F.col("at") + LENGTH).alias("end"))
-    spans = inside.unionByName(_ends(texts, ranked.where("first AND least = 1"), gathered))
+    places = stored(places.join(sent_if_small(again, 24), "short"), "repeats")
+    # one row per different surrounding, however often it occurs
+    kinds = stored(places.groupBy("short", "around").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "text_hash", "at")).alias("first")), "repeats")
+    torn = kinds.groupBy("short").agg(F.min("n").alias("least"), F.count(F.lit(1)).alias("kinds")).where("least = 1")
+    inside = (places.join(kinds.where("n > 1").select("short", "around"), ["short", "around"])
+              .select("id", "text_hash", (F.col("at") - REACH).alias("begin"), (F.col("at") + LENGTH).alias("end")))
+    spans = inside.unionByName(_ends(texts, kinds.join(torn, "short").select("first.*", "short", "kinds"), gathered))
     return stored(spans.groupBy("id", "text_hash").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
                   .select("id", "text_hash", _merged("spans").alias("spans")), "repeats")
 
