@@ -23,8 +23,9 @@ def line_revenue(price: Column | str, quantity: Column | str, discount: Column |
     The discount is taken as a decimal first so that no double arithmetic
     creeps in; a NULL discount counts as 0.
     """
-    disc = F.coalesce(_col(discount).cast("decimal(12,8)"), F.lit(0).cast("decimal(12,8)"))
-    exact = _col(price).cast("decimal(18,4)") * _col(quantity).cast("decimal(10,0)") * (F.lit(1) - disc)
+    # 14 + 10 + 12 digits and their signs' places: the product fits 38 digits, so only the last cast rounds
+    disc = F.coalesce(_col(discount).cast("decimal(11,8)"), F.lit(0).cast("decimal(11,8)"))
+    exact = _col(price).cast("decimal(14,4)") * _col(quantity).cast("decimal(10,0)") * (F.lit(1) - disc)
     return exact.cast("decimal(18,4)")
 
 

@@ -399,14 +399,14 @@ def cube_sales_lines(spark: SparkSession, folder: str, where=None) -> DataFrame:
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row count of each of the six warehouse tables as the load builds them."""
     sb = raw_star(spark, folder)
-    parts = [df.select(F.lit(name).alias("table")) for name, df in {
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows") for name, df in {
         "dim_product": sb.dim_product, "dim_customer": sb.dim_customer, "dim_supplier": sb.dim_supplier,
         "dim_employee": sb.dim_employee, "fact_sales": sb.sales_fact_lines,
         "fact_purchases": sb.purchase_fact_lines}.items()]
     stacked = parts[0]
     for part in parts[1:]:
         stacked = stacked.unionByName(part)
-    return stacked.groupBy("table").agg(F.count(F.lit(1)).alias("rows")).orderBy("table")
+    return stacked.orderBy("table")
 
 
 def cube_key_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -470,9 +470,11 @@ def line_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     joined = (sb.sales_classified.select(F.lit("sales").alias("fact"), "source", "reason")
               .unionByName(sb.purchases_classified.select(F.lit("purchases").alias("fact"), "source", "reason"))
               .withColumn("reason", F.coalesce("reason", F.lit("loaded"))))
-    counts = raw.unionByName(joined).groupBy("fact", "source").agg(
+    # a source without lines has its row too
+    every = spark.createDataFrame([("sales", "A"), ("sales", "B"), ("purchases", "A")], "fact string, source string")
+    counts = raw.unionByName(joined).unionByName(every.withColumn("reason", F.lit("none"))).groupBy("fact", "source").agg(
         F.count_if(F.col("reason") == "raw").alias("raw_lines"),
-        F.count_if(F.col("reason") != "raw").alias("joined_lines"),
+        F.count_if(~F.col("reason").isin("raw", "none")).alias("joined_lines"),
         F.count_if(F.col("reason") == "orphan_party").alias("dropped_party"),
         F.count_if(F.col("reason") == "orphan_product").alias("dropped_product"),
         F.count_if(F.col("reason") == "incomplete").alias("dropped_incomplete"),
@@ -613,6 +615,8 @@ def csv_export_ingest(spark: SparkSession, csv_folder: str, folder: str) -> Data
     exports = csv_exports.read_csv_exports(spark, csv_folder)
     originals = read_sources(spark, folder)
     parts = [csv_exports.round_trip_report(name, df, originals[name]) for name, df in exports.items()]
+    if not parts:
+        return spark.createDataFrame([], "table string, rows bigint, intact boolean")
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

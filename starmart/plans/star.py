@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -235,15 +234,6 @@ class StarBuild:
     def product_members(self) -> DataFrame:
         return member_keys(self.dim_product, "ProductID")
 
-    def persist_members(self) -> None:
-        """Keep the member key sets for repeated use, as by every batch of a stream."""
-        for keys in (self.customer_members, self.product_members):
-            keys.persist(StorageLevel.MEMORY_AND_DISK)
-
-    def unpersist_members(self) -> None:
-        for keys in (self.customer_members, self.product_members):
-            keys.unpersist()
-
     def classify_sales(self, lines: DataFrame) -> DataFrame:
         """Add ``reason``: why the load drops the line (NULL when it is loaded)."""
         return classify_lines(lines, "CustomerKey", self.customer_members, self.product_members,

@@ -35,39 +35,25 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-# Tables that grow with the business: order and purchase headers and lines.
-GROWING = ("hq_orders", "hq_order_details", "hq_purchase_orders", "hq_purchase_details",
-           "br_orders", "br_order_details")
+# Source B is optional: a business may have source A alone.
+OPTIONAL = tuple(name for name in SOURCE_TABLES if name.startswith("br_"))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One raw table, read as Parquet with its declared schema.
 
-    A table the export does not contain reads as an empty table of that
-    schema, so a source without, say, order files simply adds no orders.
+    A table that only some exports contain (see OPTIONAL) reads as an empty
+    table of that schema; any other must exist, so a wrong folder fails
+    instead of reading as a business without sales.
     """
     try:
         return spark.read.schema(SOURCE_TABLES[name]).parquet(table_path(folder, name))
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err):
+        if name in OPTIONAL and "PATH_NOT_FOUND" in str(err):
             return spark.createDataFrame([], SOURCE_TABLES[name])
         raise
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A table written as one or two large row groups is read by one or two
-    tasks, which then do all of its parsing alone. Large inputs arrive as
-    many splits and are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_sources(spark: SparkSession, folder: str) -> Sources:
     """All raw tables of a folder holding ``<name>.parquet`` for each table."""
-    tables = {name: read_table(spark, folder, name) for name in SOURCE_TABLES}
-    return Sources(spark, {name: spread(df) if name in GROWING else df for name, df in tables.items()})
+    return Sources(spark, {name: read_table(spark, folder, name) for name in SOURCE_TABLES})

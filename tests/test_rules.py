@@ -8,6 +8,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from pyspark.errors import AnalysisException
+from starmart.functions.measures import line_revenue
 from starmart import jobs
 from starmart.operators import reports
 
@@ -133,3 +135,29 @@ def test_missing_source_tables_add_nothing(spark, tmp_path):
         hq_order_details=[line_a(1, 1, 1, 2, 10.0, 0.0)])
     assert jobs.fact_sales(spark, folder).count() == 1
     assert jobs.dim_customer(spark, folder).count() == 1
+
+
+def test_wrong_folder_fails_and_leaves_the_warehouse_alone(spark, world, tmp_path):
+    warehouse = str(tmp_path / "warehouse")
+    jobs.load_warehouse(spark, world, warehouse=warehouse).collect()
+    before = jobs.kpi_summary(spark, warehouse).collect()
+    for job in (jobs.kpi_summary, lambda s, f: jobs.load_warehouse(s, f, warehouse=warehouse)):
+        with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+            job(spark, str(tmp_path / "nowhere")).collect()
+    assert jobs.kpi_summary(spark, warehouse).collect() == before
+
+
+def test_sources_and_tables_without_lines_are_still_counted(spark, tmp_path):
+    folder = write_sources(spark, str(tmp_path), hq_contacts=[contact_a("customer", 1)])
+    lines = jobs.line_reconciliation(spark, folder).collect()
+    assert [(r["fact"], r["source"], r["raw_lines"], r["joined_lines"]) for r in lines] == [
+        ("sales", "A", 0, 0), ("sales", "B", 0, 0), ("purchases", "A", 0, 0)]
+    assert {r["table"]: r["rows"] for r in jobs.table_counts(spark, folder).collect()} == {
+        "dim_customer": 1, "dim_employee": 0, "dim_product": 0, "dim_supplier": 0, "fact_purchases": 0, "fact_sales": 0}
+
+
+def test_revenue_is_rounded_once(spark):
+    """1.0001 x (1 - 0.5005) is 0.49954995: rounding it to seven places first would give 0.4996."""
+    row = spark.sql("SELECT 1.0001 AS price, 1 AS quantity, 0.5005 AS discount").select(
+        line_revenue("price", "quantity", "discount").alias("revenue")).first()
+    assert str(row["revenue"]) == "0.4995"
