@@ -106,9 +106,14 @@ def _links(docs: DataFrame, key: str, text: str) -> DataFrame:
     same_key = Window.partitionBy("key")
     met = stored(keyed.withColumn("least", F.min("h").over(same_key)).withColumn("most", F.max("h").over(same_key))
                  .where("least != most").select("key", "h", "counts").distinct(), "lines")
-    other = met.select("key", F.col("h").alias("g"), F.col("counts").alias("others"))
-    pairs = stored(met.join(other, (met["key"] == other["key"]) & (F.col("h") < F.col("g"))
-                            & _close_counts("counts", "others")).select("h", "g").distinct(), "lines")
+    # lines that share several keys meet at the smallest of them only
+    met = stored(met.join(met.groupBy("h").agg(F.collect_set("key").alias("keys")), "h"), "lines")
+    other = met.select(F.col("key").alias("other_key"), F.col("h").alias("g"), F.col("counts").alias("others"),
+                       F.col("keys").alias("other_keys"))
+    pairs = stored(met.join(other, (F.col("key") == F.col("other_key")) & (F.col("h") < F.col("g"))
+                            & _close_counts("counts", "others")
+                            & (F.array_min(F.array_intersect("keys", "other_keys")) == F.col("key")))
+                   .select("h", "g").distinct(), "lines")
     wanted = stored(pairs.select("h").union(pairs.select("g")).distinct(), "lines")
     texts = stored(lines.join(sent_if_small(wanted, 40), "h").groupBy("h", "h2").agg(F.first("line").alias("line")), "lines")
     one = pairs.join(texts, "h").select("g", F.struct("h", "h2").alias("a"), F.col("line").alias("line_a"))
