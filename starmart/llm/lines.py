@@ -10,7 +10,7 @@ compared by edit distance over a band of diagonals kept as bits.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
@@ -18,11 +18,15 @@ from starmart.llm.tables import sent_if_small, stored
 
 EDITS = 2
 MIN_CHARS = 20  # shorter lines are left alone: two edits would change what they say
-_LETTERS = "bcdfgjkmpquvwxyz"  # seldom enough to be counted quickly
+_LETTERS = ("abcdefghijklmnop", "qrstuvwxyz .,-01")  # counted in four bits each, sixteen to a number
 
 
 def _keys(line: Column, size: Column) -> Column:
-    """Hashes of the substrings under which a line of ``size`` characters is indexed and looked up."""
+    """Hashes of the substrings under which a line of ``size`` characters is indexed and looked up.
+
+    ``own`` marks the line's own segments; the others look up segments of
+    lines as long or shorter, moved by as many characters as edits allow.
+    """
     parts, keys = EDITS + 1, []
     for shorter in range(EDITS + 1):
         other = size - shorter
@@ -32,26 +36,32 @@ def _keys(line: Column, size: Column) -> Column:
             begin = short * k + F.greatest(F.lit(0), F.lit(k) - longer_from) + 1
             length = short + (F.lit(k) >= longer_from).cast("int")
             for shift in range(max(-k, shorter - (EDITS - k)), min(k, shorter + (EDITS - k)) + 1):
-                keys.append(F.xxhash64(F.lit(k), other, F.substr(line, begin + shift, length)))
+                keys.append(F.struct(F.xxhash64(F.lit(k), other, F.substr(line, begin + shift, length)).alias("key"),
+                                     F.lit(shorter == shift == 0).alias("own")))
     return F.array(*keys)
 
 
-def _counts(line: Column) -> Column:
-    """How often each of the letters occurs, four bits each."""
+def _counts(line: Column, letters: str) -> Column:
+    """How often each of the letters occurs, modulo eight, in four bits each.
+
+    The codes of two counts differ in as many bits as the counts are apart.
+    """
     packed = F.lit(0).cast("bigint")
-    for k, letter in enumerate(_LETTERS):
+    for k, letter in enumerate(letters):
         count = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))
-        packed = packed.bitwiseOR(F.shiftleft(count.bitwiseAND(15).cast("bigint"), 4 * k))
+        code = F.shiftright(F.call_function("shiftleft", F.lit(15), count % 8), 4).bitwiseAND(15)
+        packed = packed.bitwiseOR(F.shiftleft(code.cast("bigint"), 4 * k))
     return packed
 
 
-def _close_counts(a: str, b: str) -> Column:
-    """Whether the counts can belong to lines within EDITS edits: each edit changes two of them by one at most."""
-    total = F.lit(0)
-    for k in range(len(_LETTERS)):
-        apart = F.abs(F.shiftright(a, 4 * k).bitwiseAND(15) - F.shiftright(b, 4 * k).bitwiseAND(15))
-        total = total + F.least(apart, 16 - apart)
-    return total <= 2 * EDITS
+def _parts_missing(a: Column, b: Column, edits: int, parts: int = 8) -> Column:
+    """How many of the equal parts of ``a`` do not occur in ``b`` near their own place: one per edit at most."""
+    size = F.floor(F.char_length(a) / parts).cast("int")
+    missing = F.lit(0)
+    for k in range(parts):
+        near = F.substr(b, F.greatest(F.lit(1), size * k + 1 - edits), size + 2 * edits)
+        missing = missing + (~F.contains(near, F.substr(a, size * k + 1, size))).cast("int")
+    return missing
 
 
 def within_edits(a: Column, b: Column, edits: int = EDITS) -> Column:
@@ -86,8 +96,8 @@ def within_edits(a: Column, b: Column, edits: int = EDITS) -> Column:
     agreed = F.transform(F.array(padded), lambda first: F.transform(
         F.split(b, ""), lambda char, at: same(first, char, at)))[0]
     last = F.aggregate(agreed, F.struct(*start), move)
-    return F.when(~end.between(0, 2 * edits), False).when(a == b, True).otherwise(
-        last[f"r{edits}"].bitwiseAND(hit) != 0)
+    return (F.when(~end.between(0, 2 * edits), False).when(a == b, True)
+            .when(_parts_missing(a, b, edits) > edits, False).otherwise(last[f"r{edits}"].bitwiseAND(hit) != 0))
 
 
 def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -100,25 +110,23 @@ def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
 def _links(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Pairs of different lines within EDITS edits, each named by its hashes."""
     lines = _lines(docs, key, text)
-    sized = lines.select("h", "line", F.char_length("line").alias("size"))
-    keyed = (sized.select("h", _counts(F.col("line")).alias("counts"), _keys(F.col("line"), F.col("size")).alias("keys"))
-             .select("h", "counts", F.explode("keys").alias("key")))
-    same_key = Window.partitionBy("key")
-    met = stored(keyed.withColumn("least", F.min("h").over(same_key)).withColumn("most", F.max("h").over(same_key))
-                 .where("least != most").select("key", "h", "counts").distinct(), "lines")
-    # lines that share several keys meet at the smallest of them only
-    met = stored(met.join(met.groupBy("h").agg(F.collect_set("key").alias("keys")), "h"), "lines")
-    other = met.select(F.col("key").alias("other_key"), F.col("h").alias("g"), F.col("counts").alias("others"),
-                       F.col("keys").alias("other_keys"))
-    pairs = stored(met.join(other, (F.col("key") == F.col("other_key")) & (F.col("h") < F.col("g"))
-                            & _close_counts("counts", "others")
-                            & (F.array_min(F.array_intersect("keys", "other_keys")) == F.col("key")))
-                   .select("h", "g").distinct(), "lines")
-    wanted = stored(pairs.select("h").union(pairs.select("g")).distinct(), "lines")
+    keyed = lines.select("h", F.inline(_keys(F.col("line"), F.char_length("line"))))
+    # the least and largest hash tell whether different lines meet, however often each of them is repeated
+    shared = stored(keyed.groupBy("key").agg(F.min("h").alias("least"), F.max("h").alias("most"), F.max("own").alias("owned"))
+                    .where("owned AND least != most").select("key"), "lines")
+    met = stored(keyed.join(sent_if_small(shared, 40), "key").distinct(), "lines")
+    wanted = stored(met.select("h").distinct(), "lines")
     texts = stored(lines.join(sent_if_small(wanted, 40), "h").groupBy("h", "h2").agg(F.first("line").alias("line")), "lines")
+    counts = texts.select("h", *[_counts(F.col("line"), x).alias(f"c{k}") for k, x in enumerate(_LETTERS)])
+    met = stored(met.join(counts, "h"), "lines")
+    other = met.toDF("g", "key", "looked_up", "d0", "d1")
+    apart = F.bit_count(F.col("c0").bitwiseXOR(F.col("d0"))) + F.bit_count(F.col("c1").bitwiseXOR(F.col("d1")))
+    # each edit changes two of the counts by one at most
+    pairs = stored(met.where("own").join(other, "key").where((F.col("h") != F.col("g")) & (apart <= 2 * EDITS))
+                   .select(F.least("h", "g").alias("h"), F.greatest("h", "g").alias("g")).distinct(), "lines")
     one = pairs.join(texts, "h").select("g", F.struct("h", "h2").alias("a"), F.col("line").alias("line_a"))
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few bytes, but long to compare
-    both = one.join(texts.withColumnRenamed("h", "g"), "g").repartition(tasks)
+    both = stored(one.join(texts.withColumnRenamed("h", "g"), "g").repartition(tasks), "lines")
     return stored(both.where(within_edits(F.col("line_a"), F.col("line")))
                   .select("a", F.struct(F.col("g").alias("h"), "h2").alias("b")), "lines")
 
