@@ -43,7 +43,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents into training sequences: one row per piece of a document."""
+    """Pack the documents into training sequences: one row per piece of a document, with its ids."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack(docs, vocabulary, end_id=2).withColumnRenamed("id", "doc_id")
 

@@ -22,6 +22,7 @@ import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 LENGTH = 4096
@@ -191,7 +192,7 @@ class Packer:
                 doc, ids, first, size = self.docs[0]
                 stop = min(end, first + size)
                 a, b = self.start - first, stop - first
-                pieces.append((doc, a, b - a, zlib.crc32(ids[4 * a:4 * b]), size, self.sequence, offset))
+                pieces.append((doc, a, b - a, ids[4 * a:4 * b], size, self.sequence, offset))
                 offset += b - a
                 self.start = stop
                 if stop == first + size:
@@ -206,9 +207,9 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, key: str = "doc_id",
     """One row per piece of a document in a sequence of at most LENGTH ids.
 
     Columns: the document's ``id``, ``start`` and ``length`` of the piece in
-    the document's ids, ``ids_crc32`` over them (little-endian, 32 bits),
-    ``doc_tokens`` with the end id, ``sequence_id``, and ``offset`` in the
-    sequence. Null and blank texts are the end id alone. Every row is packed,
+    the document's ids, the piece's ``ids`` themselves, ``doc_tokens`` with the
+    end id, ``sequence_id``, and ``offset`` in the sequence. The ids of a
+    sequence's pieces in order of ``offset`` are the sequence. Null and blank texts are the end id alone. Every row is packed,
     repeated ids too. Each task packs its own rows in order and ends its
     stream with sequences of a power of two. Other columns are ignored; an
     empty table gives no rows.
@@ -216,7 +217,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, key: str = "doc_id",
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
     kind = docs.schema[key].dataType.simpleString()
-    names = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    names = ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition)
@@ -224,23 +225,32 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, key: str = "doc_id",
         ending = np.array([end_id], "<u4").tobytes()
 
         def batch(pieces: list[tuple], like: pa.DataType) -> pa.RecordBatch:
-            columns = list(zip(*pieces))
+            docs, starts, lengths, ids, *rest = zip(*pieces)
+            ends = np.cumsum([0, *lengths]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
             return pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], like), *[pa.array(c, pa.int64()) for c in columns[1:]]], names)
+                [pa.array(docs, like), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), lists,
+                 *[pa.array(c, pa.int64()) for c in rest]], names)
 
         like = None
         for rows in batches:
-            like, pieces = rows.column(0).type, []
+            like = rows.column(0).type
             for doc, words in zip(rows.column(0), rows.column(1)):
                 ids = encoder.encode(words.as_py() or "")
-                pieces += packer.add(doc.as_py(), ids + ending, encoder.sentences(ids))
-            if pieces:
-                yield batch(pieces, like)
+                if pieces := packer.add(doc.as_py(), ids + ending, encoder.sentences(ids)):
+                    yield batch(pieces, like)
         if pieces := packer.cut(last=True):
             yield batch(pieces, like)
 
     return docs.select(F.col(key).alias("id"), F.col(text).alias("text")).mapInArrow(
-        run, ", ".join([f"id {kind}", *[f"`{n}` bigint" for n in names[1:]]]))
+        run, ", ".join([f"id {kind}", *[f"`{n}` {'array<int>' if n == 'ids' else 'bigint'}" for n in names[1:]]]))
+
+
+@F.arrow_udf(T.LongType())
+def ids_crc32(ids: pa.Array) -> pa.Array:
+    """CRC-32 of each list of ids as little-endian 32-bit numbers."""
+    data, ends = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy()
+    return pa.array([zlib.crc32(data[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.int64())
 
 
 _ENCODERS: dict[int, WordEncoder] = {}

@@ -47,9 +47,11 @@ def token_counts(spark: SparkSession, folder: str, model_file: str | None = None
 
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
-    """The pieces of all documents in training sequences of 4,096 ids; each document ends with id 2."""
+    """The pieces of all documents in training sequences of 4,096 ids, by checksum; each document ends with id 2."""
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(read_table(spark, folder, "documents"), tokenizer_file, end_id=2).withColumnRenamed("id", "doc_id")
+    pieces = packing.pack(read_table(spark, folder, "documents"), tokenizer_file, end_id=2)
+    return pieces.select(F.col("id").alias("doc_id"), "start", "length", packing.ids_crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,10 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import sentencepiece
 import xxhash
@@ -161,6 +163,16 @@ def test_packing_keeps_every_id(docs, texts, none):
     assert packing.pack(none, file, end_id=2).count() == 0
 
 
+def test_packed_sequences_hold_the_ids_of_the_texts(docs, texts):
+    file = vocabulary("word_bpe_49k.json")
+    encode = Tokenizer.from_file(file).encode
+    packed = packing.pack(docs, file, end_id=2).withColumn("crc", packing.ids_crc32("ids")).collect()
+    for k, text in enumerate(texts):
+        pieces = sorted((r["start"], r["ids"]) for r in packed if r["id"] == k)
+        assert [i for _, ids in pieces for i in ids] == [*encode(text or "", add_special_tokens=False).ids, 2]
+    assert all(r["crc"] == zlib.crc32(np.array(r["ids"], "<u4").tobytes()) for r in packed)
+
+
 def test_simhash_groups(docs, texts, none):
     def slow(text: str | None) -> int:
         words = (text or "").encode().lower().split()
