@@ -107,7 +107,8 @@ def _long_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
     shared = stored(shared, "benchmark")
     places = F.filter(F.transform("runs", lambda run, i: F.struct(run.alias("run"), i.alias("at"))),
                       lambda p: F.array_contains("shared", p["run"]))
-    near = (_hashed(docs.join(sent_if_small(shared, 200), "id"))
+    shared = shared.withColumnRenamed("id", "_id")
+    near = (_hashed(docs.join(sent_if_small(shared, 200), F.col("id").eqNullSafe(F.col("_id"))))
             .select("id", F.xxhash64("words").alias("row"), "words", F.explode(places).alias("p"))
             .select("id", "row", F.col("p.run").alias("run"), F.col("p.at").alias("at"),
                     _around(F.col("words"), F.col("p.at")).alias("around")))

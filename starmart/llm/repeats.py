@@ -174,7 +174,7 @@ def _merged(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
 
 
 def repeated_spans(docs: DataFrame, gathered: int = GATHERED) -> DataFrame:
-    """Repeated stretches of texts with columns ``id``, ``text_hash`` and ``text``: ``spans`` by id and hash."""
+    """Repeated stretches of texts with columns ``id`` (never null), ``text_hash`` and ``text``: ``spans`` by id and hash."""
     texts = docs.where(F.octet_length("text") >= LENGTH)
     again = stored(texts.select(F.explode(_short_ranks("text")).alias("short")).groupBy("short")
                    .agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("short"), "repeats")
@@ -225,11 +225,13 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", ga
     repeated ids too. Other columns are ignored; an empty table gives no rows.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    docs = docs.select(F.col(key).alias("id"), body.alias("text"), F.xxhash64(body).alias("text_hash"))
-    spans = repeated_spans(docs, gathered)
+    # ids are compared by hash, which a null has too
+    docs = docs.select(F.col(key).alias("id"), F.xxhash64(key).alias("id_hash"), body.alias("text"),
+                       F.xxhash64(body).alias("text_hash"))
+    spans = repeated_spans(docs.select(F.col("id_hash").alias("id"), "text_hash", "text"), gathered)
     found = docs.join(
         sent_if_small(spans.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), "spans"), 120),
-        F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
+        (F.col("id_hash") == F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
     size = F.octet_length("text")
     clipped = F.transform(F.coalesce("spans", F.array().cast("array<struct<begin: bigint, end: bigint>>")),
                           lambda s: F.struct(F.greatest(s["begin"], F.lit(0)).cast("int").alias("begin"),

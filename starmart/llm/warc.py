@@ -31,7 +31,7 @@ def base32_sha1(payload: Column) -> Column:
 
 def _record(kind: str, date: str, body: Column, *fields: Column) -> Column:
     """A record without its magic's line and closing breaks."""
-    head = F.concat(F.lit(f"WARC-Type: {kind}\r\nWARC-Record-ID: <{_ID}"), F.col("page").cast("string"),
+    head = F.concat(F.lit(f"WARC-Type: {kind}\r\nWARC-Record-ID: <{_ID}"), F.col("name"),
                     F.lit(">\r\nWARC-Target-URI: "), F.col("url"), F.lit(f"\r\nWARC-Date: {date}\r\n"), *fields,
                     F.lit("WARC-Payload-Digest: sha1:"), F.col("digest"),
                     F.lit("\r\nContent-Type: application/http;msgtype=response\r\nContent-Length: "))
@@ -45,10 +45,11 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
     Of pages with equal payloads of at least ``min_payload`` bytes, the one
     with the largest key is a response and the others are revisits of it,
     without payload. A null payload is empty, a null URL too; line breaks in
-    URLs become spaces. Rows without a key are not written: nothing could
-    refer to them. Rows that repeat a key and payload are written each.
+    URLs become spaces. Pages without a key get a record id of their own that
+    reads back as null, and no revisit refers to them. Rows that repeat a key
+    and payload are written each.
     """
-    rows = pages.where(F.col(key).isNotNull()).select(
+    rows = pages.select(
         F.col(key).alias("page"), F.regexp_replace(F.coalesce(F.col(url), F.lit("")), r"[\r\n]+", " ").alias("url"),
         F.coalesce(F.col(html), F.lit("")).alias("payload"))
     rows = rows.withColumn("digest", base32_sha1(F.col("payload")))
@@ -56,13 +57,15 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
                     .agg(F.max("page").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "warc")
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                     F.octet_length("payload").cast("string"), F.lit(END))
-    joined = rows.join(sent_if_small(shared, 120), "digest", "left")
+    unnamed = F.concat(F.lit("unnamed-"), F.monotonically_increasing_id().cast("string"))
+    joined = (rows.join(sent_if_small(shared, 120), "digest", "left")
+              .withColumn("name", F.coalesce(F.col("page").cast("string"), unnamed)))
     response = _record("response", date, F.concat(http, F.col("payload")))
     revisit = _record(
         "revisit", date, http,
         F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\nWARC-Refers-To: <" + _ID),
         F.col("first").cast("string"), F.lit(">\r\n"))
-    (joined.select(F.concat(F.lit(MAGIC), F.when(F.col("first") != F.col("page"), revisit).otherwise(response)))
+    (joined.select(F.concat(F.lit(MAGIC), F.when(F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("page")), revisit).otherwise(response)))
      .write.option("lineSep", END).text(path))
 
 
