@@ -16,30 +16,40 @@ from starmart.llm import decontamination, lines, packing, quality, simhash
 from starmart.llm.tables import read_table, sent_if_small, stored
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not among ``ids``; those without an id stay."""
-    gone = stored(ids.select(F.col("id").alias("doc_id")).distinct(), "pipeline")
-    return docs.join(sent_if_small(gone, 40), "doc_id", "left_anti").select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a key of their own, ``_row``: a ``doc_id`` can be null or repeated."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "pipeline")
+
+
+def _without(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """The keyed documents whose ``_row`` is not among the ids ``found``, without their keys."""
+    gone = stored(found.select(F.col("id").alias("_row")), "pipeline")
+    return rows.join(sent_if_small(gone, 40), "_row", "left_anti").drop("_row")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are too short, repeat themselves or break a rule learned from the labels."""
-    return _without(docs, quality.quality(docs, read_table(spark, folder, "labels")).where("NOT kept"))
+    rows = _keyed(docs)
+    labels = rows.select("_row", "doc_id").join(read_table(spark, folder, "labels"), "doc_id").select("_row", "quality")
+    return _without(rows, quality.quality(rows, labels, key="_row").where("NOT kept"))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut lines that repeat an earlier line of the corpus, but for a few edits; every document stays."""
-    return lines.without_repeated_lines(docs)
+    return lines.without_repeated_lines(_keyed(docs), key="_row").drop("_row")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id."""
-    return _without(docs, simhash.near_duplicates(docs, shingle=4).where("id != component"))
+    """Keep one document of each group of near duplicates, the first in stored order."""
+    rows = _keyed(docs)
+    return _without(rows, simhash.near_duplicates(rows, shingle=4, key="_row").where("id != component"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    return _without(docs, decontamination.contamination(docs, read_table(spark, folder, "benchmark")).where("n_hit > 0"))
+    rows = _keyed(docs)
+    found = decontamination.contamination(rows, read_table(spark, folder, "benchmark"), key="_row")
+    return _without(rows, found.where("n_hit > 0"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
