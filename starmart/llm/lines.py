@@ -17,7 +17,7 @@ from starmart.llm.components import connected_components
 from starmart.llm.tables import sent_if_small, stored
 
 EDITS = 2
-MIN_CHARS = 20  # shorter lines are left alone: two edits would change what they say
+MIN_CHARS = 20  # shorter lines only repeat equal ones: two edits would change what they say
 _LETTERS = ("abcdefghijklmnop", "qrstuvwxyz .,-01")  # counted in four bits each, sixteen to a number
 
 
@@ -101,15 +101,15 @@ def within_edits(a: Column, b: Column, edits: int = EDITS) -> Column:
 
 
 def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Lines of at least MIN_CHARS characters with two hashes, ``h`` and ``h2``, that name them."""
+    """Lines that hold a word, with two hashes, ``h`` and ``h2``, that name them."""
     return (docs.select(F.col(key).alias("id"), F.posexplode(F.split(F.col(text), "\n")).alias("line_no", "line"))
-            .where(F.char_length("line") >= MIN_CHARS)
+            .where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
             .select("id", "line_no", "line", F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("h2")))
 
 
 def _links(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Pairs of different lines within EDITS edits, each named by its hashes."""
-    lines = _lines(docs, key, text)
+    """Pairs of different lines of at least MIN_CHARS characters within EDITS edits, each named by its hashes."""
+    lines = _lines(docs, key, text).where(F.char_length("line") >= MIN_CHARS)
     keyed = lines.select("h", F.inline(_keys(F.col("line"), F.char_length("line"))))
     # the least and largest hash tell whether different lines meet, however often each of them is repeated
     shared = stored(keyed.groupBy("key").agg(F.min("h").alias("least"), F.max("h").alias("most"), F.max("own").alias("owned"))
@@ -132,12 +132,13 @@ def _links(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def line_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per line of at least MIN_CHARS characters, with its class of equal and nearly equal lines.
+    """One row per line that holds a word, with its class of equal and nearly equal lines.
 
     Columns: ``id`` and ``line_no`` (from 0); ``first_id`` and ``first_line``,
     the earliest line of the class in order of id and number; ``links``, the
     number of different lines within EDITS edits of this one; ``repeats``,
-    whether an earlier line of the class exists. Null texts have no lines.
+    whether an earlier line of the class exists. Lines under MIN_CHARS
+    characters are only classed with equal ones. Null texts have no lines.
     Rows that repeat an id and text share their lines' numbers and both keep
     them. Other columns are ignored; an empty table gives no rows.
     """

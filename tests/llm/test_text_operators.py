@@ -110,7 +110,14 @@ def test_repeated_lines_go_and_documents_stay(spark):
     docs = spark.createDataFrame([(1, f"{long}\nshort", "x"), (2, f"short\n{long}!", "y"), (3, None, None)],
                                  "doc_id long, text string, _gone string")
     out = {r["doc_id"]: r["text"] for r in lines.without_repeated_lines(docs).collect()}
-    assert out == {1: f"{long}\nshort", 2: "short", 3: None}
+    assert out == {1: f"{long}\nshort", 2: "", 3: None}
+
+
+def test_short_lines_repeat_equal_ones_only(spark):
+    docs = spark.createDataFrame([(1, "Share\n\nShare!"), (2, "\nShare\n ")], "doc_id long, text string")
+    out = {(r["id"], r["line_no"]): (r["first_id"], r["first_line"], r["links"], r["repeats"])
+           for r in lines.line_classes(docs).collect()}
+    assert out == {(1, 0): (1, 0, 0, False), (1, 2): (1, 2, 0, False), (2, 1): (1, 0, 0, True)}
 
 
 def test_contamination(spark, none):
