@@ -61,14 +61,15 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def curve_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents in shards of equal row counts along a Hilbert curve over source, language and size."""
-    docs = read_table(spark, folder, "documents")
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", (F.octet_length(text) + 8).cast("bigint").alias("size"),
-                       F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), "source", "lang")
-    placed = sharding.hilbert_shards(rows, ["source", "lang", "size"], SHARDS)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-                         F.lit(None).cast("int").alias("grown_shard"), "hilbert")
+    """Write whole documents to shards along a Hilbert curve over source, language and size, and list what they hold."""
+    size = (F.octet_length(F.coalesce("text", F.lit(""))) + 8).cast("bigint")
+    docs = read_table(spark, folder, "documents").withColumn("size", size)
+    placed = sharding.hilbert_shards(docs, ["source", "lang", "size"], SHARDS)
+    path = work_folder(spark, "shards")
+    sharding.write_shards(placed, path)
+    written = spark.read.schema(placed.schema).parquet(path)
+    return written.select("doc_id", size.alias("size"), F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("text_crc32"),
+                          F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "hilbert")
 
 
 def licence_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,15 +9,16 @@ the dimensions skip most files by their column statistics.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.llm.tables import stored
-from starmart.operators.integrity import with_surrogate_key
 
 BITS = 5  # cells per dimension: 2 ** BITS
+VALUES = 10_000  # different texts of a dimension that its cells are chosen from
 
 
 def curve_table(dims: int) -> list[int]:
@@ -69,46 +70,69 @@ def hilbert_index(cells: Sequence[Column], bits: int = BITS) -> Column:
     return F.aggregate(corners, start, step, lambda acc: acc["at"])
 
 
-def as_number(df: DataFrame, name: str) -> Column:
-    """A dimension as a number that keeps its order; text counts by its first seven bytes."""
-    if isinstance(df.schema[name].dataType, T.StringType):
-        head = F.rpad(F.substring(F.hex(F.encode(F.col(name), "UTF-8")), 1, 14), 14, "0")
-        return F.conv(head, 16, 10).cast("double")
-    return F.col(name).cast("double")
+def _text_cuts(df: DataFrame, name: str, cells: int) -> list[str]:
+    """Values behind which a new cell begins: each value has its own cell while they suffice.
 
+    Otherwise cells hold about equally many rows, judged by the most frequent values.
+    """
+    counts = df.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    values = sorted(tuple(r) for r in counts.orderBy(F.desc("n"), F.xxhash64("value")).limit(VALUES).collect())
+    if len(values) <= cells:
+        return [value for value, _ in values[:-1]]
+    total, seen, cuts = sum(n for _, n in values), 0, []
+    for value, n in values[:-1]:
+        if (seen + n) * cells // total > seen * cells // total:
+            cuts.append(value)
+        seen += n
+    return cuts
+
+
+def _cells(df: DataFrame, dimensions: Sequence[str], bits: int) -> list[Column]:
+    """The cell of each dimension, by the number of cuts below its value; 0 for null.
+
+    Few different values are spread over all cells, so that the curve keeps them apart.
+    """
+    texts = [d for d in dimensions if isinstance(df.schema[d].dataType, T.StringType)]
+    numbers = [d for d in dimensions if d not in texts]
+    share = [i / (1 << bits) for i in range(1, 1 << bits)]
+    cuts = {d: _text_cuts(df, d, 1 << bits) for d in texts}
+    if numbers:
+        found = df.agg(*[F.percentile_approx(F.col(d).cast("double"), share, 10_000) for d in numbers]).first()
+        cuts |= {d: sorted(set(c or [])) for d, c in zip(numbers, found)}
 
-def _cell(value: Column, cuts: list[float]) -> Column:
-    """Number of cuts below a value; 0 for null."""
-    below = F.filter(F.array(*[F.lit(float(c)) for c in cuts]).cast("array<double>"), lambda cut: cut < value)
-    return F.size(below)
+    def cell(name: str) -> Column:
+        kind = "string" if name in texts else "double"
+        edges = F.array(*[F.lit(c) for c in cuts[name]]).cast(f"array<{kind}>")
+        below = F.size(F.filter(edges, lambda cut: cut < F.col(name).cast(kind)))
+        return F.floor(below * (1 << bits) / (len(cuts[name]) + 1)).cast("int")
+
+    return [F.when(F.col(d).isNull(), 0).otherwise(cell(d)) for d in dimensions]
 
 
 def hilbert_shards(df: DataFrame, dimensions: Sequence[str], shards: int, bits: int = BITS) -> DataFrame:
     """Add ``hilbert``, ``shard`` (0 .. shards - 1) and ``slot`` (0 .. in each shard) to the rows.
 
     Row counts of any two shards differ by one at most. Null dimensions fall
-    into the first cell; rows in one cell are ordered by all their columns, so
-    equal rows are interchangeable. An empty table gives no rows. Pass ids and
-    metadata, not texts: the rows are sorted as a whole.
+    into the first cell; rows in one cell are ordered by their dimensions and
+    a hash of all columns, so equal rows are interchangeable. Every row is
+    carried through whole, whatever its id. An empty table gives no rows.
     """
-    rows = stored(df.select(F.struct(*df.columns).alias("row"),
-                            *[as_number(df, d).alias(f"d{k}") for k, d in enumerate(dimensions)]), "shards")
-    share = [i / (1 << bits) for i in range(1, 1 << bits)]
-    found = rows.agg(F.count(F.lit(1)), *[F.percentile_approx(f"d{k}", share, 10_000)
-                                          for k in range(len(dimensions))]).first()
-    total, cuts = found[0], found[1:]
-    cells = [_cell(F.col(f"d{k}"), sorted(set(c or []))) for k, c in enumerate(cuts)]
-    placed = rows.select("row", hilbert_index(cells, bits).alias("hilbert"))
-    numbered = with_surrogate_key(placed.orderBy("hilbert", "row"), "position")
-    at = F.col("position") - 1
-    shard = F.expr(f"((position - 1) * {shards}) div {max(total, 1)}")
-    first = F.expr(f"(shard * {max(total, 1)} + {shards - 1}) div {shards}")
-    return (numbered.select("row.*", "hilbert", at.alias("position"), shard.cast("int").alias("shard"))
-            .withColumn("slot", F.col("position") - first).drop("position"))
-
-
-def write_shards(df: DataFrame, placed: DataFrame, key: str, path: str, files: int) -> None:
-    """Write the full rows of ``df`` by shard folder, in curve order, over about ``files`` tasks."""
-    rows = df.join(placed.select(key, "hilbert", "shard", "slot"), key)
-    (rows.repartitionByRange(files, "shard", "slot").sortWithinPartitions("shard", "slot")
-     .write.partitionBy("shard").parquet(path))
+    placed = df.select(F.struct(*df.columns).alias("row"), hilbert_index(_cells(df, dimensions, bits), bits).alias("hilbert"))
+    order = ["hilbert", *[F.col("row")[d] for d in dimensions], F.xxhash64("row")]
+    # the number's high bits name the sorted part, its low bits the place in it
+    ordered = stored(placed.orderBy(*order).withColumn("number", F.monotonically_increasing_id()), "shards")
+    part = F.shiftright("number", 33)
+    counts = sorted(tuple(r) for r in ordered.groupBy(part.alias("part")).agg(F.count(F.lit(1))).collect())
+    starts = list(accumulate((n for _, n in counts), initial=0))
+    total = max(starts[-1], 1)
+    begins = df.sparkSession.createDataFrame([(p, s) for (p, _), s in zip(counts, starts)], "part long, begin long")
+    numbered = (ordered.join(F.broadcast(begins), part == F.col("part"))
+                .withColumn("position", F.col("begin") + F.col("number").bitwiseAND((1 << 33) - 1))
+                .withColumn("shard", F.expr(f"(position * {shards}) div {total}").cast("int")))
+    first = F.expr(f"(shard * {total}L + {shards - 1}) div {shards}")
+    return numbered.select("row.*", "hilbert", "shard", (F.col("position") - first).alias("slot"))
+
+
+def write_shards(placed: DataFrame, path: str) -> None:
+    """Write whole rows with their ``shard`` and ``slot`` to the new folder ``path``, one folder per shard."""
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
