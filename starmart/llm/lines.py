@@ -110,7 +110,7 @@ def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
 def _links(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Pairs of different lines of at least MIN_CHARS characters within EDITS edits, each named by its hashes."""
     lines = _lines(docs, key, text).where(F.char_length("line") >= MIN_CHARS)
-    keyed = lines.select("h", F.inline(_keys(F.col("line"), F.char_length("line"))))
+    keyed = stored(lines.select("h", F.inline(_keys(F.col("line"), F.char_length("line")))), "lines")
     # the least and largest hash tell whether different lines meet, however often each of them is repeated
     shared = stored(keyed.groupBy("key").agg(F.min("h").alias("least"), F.max("h").alias("most"), F.max("own").alias("owned"))
                     .where("owned AND least != most").select("key"), "lines")

@@ -29,12 +29,34 @@ LENGTH = 4096
 SENTENCE_CUT = 8  # penalty of a cut at a sentence end inside a document, in padded tokens
 FORCED_CUT = 256  # penalty of a cut inside a sentence
 BLOCK = 64 * LENGTH  # ids that one run of the dynamic program looks at
-KEPT_WORDS = 600_000  # encoded words, and parts of words, that a worker keeps
+KEPT_WORDS = 150_000  # encoded words, and parts of words, in each of the two generations that a worker keeps
+KEPT_CHARS = 64  # longer words are not kept
 SPACING = 16  # least ids between sentence ends that are offered as cuts
 _PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
 _CONTROL = re.compile("[\x1c-\x1f]")
 
 
+class Known:
+    """Values by text, made by ``make`` when first asked for: those in use stay, in bounded memory.
+
+    New texts join the young generation. When that is full it becomes the old
+    one, and what was old and not asked for since is forgotten.
+    """
+
+    def __init__(self, make):
+        self.make = make
+        self.young: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
+
+    def find(self, text: str) -> bytes:
+        value = self.young.get(text) or self.old.get(text) or self.make(text)
+        if len(text) <= KEPT_CHARS:
+            if len(self.young) >= KEPT_WORDS:
+                self.old, self.young = self.young, {}
+            self.young[text] = value
+        return value
+
+
 class WordEncoder:
     """Ids of whole texts for a tokenizer that drops white space and lower-cases.
 
@@ -51,29 +73,21 @@ class WordEncoder:
         self.split = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.added = [t["content"] for t in parts["added_tokens"]]
         self.letters = _byte_letters()
-        self.parts: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.parts = Known(self._part)
+        self.words = Known(self._word)
         vocabulary = self.tokenizer.get_vocab()
         self.stops = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that end a sentence
         self.stops[[i for t, i in vocabulary.items() if t.removesuffix("</w>")[-1:] in (".", "!", "?")]] = True
 
     def _part(self, part: str) -> bytes:
         letters = part.encode().decode("latin1").translate(self.letters)
-        ids = self.parts[part] = array("I", [t.id for t in self.merge(letters)]).tobytes()
-        return ids
+        return array("I", [t.id for t in self.merge(letters)]).tobytes()
 
     def _word(self, word: str) -> bytes:
-        if len(self.parts) >= KEPT_WORDS:
-            self.parts.clear()
-        if len(self.words) >= KEPT_WORDS:
-            self.words.clear()
         if _PLAIN.fullmatch(word) and not any(t in word for t in self.added):
-            get, new = self.parts.get, self._part
-            ids = b"".join([get(part) or new(part) for part in self.split(word.lower())])
-        else:
-            ids = self._whole(word)
-        self.words[word] = ids
-        return ids
+            get, find = self.parts.young.get, self.parts.find
+            return b"".join([get(part) or find(part) for part in self.split(word.lower())])
+        return self._whole(word)
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -81,8 +95,8 @@ class WordEncoder:
     def encode(self, text: str) -> bytes:
         if _CONTROL.search(text):
             return self._whole(text)
-        get, new = self.words.get, self._word
-        return b"".join([get(word) or new(word) for word in text.split()])
+        get, find = self.words.young.get, self.words.find
+        return b"".join([get(word) or find(word) for word in text.split()])
 
     def sentences(self, ids: bytes) -> np.ndarray:
         """Offsets behind the ids that end a sentence."""

@@ -1,4 +1,4 @@
-"""Queries over a folder of text tables: documents, labels, benchmark and pages.
+"""Queries over a folder of text tables: documents, labels, benchmark, pages and embeddings.
 
 Each applies one operator to its whole table. Tokenizer files come from the
 folder that TOKENIZER_DIR names unless one is given.
@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import (decontamination, licences, lines, packing, quality, repeats, sharding, simhash, tokens, warc)
+from starmart.llm import (collocations, decontamination, licences, lines, negatives, overlap, packing, quality, repeats, sharding,
+                          simhash, tokens, warc)
 from starmart.llm.tables import read_table
 from starmart.session import work_folder
 
@@ -93,3 +94,22 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + (s["end"] - s["begin"]))
     return cut.select(F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"),
                       F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def overlap_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents grouped by links between those that share 85 % of their four-word shingles."""
+    return overlap.overlap_groups(read_table(spark, folder, "documents"), words=4, percent=85).toDF(
+        "doc_id", "n_shingles", "component_id")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; every seventh label is shifted by one, as label noise."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, folder, "embeddings").withColumn("label", label)
+    return negatives.hard_negatives(rows, F.col("vec_id") % 100 == 0).toDF(
+        "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
