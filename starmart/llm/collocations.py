@@ -25,7 +25,8 @@ from starmart.llm.tables import stored
 
 RANKED = 1 << 18  # words, and phrases of each length, that get a rank; all others are named by a hash
 TILE = 256  # ranks along the side of a tile
-HELD = 1 << 22  # pairs that a task counts at a time
+HELD = 1 << 20  # pairs that a task counts at a time
+TEXTS = 1000  # texts whose pairs are listed at a time
 KEPT_WORDS = 1 << 18  # different words that a task counts before it sends their sums
 BREAK = b"."
 _BREAKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", BREAK * 9)
@@ -56,7 +57,7 @@ def count_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.n
     a, b = first[ranked], second[ranked]
     side = RANKED // TILE + 1
     tile = a // TILE * side + b // TILE
-    full = np.bincount(tile, minlength=side * side) >= TILE * TILE
+    full = np.bincount(tile, minlength=side * side) >= TILE * TILE // 4
     place = np.cumsum(full) - 1
     dense = full[tile]
     address = (place[tile[dense]] * TILE + a[dense] % TILE) * TILE + b[dense] % TILE
@@ -145,7 +146,8 @@ def _pair_counts(texts: DataFrame, levels: list[_Ranks]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for batch in chain(batches, [None]):
+        slices = (batch.slice(k, TEXTS) for batch in batches for k in range(0, len(batch), TEXTS))
+        for batch in chain(slices, [None]):
             if batch is not None:
                 words = batch.column(0).flatten().to_numpy(zero_copy_only=False)
                 phrases = words

@@ -20,16 +20,16 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
 from starmart.llm.tables import sent_if_small, stored
 
-FRAGMENTS = 16
-FIRST_LOOK = 4  # ranges that a set is judged by before all of it is read
+FRAGMENTS = 8
+FIRST_LOOK = 2  # ranges that a set is judged by before all of it is read
 HUBS = 2  # sets at an n-gram that are compared with all others there in the first round
-GROWTH = 16  # how many times more of them each later round takes
+GROWTH = 16  # how many times more of them, and of the pairs between two groups, each later round takes
 BLOCK = 20_000  # sets at one n-gram that one task compares with the hubs
 MOST_SENT = 1_000_000  # n-grams found in over a millionth of all places are fewer than this
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -132,12 +132,10 @@ def _pairs(keys: DataFrame, groups: DataFrame | None, least: int, most: int, per
     """Pairs ``a``, ``b`` of sets that meet at an n-gram and may overlap enough.
 
     ``a`` is one of the sets whose names give them a share between ``least`` and
-    ``most`` there. Sets of one group are not paired again.
+    ``most`` there. Sets of one group are not paired again. ``met`` counts the
+    n-grams at which a pair meets.
     """
-    if groups is not None:
-        keys = keys.join(groups.toDF("name", "group"), "name", "left").withColumn("group", F.coalesce("group", "name"))
-    else:
-        keys = keys.withColumn("group", F.col("name"))
+    keys = _grouped(keys, groups, "name", "group")
     blocks = F.ceil(F.col("sets") / BLOCK).cast("int")
     share = F.col("sets") * (F.col("name") / 2.0 ** 64 + 0.5)
     hubs = keys.where((share >= least) & (share < most)).select(
@@ -149,18 +147,39 @@ def _pairs(keys: DataFrame, groups: DataFrame | None, least: int, most: int, per
         (F.col("a") < F.col("b")) & (F.col("group_a") != F.col("group_b"))
         & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
     # nothing before the first n-gram that both have is shared
-    first = met.groupBy("a", "b").agg(F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b"),
+    first = met.groupBy("a", "b").agg(F.count(F.lit(1)).alias("met"), F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b"),
                                       F.min("place_a").alias("place_a"), F.min("place_b").alias("place_b"))
     rest = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
-    return first.where(_enough(rest, percent)).select("a", "b", "n_a", "n_b")
+    return first.where(_enough(rest, percent)).select("a", "b", "n_a", "n_b", "met")
+
+
+def _grouped(rows: DataFrame, groups: DataFrame | None, name: str, group: str) -> DataFrame:
+    """Add the group of the set in column ``name``; a set without links is its own group."""
+    if groups is None:
+        return rows.withColumn(group, F.col(name))
+    return rows.join(groups.toDF(name, group), name, "left").withColumn(group, F.coalesce(group, name))
 
 
 def _enough(common, percent: int):
     return 100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)
 
 
-def _linked(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+def _hopeful(pairs: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose rarest n-grams do not differ too much already.
+
+    Take the set whose rarest n-grams end first in the global order: those that
+    the other set has too are among the other's rarest.
+    """
+    lists = keys.groupBy("name").agg(F.collect_list("gram").alias("rare"), F.max(F.struct("sets", "gram")).alias("last"))
+    both = (pairs.join(lists.toDF("a", "rare_a", "last_a"), "a").join(lists.toDF("b", "rare_b", "last_b"), "b")
+            .withColumn("n", F.when(F.col("last_a") <= F.col("last_b"), F.col("n_a")).otherwise(F.col("n_b"))))
+    missing = F.floor((100 - percent) * F.col("n") / 100) + 1 - F.size(F.array_intersect("rare_a", "rare_b"))
+    return both.where(_enough(F.col("n") - missing, percent)).select("a", "b", "n_a", "n_b")
+
+
+def _linked(pairs: DataFrame, keys: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     """The pairs that overlap enough: overlaps are counted in each range and summed."""
+    pairs = stored(_hopeful(pairs, keys, percent), "overlap")
     one = pairs.join(parts.select(F.col("name").alias("a"), "fragment", F.col("grams").alias("grams_a")), "a")
     both = one.join(parts.select(F.col("name").alias("b"), "fragment", "grams"), ["b", "fragment"])
     partial = both.select("a", "b", "n_a", "n_b", F.size(F.array_intersect("grams_a", "grams")).alias("common"))
@@ -192,8 +211,17 @@ def overlap_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     links, groups, least, most = [], None, 0, HUBS
     while least < largest:
         pairs = stored(_pairs(keys, groups, least, most, percent), "overlap")
-        links.append(stored(_linked(pairs, parts, percent), "overlap"))
-        groups = connected_components(reduce(DataFrame.union, links), "overlap")
+        # one link between two groups makes all other pairs between them needless, so the likeliest are tried first
+        order, take = ["b"], 1
+        while not pairs.isEmpty():
+            ranked = pairs.withColumn("turn", F.row_number().over(Window.partitionBy(*order).orderBy(F.desc("met"), "a", "b")))
+            ranked = stored(ranked, "overlap")
+            links.append(stored(_linked(ranked.where(F.col("turn") <= take), keys, parts, percent), "overlap"))
+            groups = connected_components(reduce(DataFrame.union, links), "overlap")
+            rest = ranked.where(F.col("turn") > take).select("a", "b", "n_a", "n_b", "met")
+            rest = _grouped(_grouped(rest, groups, "a", "group_a"), groups, "b", "group_b")
+            pairs = stored(rest.where("group_a != group_b"), "overlap")
+            order, take = ["group_a", "group_b"], take * GROWTH
         least, most = most, most * GROWTH
     return _components(named, groups)
 
