@@ -21,17 +21,18 @@ def line_revenue(price: Column | str, quantity: Column | str, discount: Column |
     """price x quantity x (1 - discount) in exact decimals, rounded half up to 4 places.
 
     The discount is taken as a decimal first so that no double arithmetic
-    creeps in; a NULL discount counts as 0.
+    creeps in; a NULL discount counts as 0. Revenue that decimal(18,4) cannot
+    hold is NULL, so that one such line stops no query.
     """
-    # 14 + 10 + 12 digits and their signs' places: the product fits 38 digits, so only the last cast rounds
-    disc = F.coalesce(_col(discount).cast("decimal(11,8)"), F.lit(0).cast("decimal(11,8)"))
-    exact = _col(price).cast("decimal(14,4)") * _col(quantity).cast("decimal(10,0)") * (F.lit(1) - disc)
-    return exact.cast("decimal(18,4)")
+    disc = F.coalesce(_col(discount), F.lit(0)).try_cast("decimal(16,8)")
+    amount = (_col(price).try_cast("decimal(18,4)") * _col(quantity).cast("decimal(10,0)")).try_cast("decimal(20,4)")
+    # 20 digits and 17 digits make 38 with a carry: the product is exact and only the last cast rounds
+    return (amount * (F.lit(1) - disc)).try_cast("decimal(18,4)")
 
 
 def line_purchase_cost(cost: Column | str, quantity: Column | str) -> Column:
-    """unit cost x quantity in exact decimals."""
-    return (_col(cost).cast("decimal(18,4)") * _col(quantity).cast("decimal(10,0)")).cast("decimal(18,4)")
+    """unit cost x quantity in exact decimals; NULL when decimal(18,4) cannot hold it."""
+    return (_col(cost).try_cast("decimal(18,4)") * _col(quantity).cast("decimal(10,0)")).try_cast("decimal(18,4)")
 
 
 def freight_tax_rate(freight: Column | str, threshold: float = FREIGHT_TAX_THRESHOLD,

@@ -10,13 +10,15 @@ dashboard's opening state.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.coerce import whole_number
 from starmart.operators import analytics, checks, cube, reports
+from starmart.operators import cube_query as cubes
 from starmart.operators.calendar import dim_date as calendar_days
 from starmart.operators.views import labelled_sales_cells
 from starmart.operators.views import purchases_view as _purchases_view
@@ -24,9 +26,10 @@ from starmart.operators.views import sales_view as _sales_view
 from starmart.plans import load
 from starmart.plans.star import StarBuild
 from starmart.plans.stored import StoredStar
-from starmart.schemas import PRIMARY_KEYS
+from starmart.schemas import FOREIGN_KEYS, PRIMARY_KEYS
 from starmart.session import new_run_id, work_folder
 from starmart.sources import csv_exports, jdbc
+from starmart.sources.store import TableStore
 from starmart.sources.tables import read_sources
 from starmart.streaming import sales_stream
 
@@ -343,19 +346,53 @@ def approx_freight_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- cube ------------------------------------------------------------------------------------
 
+def cube_query(spark: SparkSession, folder: str, group: str = "sales", attributes: Sequence[str] = ("City", "JobTitle"),
+               filters: Mapping[str, Iterable] | None = None, subtotals: bool = True) -> DataFrame:
+    """A measure group (``sales`` or ``purchases``) by any attributes of the dimensions its fact links to.
+
+    ``filters`` maps attributes to allowed values; see ``starmart.operators.cube_query``.
+    """
+    return _cube(star(spark, folder), group, attributes, filters, subtotals)
+
+
+def _cube(sb, group: str, attributes: Sequence[str], filters=None, subtotals: bool = False,
+          summary: DataFrame | None = None) -> DataFrame:
+    dims = {"customer": sb.dim_customer, "supplier": sb.dim_supplier, "product": sb.dim_product, "employee": sb.employees}
+    facts = summary if summary is not None else sb.sales_fact_lines if group == "sales" else sb.purchase_fact_lines
+    return cubes.cube_query(cubes.GROUPS[group], facts, dims, attributes, filters, subtotals, summary is not None)
+
+
+def cube_query_stored(spark: SparkSession, folder: str, group: str = "purchases",
+                      attributes: Sequence[str] = ("Quarter", "supplier.CountryRegion", "Category"),
+                      filters: Mapping[str, Iterable] | None = None, subtotals: bool = False, cube_folder: str | None = None) -> DataFrame:
+    """A cube query answered from the summaries that ``cube_process`` stored, never from the facts.
+
+    ``cube_folder`` is where they are; without one they are stored first. Questions finer than the summary fail.
+    """
+    if cube_folder is None:
+        cube_folder = work_folder(spark, "cube")
+        cube_process(spark, folder, cube_folder)
+    summary = TableStore(spark, cube_folder).read("sales_summary" if group == "sales" else "purchase_summary").drop("Year")
+    out = _cube(star(spark, folder), group, attributes, filters, subtotals, summary)
+    return out.withColumnRenamed("supplier_CountryRegion", "SupplierCountry")
+
+
 def cube_sales_measures(spark: SparkSession, folder: str) -> DataFrame:
-    sb = star(spark, folder)
-    return cube.cube_sales_measures(sb.sales_fact_lines, sb.dim_product, sb.employees)
+    """Sales by year, product category and employee; lines without an employee are the Unknown member."""
+    return _cube(star(spark, folder), "sales", ("Year", "Category", "EmployeeID", "employee.LastName")).withColumnRenamed(
+        "employee_LastName", "Employee")
 
 
 def cube_purchase_measures(spark: SparkSession, folder: str) -> DataFrame:
-    sb = star(spark, folder)
-    return cube.cube_purchase_measures(sb.purchase_fact_lines, sb.dim_product, sb.dim_supplier)
+    """Purchases by year, product category and supplier."""
+    return _cube(star(spark, folder), "purchases", ("Year", "Category", "SupplierID", "supplier.Company")).withColumnRenamed(
+        "supplier_Company", "Supplier")
 
 
 def cube_subtotals(spark: SparkSession, folder: str) -> DataFrame:
-    sb = star(spark, folder)
-    return cube.cube_subtotals(sb.sales_fact_lines, sb.dim_product, sb.dim_customer)
+    """Sales at all eight combinations of year, category and customer country and their All level."""
+    return _cube(star(spark, folder), "sales", ("Year", "Category", "CountryRegion"), subtotals=True).select(
+        "Year", "Category", "CountryRegion", "level", "TotalRevenue", "SalesCount", "FreightCost", "FreightWithTax")
 
 
 def cube_date_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -368,8 +405,9 @@ def cube_purchase_date_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def cube_slice(spark: SparkSession, folder: str, countries: Iterable[str] = SLICE_COUNTRIES,
                years: Iterable[int] = SLICE_YEARS) -> DataFrame:
-    sb = star(spark, folder)
-    return cube.cube_slice(sb.sales_fact_lines, sb.dim_product, sb.dim_customer, countries, years)
+    """Sales of the chosen customer countries and years by category and month of year; an empty set keeps nothing."""
+    return _cube(star(spark, folder), "sales", ("Category", "MonthOfYear"),
+                 {"CountryRegion": countries, "Year": [date(int(y), 1, 1) for y in years]})
 
 
 def cube_drill_across(spark: SparkSession, folder: str) -> DataFrame:
@@ -410,48 +448,40 @@ def table_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cube_key_check(spark: SparkSession, folder: str) -> DataFrame:
-    return cube_key_violations(raw_star(spark, folder))
+    sb = raw_star(spark, folder)
+    return cube_key_violations(sb, loaded_days(sb))
 
 
-def cube_key_violations(sb: StarBuild, calendar: DataFrame | None = None) -> DataFrame:
-    cal = calendar if calendar is not None else calendar_dimension(sb)
-    s, p = sb.sales_fact_lines, sb.purchase_fact_lines
+def loaded_days(sb: StarBuild) -> DataFrame:
+    """The calendar over the loaded lines' days, from the stored keys instead of the lines."""
+    days = sb.line_keys.where(F.col("column").isin("OrderDate", "CreationDate") & (F.col("loaded") > 0))
+    return calendar_days(days.select(F.date_from_unix_date(F.col("key").cast("int")).alias("day")), "day")
+
+
+def cube_key_violations(sb: StarBuild, calendar: DataFrame) -> DataFrame:
     return checks.cube_key_check(
         {"dim_product": (sb.dim_product, "ProductID"), "dim_customer": (sb.dim_customer, "CustomerID"),
          "dim_supplier": (sb.dim_supplier, "SupplierID"), "dim_employee": (sb.dim_employee, "EmployeeID")},
-        cal,
-        [("dim_date", "OrderDate", s.select(F.to_date("OrderDate").alias("OrderDate"))),
-         ("dim_customer", "CustomerKey", s.select("CustomerKey")),
-         ("dim_employee", "EmployeeKey", s.select("EmployeeKey")),
-         ("dim_product", "ProductKey", s.select("ProductKey")),
-         ("dim_date", "CreationDate", p.select(F.to_date("CreationDate").alias("CreationDate"))),
-         ("dim_supplier", "SupplierKey", p.select("SupplierKey")),
-         ("dim_employee", "EmployeeKey", p.select("EmployeeKey")),
-         ("dim_product", "ProductKey", p.select("ProductKey"))])
+        calendar, sb.line_keys.where(F.col("loaded") > 0),
+        {**{bound: dim for bound, (dim, _) in FOREIGN_KEYS.items()},
+         ("fact_sales", "OrderDate"): "dim_date", ("fact_purchases", "CreationDate"): "dim_date"})
 
 
 # ---- load checks -------------------------------------------------------------------------------
 
 def constraint_check(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.constraint_check(raw_star(spark, folder).tables())
+    sb = raw_star(spark, folder)
+    sb.checkpoint_lines()
+    return checks.constraint_check(sb.tables())
 
 
 def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Fact key values without a member, before the load repairs them."""
     sb = raw_star(spark, folder)
-    s, p = sb.sales_lines, sb.purchase_lines
-    parts = [
-        checks.orphan_keys("fact_sales", s, "CustomerKey", sb.dim_customer, "CustomerID"),
-        checks.orphan_keys("fact_sales", s, "EmployeeKey", sb.employees, "EmployeeID"),
-        checks.orphan_keys("fact_sales", s, "ProductKey", sb.dim_product, "ProductID"),
-        checks.orphan_keys("fact_purchases", p, "SupplierKey", sb.dim_supplier, "SupplierID"),
-        checks.orphan_keys("fact_purchases", p, "EmployeeKey", sb.employees, "EmployeeID"),
-        checks.orphan_keys("fact_purchases", p, "ProductKey", sb.dim_product, "ProductID"),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.orderBy("fact", "column")
+    dims = {"dim_customer": sb.customer_members, "dim_supplier": sb.supplier_members, "dim_product": sb.product_members,
+            "dim_employee": sb.employees.select("EmployeeID")}
+    bindings = {bound: dim for bound, (dim, _) in FOREIGN_KEYS.items()}
+    return checks.orphan_keys(sb.line_keys, bindings, dims).orderBy("fact", "column")
 
 
 def coercion_failures(spark: SparkSession, folder: str) -> DataFrame:
@@ -548,7 +578,8 @@ def report_refresh(spark: SparkSession, folder: str, years: Iterable[int] | None
 def cube_process(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Check cube keys, then store the calendar and both measure-group summaries."""
     sb = raw_star(spark, folder)
-    calendar = calendar_dimension(sb)
+    sb.checkpoint_lines()
+    calendar = loaded_days(sb)
     return load.cube_process(spark, sb, calendar, cube_key_violations(sb, calendar),
                              out or work_folder(spark, "cube"))
 

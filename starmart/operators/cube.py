@@ -1,4 +1,4 @@
-"""Cube queries over the star: measure groups, subtotals, date drill-down, slices.
+"""The cube's measure groups, date drill-down, drill-across and stored summaries.
 
 Facts are first reduced to cells at the finest grain a query needs (a
 partial aggregate runs on every task before the shuffle); dimensions are
@@ -9,9 +9,9 @@ sums, so they are not additive, exactly as the cube defines them.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import cell_freight_with_tax
@@ -40,10 +40,10 @@ def sales_cells(fact: DataFrame, grain: Sequence[Column | str]) -> DataFrame:
         F.count("TotalRevenue").alias("OrderCount"))
 
 
-def resum_sales(cells: DataFrame, by: Sequence[Column | str] | None = None, grouped=None) -> DataFrame:
-    """Re-aggregate sales cells to a coarser grain (or through ``grouped``, e.g. a cube)."""
-    g = grouped if grouped is not None else cells.groupBy(*by)
-    return g.agg(
+def resum_sales(grouped: GroupedData, *further: Column) -> DataFrame:
+    """Re-aggregate grouped sales cells (a plain grouping or a cube) with ``further`` aggregates."""
+    return grouped.agg(
+        *further,
         F.sum("Quantity").cast("bigint").alias("Quantity"),
         F.sum("UnitPrice").cast("decimal(38,4)").alias("UnitPrice"),
         F.sum("Discount").alias("Discount"),
@@ -71,70 +71,15 @@ def purchase_cells(fact: DataFrame, grain: Sequence[Column | str]) -> DataFrame:
         F.count(F.lit(1)).alias("PurchaseCount"))
 
 
-def resum_purchases(cells: DataFrame, by=None, grouped=None) -> DataFrame:
-    g = grouped if grouped is not None else cells.groupBy(*by)
-    return g.agg(
+def resum_purchases(grouped: GroupedData, *further: Column) -> DataFrame:
+    return grouped.agg(
+        *further,
         F.sum("Quantity").cast("bigint").alias("Quantity"),
         F.sum("UnitCost").cast("decimal(38,4)").alias("UnitCost"),
         F.sum("TotalPurchaseCost").cast("decimal(38,4)").alias("TotalPurchaseCost"),
         F.sum("PurchaseCount").cast("bigint").alias("PurchaseCount"))
 
 
-def _year(ts: str) -> Column:
-    return F.trunc(F.to_date(ts), "year")
-
-
-def cube_sales_measures(fact: DataFrame, products: DataFrame, employees: DataFrame) -> DataFrame:
-    """Sales measures by Year, product Category and employee (NULL key: the Unknown member).
-
-    ``employees`` are the source members; a key without one is a placeholder
-    member, whose caption 'ID_<key>' follows from the key.
-    """
-    cells = sales_cells(fact, [_year("OrderDate").alias("Year"), "ProductKey", "EmployeeKey"])
-    p = products.select(F.col("ProductID").alias("ProductKey"), "Category")
-    e = employees.select(F.col("EmployeeID").alias("EmployeeKey"), F.col("LastName").alias("_last"),
-                         F.lit(True).alias("_found"))
-    labelled = (cells.join(p, "ProductKey", "left").join(e, "EmployeeKey", "left")
-                .withColumn("Employee", F.when(F.col("EmployeeKey").isNull(), F.lit("Unknown"))
-                            .when(F.col("_found"), F.col("_last"))
-                            .otherwise(F.concat(F.lit("ID_"), F.col("EmployeeKey").cast("string")))))
-    out = finish_sales(resum_sales(labelled, ["Year", "Category", F.col("EmployeeKey").alias("EmployeeID"),
-                                              "Employee"]))
-    return out.select("Year", "Category", "EmployeeID", "Employee", *SALES_MEASURES[:6], "SalesCount",
-                      "OrderCount", "FreightWithTax").orderBy("Year", "Category", "EmployeeID")
-
-
-def cube_purchase_measures(fact: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
-    cells = purchase_cells(fact, [_year("CreationDate").alias("Year"), "ProductKey", "SupplierKey"])
-    p = products.select(F.col("ProductID").alias("ProductKey"), "Category")
-    s = suppliers.select(F.col("SupplierID").alias("SupplierKey"), F.col("Company").alias("Supplier"))
-    labelled = cells.join(p, "ProductKey", "left").join(s, "SupplierKey", "left")
-    out = resum_purchases(labelled, ["Year", "Category", F.col("SupplierKey").alias("SupplierID"), "Supplier"])
-    return out.select("Year", "Category", "SupplierID", "Supplier", *PURCHASE_MEASURES).orderBy(
-        "Year", "Category", "SupplierID")
-
-
-def cube_subtotals(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Sales at all eight combinations of Year, Category and CountryRegion and their All level.
-
-    ``level`` is Spark's grouping id: 4 when Year is All, plus 2 when Category
-    is All, plus 1 when CountryRegion is All.
-    """
-    cells = sales_cells(fact, [_year("OrderDate").alias("Year"), "ProductKey", "CustomerKey"])
-    p = products.select(F.col("ProductID").alias("ProductKey"), "Category")
-    c = customers.select(F.col("CustomerID").alias("CustomerKey"), "CountryRegion")
-    labelled = cells.join(p, "ProductKey", "left").join(c, "CustomerKey", "left")
-    g = labelled.cube("Year", "Category", "CountryRegion")
-    out = g.agg(F.grouping_id().cast("int").alias("level"),
-                F.sum("TotalRevenue").cast("decimal(38,4)").alias("TotalRevenue"),
-                F.sum("SalesCount").cast("bigint").alias("SalesCount"),
-                F.sum("FreightCost").cast("decimal(38,4)").alias("FreightCost"))
-    return (out.withColumn("FreightWithTax", cell_freight_with_tax("FreightCost"))
-            .select("Year", "Category", "CountryRegion", "level", "TotalRevenue", "SalesCount", "FreightCost",
-                    "FreightWithTax")
-            .orderBy("level", "Year", "Category", "CountryRegion"))
-
-
 _ROLLUP_LEVELS = {0: "date", 1: "month", 3: "quarter", 7: "year", 15: "all"}
 
 
@@ -177,25 +122,6 @@ def cube_purchase_date_rollup(fact: DataFrame) -> DataFrame:
         "Year", "Quarter", "Month", "Date")
 
 
-def cube_slice(fact: DataFrame, products: DataFrame, customers: DataFrame,
-               countries: Iterable[str], years: Iterable[int]) -> DataFrame:
-    """Lines of the chosen customer countries and years, by Category and month of year.
-
-    An empty set of countries or years keeps nothing. The year test runs on
-    the fact before any join; the country test is a semi-join with the
-    matching customers.
-    """
-    countries, years = list(countries), [int(y) for y in years]
-    kept = fact.where(F.year("OrderDate").isin(years) if years else F.lit(False))
-    members = customers.where(F.col("CountryRegion").isin(countries) if countries else F.lit(False))
-    kept = kept.join(members.select(F.col("CustomerID").alias("CustomerKey")), "CustomerKey", "left_semi")
-    cells = sales_cells(kept, [F.month("OrderDate").cast("int").alias("MonthOfYear"), "ProductKey"])
-    p = products.select(F.col("ProductID").alias("ProductKey"), "Category")
-    out = finish_sales(resum_sales(cells.join(p, "ProductKey", "left"), ["Category", "MonthOfYear"]))
-    return out.select("Category", "MonthOfYear", *SALES_MEASURES[:6], "SalesCount", "OrderCount",
-                      "FreightWithTax").orderBy("Category", "MonthOfYear")
-
-
 def cube_drill_across(sales: DataFrame, purchases: DataFrame) -> DataFrame:
     """Sales and purchase measures per (product, month), each fact aggregated on its own.
 

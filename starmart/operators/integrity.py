@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.session import shared_folder
@@ -21,12 +24,31 @@ def missing_members(fact: DataFrame, fk: str, dim: DataFrame, key: str) -> DataF
     return keys.join(members, fk, "left_anti")
 
 
-def drop_orphans(fact: DataFrame, fk: str, dim: DataFrame, key: str) -> DataFrame:
-    """Remove lines whose non-NULL key has no member; lines with a NULL key stay.
+def key_counts(lines: DataFrame, fact: str, columns: Mapping[str, Column], loaded: Column | None = None) -> DataFrame:
+    """(fact, column, key, lines, loaded): the non-NULL keys of several columns, counted in one pass over the lines.
+
+    Each task sums its lines per key before the shuffle, so a hot key costs one
+    row per task. ``loaded`` tells which lines count as loaded (default: all).
+    """
+    keys = F.array(*[F.struct(F.lit(name).alias("column"), c.cast("bigint").alias("key")) for name, c in columns.items()])
+    kept = F.lit(True) if loaded is None else loaded
+    return (lines.select(F.inline(keys), kept.alias("_loaded")).where(F.col("key").isNotNull())
+            .groupBy(F.lit(fact).alias("fact"), "column", "key")
+            .agg(F.count(F.lit(1)).alias("lines"), F.count_if("_loaded").alias("loaded")))
+
+
+def keys_without_member(keys: DataFrame, bindings: Mapping[tuple[str, str], str],
+                        members: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of ``key_counts`` whose key the bound dimension lacks, with that ``dimension``.
 
-    (The load classifies lines instead, to keep the reason; this is the plain filter.)
+    ``bindings`` maps (fact, column) to a dimension, ``members`` a dimension to
+    its keys in one column. All columns are matched in a single join.
     """
-    return fact.join(missing_members(fact, fk, dim, key), fk, "left_anti")
+    bound = F.create_map(*[F.lit(x) for (fact, column), dim in bindings.items() for x in (f"{fact}.{column}", dim)])
+    named = keys.withColumn("dimension", bound[F.concat_ws(".", "fact", "column")]).where(F.col("dimension").isNotNull())
+    known = reduce(DataFrame.unionByName, [m.select(F.lit(dim).alias("dimension"), F.col(m.columns[0]).cast("bigint").alias("key"))
+                                           for dim, m in members.items()])
+    return named.join(known, ["dimension", "key"], "left_anti")
 
 
 def placeholder_members(missing_keys: DataFrame, fk: str, key: str,

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starmart.functions.coerce import parse_order_timestamp, plain_number, whole_number
 from starmart.functions.measures import freight_tax_rate, line_purchase_cost, line_revenue, status_or_unknown
 from starmart.operators.conform import KEY_GAP, column_fallback, conform_contacts, select_as, union_sources
-from starmart.operators.integrity import missing_members, placeholder_members, with_surrogate_key
+from starmart.operators.integrity import key_counts, missing_members, placeholder_members, with_surrogate_key
 from starmart.session import shared_folder
 from starmart.sources.tables import Sources
 
@@ -66,7 +66,7 @@ def classify_lines(lines: DataFrame, party_key: str, parties: DataFrame, product
 
 
 def _money(c: Column | str) -> Column:
-    return (F.col(c) if isinstance(c, str) else c).cast("decimal(18,4)")
+    return (F.col(c) if isinstance(c, str) else c).try_cast("decimal(18,4)")
 
 
 class StarBuild:
@@ -159,8 +159,11 @@ class StarBuild:
     @cached_property
     def employee_placeholders(self) -> DataFrame:
         """One member per unknown employee key of any sales or purchase line, before drops."""
-        keys = (self.sales_classified.select("EmployeeKey")
-                .unionByName(self.purchases_classified.select("EmployeeKey")))
+        if "line_keys" in self.__dict__:
+            keys = self.line_keys.where(F.col("column") == "EmployeeKey").select(F.col("key").alias("EmployeeKey"))
+        else:
+            keys = (self.sales_classified.select("EmployeeKey")
+                    .unionByName(self.purchases_classified.select("EmployeeKey")))
         missing = missing_members(keys, "EmployeeKey", self.employees, "EmployeeID")
         return placeholder_members(missing, "EmployeeKey", "EmployeeID")
 
@@ -254,6 +257,21 @@ class StarBuild:
         self.__dict__["sales_classified"] = self.sales_classified.checkpoint(eager=True)
         self.__dict__["purchases_classified"] = self.purchases_classified.checkpoint(eager=True)
 
+    @cached_property
+    def line_keys(self) -> DataFrame:
+        """Every key and day of the joined lines with its number of lines, from one pass over each fact's lines.
+
+        Columns: ``fact``, ``column``, ``key`` (days as days since 1970), ``lines`` before any is dropped, and
+        ``loaded`` of them. Stored, so that all checks of a run share the pass.
+        """
+        shared_folder(self.src.spark)
+        kept = F.col("reason").isNull()
+        sales = key_counts(self.sales_classified, "fact_sales", {
+            "OrderDate": F.unix_date(F.to_date("OrderDate")), **{c: F.col(c) for c in ("CustomerKey", "EmployeeKey", "ProductKey")}}, kept)
+        purchases = key_counts(self.purchases_classified, "fact_purchases", {
+            "CreationDate": F.unix_date(F.to_date("CreationDate")), **{c: F.col(c) for c in ("SupplierKey", "EmployeeKey", "ProductKey")}}, kept)
+        return sales.unionByName(purchases).checkpoint(eager=True)
+
     @cached_property
     def sales_fact_lines(self) -> DataFrame:
         """The loaded sales lines, without surrogate keys (what reports aggregate)."""
