@@ -23,14 +23,14 @@ from starmart.operators.calendar import dim_date as calendar_days
 from starmart.operators.views import labelled_sales_cells
 from starmart.operators.views import purchases_view as _purchases_view
 from starmart.operators.views import sales_view as _sales_view
-from starmart.plans import load
+from starmart.plans import load, update
 from starmart.plans.star import StarBuild
 from starmart.plans.stored import StoredStar
 from starmart.schemas import FOREIGN_KEYS, PRIMARY_KEYS
 from starmart.session import new_run_id, work_folder
 from starmart.sources import csv_exports, jdbc
 from starmart.sources.store import TableStore
-from starmart.sources.tables import read_sources
+from starmart.sources.tables import Sources, read_sources
 from starmart.streaming import sales_stream
 
 ALL = reports.ALL_CATEGORIES
@@ -149,7 +149,10 @@ def calendar_dimension(sb: StarBuild) -> DataFrame:
 
 def rejected_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Source B customers lost to non-numeric IDs, with the sales lines lost with them."""
-    src = read_sources(spark, folder)
+    return lost_customers(read_sources(spark, folder))
+
+
+def lost_customers(src: Sources) -> DataFrame:
     rejected = (src["br_contacts"].where((F.col("Kind") == "customer") & whole_number("ID").isNull())
                 .select("ID", "CompanyName"))
     lines = (src["br_order_details"].select("OrderID").join(src["br_orders"].select("OrderID", "CustomerID"),
@@ -546,11 +549,49 @@ def load_warehouse(spark: SparkSession, folder: str, warehouse: str | None = Non
     are stored beside the tables as ``rejected_customers``, and every dropped
     line with its reason as ``quarantine``, in the same commit.
     """
-    sb = raw_star(spark, folder)
+    return load_sources(spark, read_sources(spark, folder), warehouse or work_folder(spark, "warehouse"))
+
+
+def load_sources(spark: SparkSession, sources: Sources, warehouse: str) -> DataFrame:
+    """The load of ``load_warehouse`` from source tables at hand."""
+    sb = StarBuild(sources)
     sb.checkpoint_lines()
+    return load.load_warehouse(spark, sb, warehouse, side_outputs=_side_outputs(sb))
+
+
+def _side_outputs(sb: StarBuild) -> dict[str, DataFrame]:
+    return {"rejected_customers": lost_customers(sb.src), "quarantine": dropped_lines(sb)}
+
+
+def load_from_csv(spark: SparkSession, csv_folder: str, warehouse: str | None = None) -> DataFrame:
+    """Load the warehouse from CSV exports alone, under either of the names that source B gives its columns.
+
+    Returns (table, rows, amount): rows as written, and the summed revenue or purchase cost of a fact.
+    """
     target = warehouse or work_folder(spark, "warehouse")
-    return load.load_warehouse(spark, sb, target, side_outputs={
-        "rejected_customers": rejected_customers(spark, folder), "quarantine": dropped_lines(sb)})
+    loaded = load_sources(spark, csv_exports.csv_sources(spark, csv_folder), target)
+    store = TableStore(spark, target)
+    money = "decimal(38,4)"
+    amounts = [store.read(fact).agg(F.coalesce(F.sum(column), F.lit(0)).cast(money).alias("amount")).select(F.lit(fact).alias("table"), "amount")
+               for fact, column in (("fact_sales", "TotalRevenue"), ("fact_purchases", "TotalPurchaseCost"))]
+    return loaded.select("table", "rows").join(amounts[0].unionByName(amounts[1]), "table", "left")
+
+
+def update_warehouse(spark: SparkSession, folder: str, warehouse: str) -> DataFrame:
+    """Apply new and changed rows of the sources to a published warehouse; returns its sales fact afterwards.
+
+    Years without changes keep their files; see ``starmart.plans.update``.
+    """
+    sb = raw_star(spark, folder)
+    update.update_warehouse(spark, sb, warehouse, _side_outputs(sb))
+    return TableStore(spark, warehouse).read("fact_sales")
+
+
+def warehouse_refresh_changes(spark: SparkSession, folder: str, warehouse: str) -> DataFrame:
+    """Replace a published warehouse by a new load; per table, rows cleared, loaded, removed and added."""
+    before = StoredStar(spark, warehouse).tables()
+    load_warehouse(spark, folder, warehouse)
+    return update.table_changes(before, StoredStar(spark, warehouse).tables())
 
 
 def reload_after_stop(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:

@@ -7,14 +7,14 @@ after a finished or stopped run leaves exactly one clean result.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import checks, cube, reports
 from starmart.plans.star import StarBuild
-from starmart.schemas import WAREHOUSE, WAREHOUSE_TABLES, struct_type
+from starmart.schemas import FACT_DATES, WAREHOUSE, WAREHOUSE_TABLES, struct_type
 from starmart.sources.store import TableStore
 
 
@@ -22,19 +22,23 @@ class ConstraintViolation(RuntimeError):
     """The built tables break a warehouse constraint; nothing was written."""
 
 
+def stop_on_violations(tables: Mapping[str, DataFrame]) -> None:
+    violations = checks.constraint_check(tables).where(F.col("violations") > 0).collect()
+    if violations:
+        detail = ", ".join(f"{r['table']}.{r['column']} {r['rule']}: {r['violations']}" for r in violations)
+        raise ConstraintViolation(f"load stopped before writing: {detail}")
+
+
 def load_warehouse(spark: SparkSession, sb: StarBuild, warehouse: str,
                    side_outputs: dict[str, DataFrame] | None = None) -> DataFrame:
     """Build, check and publish the six warehouse tables; return (table, rows, status)."""
     store = TableStore(spark, warehouse)
     store.ensure(WAREHOUSE)
     tables = sb.tables(by_date=True)  # facts numbered once over a checkpoint; check and write reuse it
-    violations = checks.constraint_check(tables).where(F.col("violations") > 0).collect()
-    if violations:
-        detail = ", ".join(f"{r['table']}.{r['column']} {r['rule']}: {r['violations']}" for r in violations)
-        raise ConstraintViolation(f"load stopped before writing: {detail}")
+    stop_on_violations(tables)
     ordered = {name: tables[name].select(*struct_type(WAREHOUSE[name]).fieldNames())
                for name in WAREHOUSE_TABLES}
-    rows = store.write({**ordered, **(side_outputs or {})})
+    rows = store.write({**ordered, **(side_outputs or {})}, by_year=FACT_DATES)
     result = [(name, rows[name], "loaded") for name in WAREHOUSE_TABLES]
     return spark.createDataFrame(result, "table string, rows bigint, status string")
 

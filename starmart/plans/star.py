@@ -321,11 +321,11 @@ class StarBuild:
         Stored this way, each file covers a span of dates, so date filters on
         the stored fact skip whole files and row groups.
         """
-        return with_surrogate_key(self.sales_fact_lines.orderBy("OrderDate"), "SalesKey")
+        return with_surrogate_key(self.sales_fact_lines.orderBy(*SALES_COLUMNS[:4]), "SalesKey")
 
     @cached_property
     def fact_purchases_by_date(self) -> DataFrame:
-        return with_surrogate_key(self.purchase_fact_lines.orderBy("CreationDate"), "PurchaseKey")
+        return with_surrogate_key(self.purchase_fact_lines.orderBy(*PURCHASE_COLUMNS[:4]), "PurchaseKey")
 
     def tables(self, by_date: bool = False) -> dict[str, DataFrame]:
         """The six warehouse tables; ``by_date`` clusters the facts by date for storage."""

@@ -106,6 +106,9 @@ PRIMARY_KEYS = {
     "fact_purchases": "PurchaseKey",
 }
 
+# The date of each fact's lines; facts are stored in one part per year.
+FACT_DATES = {"fact_sales": "OrderDate", "fact_purchases": "CreationDate"}
+
 # Foreign keys: (fact, column) -> (dimension, key).
 FOREIGN_KEYS = {
     ("fact_sales", "CustomerKey"): ("dim_customer", "CustomerID"),

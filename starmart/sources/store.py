@@ -1,24 +1,30 @@
-"""A folder of tables that are replaced as a whole and published together.
+"""A folder of tables that are replaced and published together.
 
-Each write puts every table into a new version folder (``<root>/<table>/
+Each write puts the tables into new version folders (``<root>/<table>/
 run=<id>``) and, only after all of them are written, appends one commit
 record per table to ``<root>/_commits``. Readers take each table's latest
 committed version. A run stopped at any point therefore leaves no visible
 partial table: its folders are never committed, and a rerun writes new
-ones. Old versions stay in place for readers still using them; removing
-them is left to the storage retention policy.
+ones. A table written by year is a list of parts, one folder per year, and a
+later version may keep parts of an earlier one. Old versions stay in place for
+readers still using them; removing them is left to the storage retention
+policy, which must spare folders that the latest commit lists.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmart.session import new_run_id
 
 COMMITS = "_commits"
+COMMIT = "table string, run string, rows bigint, schema string, parts array<struct<year: int, path: string, rows: bigint>>"
+YEAR = "_year"
 
 
 class TableStore:
@@ -31,8 +37,7 @@ class TableStore:
 
     def _commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema("table string, run string, rows bigint").parquet(
-                f"{self.root}/{COMMITS}")
+            return self.spark.read.schema(COMMIT).parquet(f"{self.root}/{COMMITS}")
         except Exception as err:  # no commit yet: the folder does not exist
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return None
@@ -49,28 +54,51 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return name in self.current()
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, years: Sequence[int] | None = None) -> DataFrame:
+        """The latest version of a table; ``years`` limits one written by year to some of its parts."""
         current = self.current()
         if name not in current:
             raise KeyError(f"table {name} has no committed version under {self.root}")
-        return self.spark.read.parquet(self._path(name, current[name][0]))
+        parts = self.parts(name)
+        if parts is None:
+            return self.spark.read.parquet(self._path(name, current[name][0]))
+        schema = StructType.fromJson(json.loads(self._latest(name)["schema"]))
+        paths = [f"{self.root}/{p['path']}" for p in parts if years is None or p["year"] in years]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def write(self, tables: Mapping[str, DataFrame],
-              partition_by: Mapping[str, Sequence[str]] | None = None) -> dict[str, int]:
-        """Write every table as a new version, then publish them all in one commit."""
+    def _latest(self, name: str):
+        return self._commits().where(F.col("table") == name).orderBy(F.desc("run")).first()
+
+    def parts(self, name: str) -> list | None:
+        """The parts (year, path, rows) of a table written by year; None for any other table."""
+        return self._latest(name)["parts"]
+
+    def write(self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, Sequence[str]] | None = None,
+              by_year: Mapping[str, str] | None = None, keep: Mapping[str, Sequence] | None = None) -> dict[str, int]:
+        """Write every table as a new version, then publish them all in one commit.
+
+        ``by_year`` names the date column of tables to be stored in one part per
+        year. ``keep`` lists parts of their earlier versions that stay in use.
+        """
         run = new_run_id()
-        partition_by = partition_by or {}
-        rows = {}
+        partition_by, by_year, keep = partition_by or {}, by_year or {}, keep or {}
+        records = []
         for name, df in tables.items():
+            path, schema, parts = self._path(name, run), df.schema.json(), None
+            columns = partition_by.get(name)
+            if name in by_year:
+                df, columns = df.withColumn(YEAR, F.year(by_year[name])), [YEAR]
             writer = df.write.mode("errorifexists")
-            if partition_by.get(name):
-                writer = writer.partitionBy(*partition_by[name])
-            writer.parquet(self._path(name, run))
-            rows[name] = self.spark.read.parquet(self._path(name, run)).count()
-        record = self.spark.createDataFrame([(n, run, r) for n, r in rows.items()],
-                                            "table string, run string, rows bigint")
+            (writer.partitionBy(*columns) if columns else writer).parquet(path)
+            written = self.spark.read.schema(df.schema).parquet(path)
+            if name in by_year:
+                found = written.groupBy(YEAR).count().orderBy(YEAR).collect()  # one row per year
+                parts = [tuple(p) for p in keep.get(name, ())]
+                parts += [(r[YEAR], f"{name}/run={run}/{YEAR}={r[YEAR]}", r["count"]) for r in found]
+            records.append((name, run, written.count() if parts is None else sum(p[2] for p in parts), schema, parts))
+        record = self.spark.createDataFrame(records, COMMIT)
         record.coalesce(1).write.mode("append").parquet(f"{self.root}/{COMMITS}")
-        return rows
+        return {r[0]: r[2] for r in records}
 
     def ensure(self, schemas: Mapping[str, str]) -> list[str]:
         """Create each missing table, empty, with its declared schema; keep existing ones."""
