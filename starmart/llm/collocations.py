@@ -180,7 +180,7 @@ def _phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame, Data
         ranks.setdefault(lang, {})[word.encode()] = rank
 
     @F.udf("bigint")
-    def word_id(lang: str, word: str) -> int:
+    def word_id(lang, word):
         return known.value.get(lang, {}).get(word.encode()) or _word_name(lang, word.encode())
 
     known = spark.sparkContext.broadcast(ranks)

@@ -115,7 +115,8 @@ def hilbert_shards(df: DataFrame, dimensions: Sequence[str], shards: int, bits:
     Row counts of any two shards differ by one at most. Null dimensions fall
     into the first cell; rows in one cell are ordered by their dimensions and
     a hash of all columns, so equal rows are interchangeable. Every row is
-    carried through whole, whatever its id. An empty table gives no rows.
+    carried through whole, whatever its id; a column of the input that has one
+    of the three names comes back as ``given_<name>``. An empty table gives no rows.
     """
     placed = df.select(F.struct(*df.columns).alias("row"), hilbert_index(_cells(df, dimensions, bits), bits).alias("hilbert"))
     order = ["hilbert", *[F.col("row")[d] for d in dimensions], F.xxhash64("row")]
@@ -130,7 +131,8 @@ def hilbert_shards(df: DataFrame, dimensions: Sequence[str], shards: int, bits:
                 .withColumn("position", F.col("begin") + F.col("number").bitwiseAND((1 << 33) - 1))
                 .withColumn("shard", F.expr(f"(position * {shards}) div {total}").cast("int")))
     first = F.expr(f"(shard * {total}L + {shards - 1}) div {shards}")
-    return numbered.select("row.*", "hilbert", "shard", (F.col("position") - first).alias("slot"))
+    given = [F.col("row")[c].alias(f"given_{c}" if c in ("hilbert", "shard", "slot") else c) for c in df.columns]
+    return numbered.select(*given, "hilbert", "shard", (F.col("position") - first).alias("slot"))
 
 
 def write_shards(placed: DataFrame, path: str) -> None:

@@ -44,3 +44,17 @@ def test_bad_rows_go_without_others_of_their_id(spark, folder):
     good, leaked = prose(3), prose(99)
     assert kept(spark, folder, corpus_pipeline.quality_rules, [(1, good), (1, "short"), (None, "short")]) == [(1, good)]
     assert kept(spark, folder, corpus_pipeline.decontaminate, [(1, good), (1, leaked), (None, leaked)]) == [(1, good)]
+
+
+def test_all_stages_keep_clean_documents_and_their_columns(spark, folder):
+    good, leaked = [prose(k) for k in range(10, 16)], prose(99)
+    rows = [(k, t, k) for k, t in enumerate([*good, good[0], leaked, "short", None])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row long")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, folder)
+        assert docs.columns == ["doc_id", "text", "_row"]
+    packed = corpus_pipeline.run(spark, folder).collect()
+    assert {r["doc_id"] for r in packed} == {r["doc_id"] for r in docs.collect()}
+    assert {r["doc_id"] for r in packed} >= {1, 2, 3, 4, 5} and not {7, 8, 9} & {r["doc_id"] for r in packed}
+    assert all(len(r["ids"]) == r["length"] for r in packed)

@@ -25,3 +25,12 @@ def test_sources_with_a_common_beginning_have_their_own_cells(spark):
     assert len({(r["shard"], r["source"]) for r in placed}) < 9
     cells = docs.select("source", sharding._cells(docs, ["source"], 5)[0].alias("cell")).distinct().collect()
     assert sorted(r["cell"] for r in cells) == [0, 10, 21]
+
+
+def test_columns_with_the_names_of_the_result_are_kept(spark, tmp_path):
+    docs = spark.createDataFrame([(k, -k, "s") for k in range(6)], "slot long, shard long, source string")
+    placed = sharding.hilbert_shards(docs, ["source", "slot"], 2)
+    sharding.write_shards(placed, f"{tmp_path}/named")
+    rows = spark.read.parquet(f"{tmp_path}/named").collect()
+    assert sorted((r["given_slot"], r["given_shard"]) for r in rows) == [(k, -k) for k in range(6)]
+    assert {r["shard"] for r in rows} == {0, 1}
