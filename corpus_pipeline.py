@@ -16,40 +16,44 @@ from starmart.llm import decontamination, lines, packing, quality, simhash
 from starmart.llm.tables import read_table, sent_if_small, stored
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """The documents with a key of their own, ``_row``: a ``doc_id`` can be null or repeated."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "pipeline")
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a key of their own, and its name: a ``doc_id`` can be null or repeated."""
+    key = "_row"
+    while key in docs.columns:
+        key = f"_{key}"
+    return stored(docs.withColumn(key, F.monotonically_increasing_id()), "pipeline"), key
 
 
-def _without(rows: DataFrame, found: DataFrame) -> DataFrame:
-    """The keyed documents whose ``_row`` is not among the ids ``found``, without their keys."""
-    gone = stored(found.select(F.col("id").alias("_row")), "pipeline")
-    return rows.join(sent_if_small(gone, 40), "_row", "left_anti").drop("_row")
+def _without(rows: DataFrame, key: str, found: DataFrame) -> DataFrame:
+    """The keyed documents whose ``key`` is not among the ids ``found``, without their keys."""
+    gone = stored(found.select(F.col("id").alias(key)), "pipeline")
+    return rows.join(sent_if_small(gone, 40), key, "left_anti").drop(key)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are too short, repeat themselves or break a rule learned from the labels."""
-    rows = _keyed(docs)
-    labels = rows.select("_row", "doc_id").join(read_table(spark, folder, "labels"), "doc_id").select("_row", "quality")
-    return _without(rows, quality.quality(rows, labels, key="_row").where("NOT kept"))
+    rows, key = _keyed(docs)
+    labels = rows.select(key, "doc_id").join(read_table(spark, folder, "labels").select("doc_id", "quality"), "doc_id")
+    return _without(rows, key, quality.quality(rows, labels.select(key, "quality"), key=key).where("NOT kept"))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut lines that repeat an earlier line of the corpus, but for a few edits; every document stays."""
-    return lines.without_repeated_lines(_keyed(docs), key="_row").drop("_row")
+    rows, key = _keyed(docs)
+    return lines.without_repeated_lines(rows, key=key).drop(key)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the first in stored order."""
-    rows = _keyed(docs)
-    return _without(rows, simhash.near_duplicates(rows, shingle=4, key="_row").where("id != component"))
+    rows, key = _keyed(docs)
+    return _without(rows, key, simhash.near_duplicates(rows, shingle=4, key=key).where("id != component"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    rows = _keyed(docs)
-    found = decontamination.contamination(rows, read_table(spark, folder, "benchmark"), key="_row")
-    return _without(rows, found.where("n_hit > 0"))
+    rows, key = _keyed(docs)
+    found = decontamination.contamination(rows, read_table(spark, folder, "benchmark"), key=key)
+    return _without(rows, key, found.where("n_hit > 0"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
