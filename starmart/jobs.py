@@ -665,7 +665,7 @@ def stream_revenue_by_month(spark: SparkSession, folder: str, stream_folder: str
     """Monthly revenue kept current over the line stream; returns the latest result."""
     out = _run_stream(sales_stream.start_revenue_by_month, spark, folder, "stream_revenue_by_month",
                       stream_folder, out, checkpoint)
-    return spark.read.parquet(out).orderBy("Year", "Month")
+    return sales_stream.latest_result(spark, out, "Year int, Month int, MonthName string, TotalRevenue decimal(38,4)").orderBy("Year", "Month")
 
 
 def stream_kpi_summary(spark: SparkSession, folder: str, stream_folder: str | None = None,
@@ -673,7 +673,9 @@ def stream_kpi_summary(spark: SparkSession, folder: str, stream_folder: str | No
     """Headline sales figures kept current over the line stream; returns the latest result."""
     out = _run_stream(sales_stream.start_kpi_summary, spark, folder, "stream_kpi_summary", stream_folder, out,
                       checkpoint)
-    return spark.read.parquet(out)
+    empty = reports.kpi_summary(sales_lines_view(raw_star(spark, folder), *FACT_SIDE).where("false"))
+    latest = sales_stream.latest_result(spark, out, empty.schema)
+    return empty if latest.isEmpty() else latest  # before the first line arrives, all figures are 0
 
 
 # ---- exports and databases -------------------------------------------------------------------------

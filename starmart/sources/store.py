@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,35 +43,35 @@ class TableStore:
                 return None
             raise
 
-    def current(self) -> dict[str, tuple[str, int]]:
-        """Latest committed (run, rows) of each table: one small row per table."""
+    def _latest(self) -> dict[str, Row]:
+        """The latest commit record of each table: one small row per table."""
         commits = self._commits()
         if commits is None:
             return {}
-        latest = commits.groupBy("table").agg(F.max_by(F.struct("run", "rows"), "run").alias("c"))
-        return {r["table"]: (r["c"]["run"], r["c"]["rows"]) for r in latest.collect()}
+        latest = commits.groupBy("table").agg(F.max_by(F.struct(*commits.columns), "run").alias("c"))
+        return {r["table"]: r["c"] for r in latest.collect()}
+
+    def current(self) -> dict[str, tuple[str, int]]:
+        """Latest committed (run, rows) of each table."""
+        return {name: (r["run"], r["rows"]) for name, r in self._latest().items()}
 
     def exists(self, name: str) -> bool:
         return name in self.current()
 
     def read(self, name: str, years: Sequence[int] | None = None) -> DataFrame:
         """The latest version of a table; ``years`` limits one written by year to some of its parts."""
-        current = self.current()
-        if name not in current:
+        latest = self._latest().get(name)
+        if latest is None:
             raise KeyError(f"table {name} has no committed version under {self.root}")
-        parts = self.parts(name)
-        if parts is None:
-            return self.spark.read.parquet(self._path(name, current[name][0]))
-        schema = StructType.fromJson(json.loads(self._latest(name)["schema"]))
-        paths = [f"{self.root}/{p['path']}" for p in parts if years is None or p["year"] in years]
+        if latest["parts"] is None:
+            return self.spark.read.parquet(self._path(name, latest["run"]))
+        schema = StructType.fromJson(json.loads(latest["schema"]))
+        paths = [f"{self.root}/{p['path']}" for p in latest["parts"] if years is None or p["year"] in years]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def _latest(self, name: str):
-        return self._commits().where(F.col("table") == name).orderBy(F.desc("run")).first()
-
     def parts(self, name: str) -> list | None:
         """The parts (year, path, rows) of a table written by year; None for any other table."""
-        return self._latest(name)["parts"]
+        return self._latest()[name]["parts"]
 
     def write(self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, Sequence[str]] | None = None,
               by_year: Mapping[str, str] | None = None, keep: Mapping[str, Sequence] | None = None) -> dict[str, int]:

@@ -67,3 +67,12 @@ def test_stream_revenue_and_kpis_match_batch(spark, tmp_path):
     assert rows_of(got.collect()) == rows_of(jobs.revenue_by_month(spark, folder).collect())
     kpi = jobs.stream_kpi_summary(spark, folder, stream, str(tmp_path / "kpi"), str(tmp_path / "kpi_ck"))
     assert rows_of(kpi.collect()) == rows_of(jobs.kpi_summary(spark, folder).collect())
+
+
+def test_results_before_the_first_line_file(spark, tmp_path):
+    empty = str(tmp_path / "nothing")
+    os.makedirs(empty)
+    folder = sf_dir("sf0.001")
+    assert jobs.stream_revenue_by_month(spark, folder, stream_folder=empty).count() == 0
+    row = jobs.stream_kpi_summary(spark, folder, stream_folder=empty).first()
+    assert row["total_orders"] == 0 and row["total_revenue"] == 0
