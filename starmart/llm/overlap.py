@@ -78,11 +78,16 @@ def _name(grams: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(grams.tobytes())).view(np.int64))
 
 
+def _parities(grams: np.ndarray) -> np.ndarray:
+    """256 bits that tell whether an odd number of n-grams falls to each: every n-gram that two sets do not share changes one."""
+    return np.packbits(np.bincount(grams & 255, minlength=256).astype(np.uint8) & 1).view(np.int64)
+
+
 def _fragments(docs: DataFrame, words: int) -> DataFrame:
-    """One row per set and range that holds some of it: ``name``, ``n``, ``fragment`` and its ``grams`` there."""
+    """One row per set and range that holds some of it: ``name``, ``n``, ``fragment``, its ``grams`` there and ``parities``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, sizes, places, parts = [], [], [], []
+            names, sizes, places, parts, parities = [], [], [], [], []
             for text in batch.column(0):
                 grams = ngrams(text.as_py(), words)
                 for k, part in enumerate(np.split(grams, _cuts(grams))):
@@ -91,11 +96,12 @@ def _fragments(docs: DataFrame, words: int) -> DataFrame:
                         places.append(k)
                 names += [_name(grams)] * (len(parts) - len(names))
                 sizes += [len(grams)] * (len(parts) - len(sizes))
+                parities += [_parities(grams)] * (len(parts) - len(parities))
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(sizes, pa.int64()),
-                                              pa.array(places, pa.int32()), _lists(parts)],
-                                             ["name", "n", "fragment", "grams"])
+                                              pa.array(places, pa.int32()), _lists(parts), _lists(parities)],
+                                             ["name", "n", "fragment", "grams", "parities"])
 
-    return docs.mapInArrow(run, "name bigint, n bigint, fragment int, grams array<bigint>")
+    return docs.mapInArrow(run, "name bigint, n bigint, fragment int, grams array<bigint>, parities array<bigint>")
 
 
 def _partnered(named: DataFrame, percent: int) -> DataFrame:
@@ -111,8 +117,8 @@ def _partnered(named: DataFrame, percent: int) -> DataFrame:
 def _keys(parts: DataFrame, percent: int) -> DataFrame:
     """The rarest n-grams of each set, one of which every partner shares.
 
-    Columns: ``name``, ``n``, ``gram``, ``sets`` that hold it, and its ``place`` in
-    the set when rare n-grams come first.
+    Columns: ``name``, ``n``, ``gram``, ``sets`` that hold it, its ``place`` in
+    the set when rare n-grams come first, and the set's ``parities``.
     """
     grams = parts.select("name", "n", F.explode("grams").alias("gram"))
     counts = stored(grams.groupBy("gram").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1"), "overlap")
@@ -124,8 +130,10 @@ def _keys(parts: DataFrame, percent: int) -> DataFrame:
     listed = shared.groupBy("name").agg(F.first("n").alias("n"), F.array_sort(F.collect_list(F.struct("sets", "gram"))).alias("all"))
     own = F.col("n") - F.size("all")
     wanted = (F.floor((100 - percent) * F.col("n") / 100) + 1 - own).cast("int")
-    return (listed.where(wanted > 0).select("name", "n", own.alias("own"), F.posexplode(F.slice("all", F.lit(1), wanted)))
-            .select("name", "n", "col.gram", "col.sets", (F.col("own") + F.col("pos")).alias("place")))
+    parities = parts.groupBy("name").agg(F.first("parities").alias("parities"))
+    return (listed.where(wanted > 0).join(parities, "name")
+            .select("name", "n", "parities", own.alias("own"), F.posexplode(F.slice("all", F.lit(1), wanted)))
+            .select("name", "n", "parities", "col.gram", "col.sets", (F.col("own") + F.col("pos")).alias("place")))
 
 
 def _pairs(keys: DataFrame, groups: DataFrame | None, least: int, most: int, percent: int) -> DataFrame:
@@ -140,12 +148,15 @@ def _pairs(keys: DataFrame, groups: DataFrame | None, least: int, most: int, per
     share = F.col("sets") * (F.col("name") / 2.0 ** 64 + 0.5)
     hubs = keys.where((share >= least) & (share < most)).select(
         "gram", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.col("name").alias("a"),
-        F.col("n").alias("n_a"), F.col("place").alias("place_a"), F.col("group").alias("group_a"))
+        F.col("n").alias("n_a"), F.col("place").alias("place_a"), F.col("group").alias("group_a"),
+        F.col("parities").alias("parities_a"))
     others = keys.select("gram", F.pmod(F.hash("name"), blocks).alias("block"), F.col("name").alias("b"),
-                         F.col("n").alias("n_b"), F.col("place").alias("place_b"), F.col("group").alias("group_b"))
+                         F.col("n").alias("n_b"), F.col("place").alias("place_b"), F.col("group").alias("group_b"), "parities")
+    apart = sum((F.bit_count(F.col("parities")[k].bitwiseXOR(F.col("parities_a")[k])) for k in range(4)), F.lit(0))
     met = hubs.join(others, ["gram", "block"]).where(
         (F.col("a") < F.col("b")) & (F.col("group_a") != F.col("group_b"))
-        & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
+        & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+        & _enough((F.col("n_a") + F.col("n_b") - apart) / 2, percent))
     # nothing before the first n-gram that both have is shared
     first = met.groupBy("a", "b").agg(F.count(F.lit(1)).alias("met"), F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b"),
                                       F.min("place_a").alias("place_a"), F.min("place_b").alias("place_b"))
