@@ -29,7 +29,8 @@ LENGTH = 4096
 SENTENCE_CUT = 8  # penalty of a cut at a sentence end inside a document, in padded tokens
 FORCED_CUT = 256  # penalty of a cut inside a sentence
 BLOCK = 64 * LENGTH  # ids that one run of the dynamic program looks at
-KEPT_WORDS = 150_000  # encoded words, and parts of words, in each of the two generations that a worker keeps
+KEPT_WORDS = 220_000  # encoded words in each of the two generations that a worker keeps
+KEPT_PARTS = 180_000  # and parts of words
 KEPT_CHARS = 64  # longer words are not kept
 SPACING = 16  # least ids between sentence ends that are offered as cuts
 _PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
@@ -43,16 +44,17 @@ class Known:
     one, and what was old and not asked for since is forgotten.
     """
 
-    def __init__(self, make):
-        self.make = make
+    def __init__(self, make, most: int):
+        self.make, self.most = make, most
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
 
     def find(self, text: str) -> bytes:
-        value = self.young.get(text) or self.old.get(text) or self.make(text)
+        young = self.young
+        value = young.get(text) or self.old.get(text) or self.make(text)
         if len(text) <= KEPT_CHARS:
-            if len(self.young) >= KEPT_WORDS:
-                self.old, self.young = self.young, {}
+            if len(young) >= self.most:
+                self.old, self.young = young, {}
             self.young[text] = value
         return value
 
@@ -71,10 +73,13 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.merge = self.tokenizer.model.tokenize
         self.split = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
-        self.added = [t["content"] for t in parts["added_tokens"]]
+        self.direct = all(re.search(r"[^A-Za-z,.;:!?]", t["content"]) for t in parts["added_tokens"])
+        added = "|".join(re.escape(t["content"]) for t in parts["added_tokens"])
+        self.added = re.compile(added or "(?!)").search  # finds texts that the tokenizer takes whole
         self.letters = _byte_letters()
-        self.parts = Known(self._part)
-        self.words = Known(self._word)
+        self.marks = "".join(m for m in ",.;:!?" if self.split(f"ab{m}") == ["ab", m])  # parts of their own behind letters
+        self.parts = Known(self._part, KEPT_PARTS)
+        self.words = Known(self._word, KEPT_WORDS)
         vocabulary = self.tokenizer.get_vocab()
         self.stops = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that end a sentence
         self.stops[[i for t, i in vocabulary.items() if t.removesuffix("</w>")[-1:] in (".", "!", "?")]] = True
@@ -84,7 +89,12 @@ class WordEncoder:
         return array("I", [t.id for t in self.merge(letters)]).tobytes()
 
     def _word(self, word: str) -> bytes:
-        if _PLAIN.fullmatch(word) and not any(t in word for t in self.added):
+        body = word[:-1] if word[-1] in self.marks else word
+        if self.direct and body.isalpha() and body.isascii():  # one run of letters, as most words are: no need to search for parts
+            get, find = self.parts.young.get, self.parts.find
+            ids = get(part := body.lower()) or find(part)
+            return ids if body is word else ids + (get(word[-1]) or find(word[-1]))
+        if _PLAIN.fullmatch(word) and not self.added(word):
             get, find = self.parts.young.get, self.parts.find
             return b"".join([get(part) or find(part) for part in self.split(word.lower())])
         return self._whole(word)
