@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.coerce import whole_number
-from starmart.operators import analytics, checks, cube, reports
+from starmart.operators import analytics, checks, cube, purchasing, reports
 from starmart.operators import cube_query as cubes
 from starmart.operators.calendar import dim_date as calendar_days
 from starmart.operators.views import labelled_sales_cells
@@ -347,6 +347,30 @@ def approx_freight_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_freight_quantiles(star(spark, folder).sales_fact_lines)
 
 
+# ---- buying and selling ------------------------------------------------------------------------
+
+def reorder_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Products whose stock, with what is on order, has fallen to their reorder level."""
+    return purchasing.reorder_list(raw_star(spark, folder).product_stock)
+
+
+def purchase_lead_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from a purchase's creation to its expected and its received date, per supplier."""
+    sb = raw_star(spark, folder)
+    return purchasing.purchase_lead_times(sb.purchase_deliveries, sb.dim_supplier)
+
+
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """For each product, the five others most often bought in the same order."""
+    return purchasing.bought_together(raw_star(spark, folder).baskets)
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer with sales, scored by how recently, how often and for how much they buy."""
+    sb = star(spark, folder)
+    return purchasing.customer_segments(sb.sales_fact_lines, sb.dim_customer)
+
+
 # ---- cube ------------------------------------------------------------------------------------
 
 def cube_query(spark: SparkSession, folder: str, group: str = "sales", attributes: Sequence[str] = ("City", "JobTitle"),
@@ -428,6 +452,18 @@ def cube_members(spark: SparkSession, folder: str) -> DataFrame:
     })
 
 
+def cube_attribute_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Members of every descriptive attribute of the cube's dimensions, to browse and filter by."""
+    sb = star(spark, folder)
+    person = ("FirstName", "LastName", "City", "CountryRegion")
+    return cube.attribute_members({
+        "customer": (sb.dim_customer, person),
+        "supplier": (sb.dim_supplier, person),
+        "product": (sb.dim_product, ("ProductCode", "Category", "StandardCost", "ListPrice", "ReorderLevel")),
+        "employee": (sb.dim_employee, ("Company", "FirstName", "JobTitle")),
+    })
+
+
 def cube_sales_lines(spark: SparkSession, folder: str, where=None) -> DataFrame:
     """The sales fact as its own cube dimension: each sales key with its three foreign keys.
 

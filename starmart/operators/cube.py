@@ -9,7 +9,8 @@ sums, so they are not additive, exactly as the cube defines them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -167,6 +168,19 @@ def cube_members(dims: dict[str, tuple[DataFrame, str, str]]) -> DataFrame:
     return ranked.withColumn("position", F.col("position").cast("bigint"))
 
 
+def attribute_members(dims: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
+    """Distinct values of each listed attribute of each dimension, as text, with the number of rows that have them.
+
+    Each dimension is read once: its rows are turned into (attribute, value)
+    pairs that every task counts before the shuffle. NULL is a member too.
+    """
+    parts = [table.select(F.lit(name).alias("dimension"), F.inline(F.array(*[
+        F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("member")) for a in attributes])))
+        .groupBy("dimension", "attribute", "member").agg(F.count(F.lit(1)).alias("members"))
+        for name, (table, attributes) in dims.items()]
+    return reduce(DataFrame.unionByName, parts).orderBy("dimension", "attribute", "member")
+
+
 def sales_summary(fact: DataFrame) -> DataFrame:
     """The stored sales summary: additive measures at (Month, Product, Customer, Employee)."""
     cells = sales_cells(fact, [F.trunc(F.to_date("OrderDate"), "month").alias("Month"),

@@ -286,10 +286,14 @@ class StarBuild:
     @cached_property
     def purchase_lines(self) -> DataFrame:
         """Source A purchase lines joined to their headers, before any line is dropped."""
+        return self._purchase_lines({})
+
+    def _purchase_lines(self, further: dict[str, str]) -> DataFrame:
+        """The joined purchase lines, with ``further`` columns of the line or its header by their new names."""
         headers = self.src["hq_purchase_orders"].select(
-            "purchase_order_id", "supplier_id", "created_by", "creation_date")
+            "purchase_order_id", "supplier_id", "created_by", "creation_date", "expected_date")
         lines = (self.src["hq_purchase_details"]
-                 .select("purchase_order_id", "product_id", "quantity", "unit_cost")
+                 .select("purchase_order_id", "product_id", "quantity", "unit_cost", "date_received")
                  .join(headers, "purchase_order_id", "inner"))
         cost = _money("unit_cost")
         return select_as(lines, {
@@ -297,12 +301,23 @@ class StarBuild:
             "CreationDate": "creation_date", "SupplierKey": "supplier_id",
             "EmployeeKey": F.coalesce(whole_number("created_by"), F.lit(0).cast("bigint")),
             "ProductKey": "product_id", "Quantity": "quantity", "UnitCost": cost,
-            "TotalPurchaseCost": line_purchase_cost(cost, F.col("quantity"))})
+            "TotalPurchaseCost": line_purchase_cost(cost, F.col("quantity")), **further})
+
+    def classify_purchases(self, lines: DataFrame) -> DataFrame:
+        """Add ``reason``: why the load drops the line (NULL when it is loaded)."""
+        return classify_lines(lines, "SupplierKey", self.supplier_members, self.product_members,
+                              ["CreationDate", "SupplierKey", "ProductKey"])
 
     @cached_property
     def purchases_classified(self) -> DataFrame:
-        return classify_lines(self.purchase_lines, "SupplierKey", self.supplier_members, self.product_members,
-                              ["CreationDate", "SupplierKey", "ProductKey"])
+        return self.classify_purchases(self.purchase_lines)
+
+    @cached_property
+    def purchase_deliveries(self) -> DataFrame:
+        """The loaded purchase lines with the dates they were expected and received, which the fact leaves out."""
+        lines = self._purchase_lines({"ExpectedDate": "expected_date", "ReceivedDate": "date_received"})
+        return self.classify_purchases(lines).where(F.col("reason").isNull()).select(
+            "SupplierKey", "CreationDate", "ExpectedDate", "ReceivedDate")
 
     @cached_property
     def purchase_fact_lines(self) -> DataFrame:
@@ -312,6 +327,39 @@ class StarBuild:
     def fact_purchases(self) -> DataFrame:
         return with_surrogate_key(self.purchase_fact_lines, "PurchaseKey")
 
+    # ---- stock and baskets ---------------------------------------------------------------
+
+    @cached_property
+    def product_stock(self) -> DataFrame:
+        """What is on hand and on order of each product: (ProductID, ProductName, ReorderLevel, discontinued, on_hand, on_order).
+
+        Source A keeps no stock figure: it follows from the purchases posted to
+        inventory less the lines sold. Source B states both figures.
+        """
+        quantity = F.col("quantity").cast("bigint")
+        posted = F.coalesce("posted_to_inventory", F.lit(False))
+        none = F.lit(0).cast("bigint")
+        moves = (self.src["hq_purchase_details"]
+                 .select("product_id", F.when(posted, quantity).alias("on_hand"), F.when(~posted, quantity).alias("on_order"))
+                 .unionByName(self.src["hq_order_details"].select("product_id", (-quantity).alias("on_hand"), none.alias("on_order")))
+                 .groupBy(F.col("product_id").alias("id")).agg(F.sum("on_hand").alias("on_hand"), F.sum("on_order").alias("on_order")))
+        a = select_as(self.src["hq_products"].join(moves, "id", "left"), {
+            "ProductID": "id", "ProductName": "product_name", "ReorderLevel": "reorder_level", "discontinued": "discontinued",
+            "on_hand": F.coalesce("on_hand", none), "on_order": F.coalesce("on_order", none)})
+        b = select_as(self.src["br_products"], {
+            "ProductID": F.col("ProductID") + self.product_offset, "ProductName": "ProductName", "ReorderLevel": "ReorderLevel",
+            "discontinued": "Discontinued", "on_hand": F.coalesce(F.col("UnitsInStock").cast("bigint"), none),
+            "on_order": F.coalesce(F.col("UnitsOnOrder").cast("bigint"), none)})
+        return union_sources(a, b).where(F.col("ProductID").isNotNull())
+
+    @cached_property
+    def baskets(self) -> DataFrame:
+        """Each known product of each order once: (source, OrderID, ProductID). Order numbers are per source."""
+        a = select_as(self.src["hq_order_details"], {"source": F.lit("A"), "OrderID": "order_id", "ProductID": "product_id"})
+        b = select_as(self.src["br_order_details"], {
+            "source": F.lit("B"), "OrderID": "OrderID", "ProductID": F.col("ProductID") + self.product_offset})
+        return a.unionByName(b).join(self.product_members, "ProductID", "left_semi").distinct().select("source", "OrderID", "ProductID")
+
     # ---- the six tables ----------------------------------------------------------------
 
     @cached_property
