@@ -26,9 +26,9 @@ from starmart.operators.views import sales_view as _sales_view
 from starmart.plans import load, update
 from starmart.plans.star import StarBuild
 from starmart.plans.stored import StoredStar
-from starmart.schemas import FOREIGN_KEYS, PRIMARY_KEYS
+from starmart.schemas import FACT_DATES, FOREIGN_KEYS, PRIMARY_KEYS, WAREHOUSE
 from starmart.session import new_run_id, work_folder
-from starmart.sources import csv_exports, jdbc
+from starmart.sources import catalog, csv_exports, jdbc
 from starmart.sources.store import TableStore
 from starmart.sources.tables import Sources, read_sources
 from starmart.streaming import sales_stream
@@ -599,6 +599,17 @@ def _side_outputs(sb: StarBuild) -> dict[str, DataFrame]:
     return {"rejected_customers": lost_customers(sb.src), "quarantine": dropped_lines(sb)}
 
 
+def warehouse_catalog(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Load the warehouse, publish its six tables by name for plain SQL, and describe every column.
+
+    The names are views in the session's current database. They follow every later load into ``warehouse``.
+    """
+    warehouse = warehouse or work_folder(spark, "warehouse")
+    load_warehouse(spark, folder, warehouse)
+    catalog.publish(spark, warehouse, WAREHOUSE, by_year=FACT_DATES)
+    return catalog.data_dictionary(spark, WAREHOUSE)
+
+
 def load_from_csv(spark: SparkSession, csv_folder: str, warehouse: str | None = None) -> DataFrame:
     """Load the warehouse from CSV exports alone, under either of the names that source B gives its columns.
 

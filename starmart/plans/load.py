@@ -33,7 +33,7 @@ def load_warehouse(spark: SparkSession, sb: StarBuild, warehouse: str,
                    side_outputs: dict[str, DataFrame] | None = None) -> DataFrame:
     """Build, check and publish the six warehouse tables; return (table, rows, status)."""
     store = TableStore(spark, warehouse)
-    store.ensure(WAREHOUSE)
+    store.ensure(WAREHOUSE, by_year=FACT_DATES)
     tables = sb.tables(by_date=True)  # facts numbered once over a checkpoint; check and write reuse it
     stop_on_violations(tables)
     ordered = {name: tables[name].select(*struct_type(WAREHOUSE[name]).fieldNames())

@@ -100,10 +100,10 @@ class TableStore:
         record.coalesce(1).write.mode("append").parquet(f"{self.root}/{COMMITS}")
         return {r[0]: r[2] for r in records}
 
-    def ensure(self, schemas: Mapping[str, str]) -> list[str]:
-        """Create each missing table, empty, with its declared schema; keep existing ones."""
+    def ensure(self, schemas: Mapping[str, str], by_year: Mapping[str, str] | None = None) -> list[str]:
+        """Create each missing table, empty, with its declared schema; keep existing ones. ``by_year`` is as for ``write``."""
         current = self.current()
         missing = {n: s for n, s in schemas.items() if n not in current}
         if missing:
-            self.write({n: self.spark.createDataFrame([], s) for n, s in missing.items()})
+            self.write({n: self.spark.createDataFrame([], s) for n, s in missing.items()}, by_year=by_year)
         return sorted(missing)
