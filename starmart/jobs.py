@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.coerce import whole_number
-from starmart.operators import analytics, checks, cube, purchasing, reports
+from starmart.operators import analytics, checks, cube, fifo, forecast, purchasing, reports
 from starmart.operators import cube_query as cubes
 from starmart.operators.calendar import dim_date as calendar_days
 from starmart.operators.views import labelled_sales_cells
@@ -371,6 +371,17 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     return purchasing.customer_segments(sb.sales_fact_lines, sb.dim_customer)
 
 
+def fifo_margin(spark: SparkSession, folder: str) -> DataFrame:
+    """Gross margin per product and year, with the units sold costed first in, first out."""
+    sb = star(spark, folder)
+    return fifo.fifo_margin(sb.sales_fact_lines, sb.purchase_fact_lines, sb.dim_product)
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Units each product is expected to sell in each of the next three months, with the last three as a test."""
+    return forecast.demand_forecast(star(spark, folder).sales_fact_lines)
+
+
 # ---- cube ------------------------------------------------------------------------------------
 
 def cube_query(spark: SparkSession, folder: str, group: str = "sales", attributes: Sequence[str] = ("City", "JobTitle"),

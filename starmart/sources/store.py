@@ -25,6 +25,7 @@ from starmart.session import new_run_id
 COMMITS = "_commits"
 COMMIT = "table string, run string, rows bigint, schema string, parts array<struct<year: int, path: string, rows: bigint>>"
 YEAR = "_year"
+NO_YEAR = "__HIVE_DEFAULT_PARTITION__"  # how Spark names the folder of rows without a date
 
 
 class TableStore:
@@ -94,7 +95,7 @@ class TableStore:
             if name in by_year:
                 found = written.groupBy(YEAR).count().orderBy(YEAR).collect()  # one row per year
                 parts = [tuple(p) for p in keep.get(name, ())]
-                parts += [(r[YEAR], f"{name}/run={run}/{YEAR}={r[YEAR]}", r["count"]) for r in found]
+                parts += [(r[YEAR], f"{name}/run={run}/{YEAR}={NO_YEAR if r[YEAR] is None else r[YEAR]}", r["count"]) for r in found]
             records.append((name, run, written.count() if parts is None else sum(p[2] for p in parts), schema, parts))
         record = self.spark.createDataFrame(records, COMMIT)
         record.coalesce(1).write.mode("append").parquet(f"{self.root}/{COMMITS}")
