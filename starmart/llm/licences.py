@@ -1,37 +1,27 @@
-"""Licence scans: lines and whole texts compared with licence statements.
+"""Licence scans: runs of neighbouring lines and sentences compared with licence statements.
 
 Both sides are reduced to sets of word pairs and compared by the Dice
-coefficient, twice the shared pairs over all pairs. It can only reach the
-threshold for sets of similar size, so statements of another size are ruled
-out before any comparison, and the rest meet over shared word pairs.
+coefficient, twice the shared pairs over all pairs. To reach the threshold, a
+run must hold most of a statement's pairs, so it holds some of the statement's
+longest words. Texts without enough of them are ruled out at once, and in the
+others only runs of similar length are compared.
 """
 
 from __future__ import annotations
 
+import json
+from fractions import Fraction
+from math import ceil, floor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import stored
+from starmart.llm.licence_texts import STATEMENTS
 
 MIN_DICE = 0.8
-
-#: Licence and statement, as found in texts that are offered under it.
-STATEMENTS = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except '
-                   "in compliance with the License."),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-            "that the following conditions are met:"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            'associated documentation files (the "Software"), to deal in the Software without restriction.'),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-]
+STRETCH = 1024  # lines and sentences of a long text that are looked at together
+_SENTENCE_END = r"(?<=[.!?:;])\s+"
+_KNOWN = "array<struct<licence: string, least: int, most: int, need: int, cues: array<string>, pairs: array<string>>>"
 
 
 def statements(spark: SparkSession) -> DataFrame:
@@ -43,41 +33,104 @@ def _words(text: Column) -> Column:
 
 
 def _pairs(words: Column) -> Column:
-    """Distinct pairs of neighbouring words; none for a single word."""
-    return F.when(F.size(words) < 2, F.array().cast("array<string>")).otherwise(F.array_distinct(F.transform(
-        F.sequence(F.lit(0), F.size(words) - 2), lambda i: F.concat(F.get(words, i), F.lit(" "), F.get(words, i + 1)))))
+    """Pairs of neighbouring words, repeats included; none for a single word."""
+    return F.when(F.size(words) < 2, F.array().cast("array<string>")).otherwise(F.transform(
+        F.sequence(F.lit(0), F.size(words) - 2), lambda i: F.concat(F.get(words, i), F.lit(" "), F.get(words, i + 1))))
+
+
+def _cues(pairs: list[str], missing: int) -> tuple[list[str], int]:
+    """The longest words, in half of the pairs or more, and how many of them a text with all but ``missing`` pairs must hold."""
+    split = [set(p.split(" ")) for p in pairs]
+    cues: list[str] = []
+    for word in sorted(set().union(*split), key=lambda w: (-len(w), w)):
+        cues.append(word)
+        covered = sum(not p.isdisjoint(cues) for p in split)
+        if covered > max(missing, len(pairs) / 2):
+            break
+    left, need = covered - missing, 0
+    for most in sorted((sum(w in p for p in split) for w in cues), reverse=True):
+        if left <= 0:
+            break
+        left, need = left - most, need + 1
+    return cues, need
+
+
+def _prepared(templates: DataFrame, min_dice: float) -> list[dict]:
+    """The statements with the bounds and cues that rule out most texts."""
+    threshold = Fraction(str(min_dice))
+    ratio = threshold / (2 - threshold)
+    words = _words(F.lower("statement"))
+    known = []
+    for t in templates.select("licence", F.size(words).alias("n"), F.array_distinct(_pairs(words)).alias("pairs")).collect():
+        if t["pairs"]:
+            cues, need = _cues(t["pairs"], len(t["pairs"]) - ceil(len(t["pairs"]) * ratio))
+            known.append({"licence": t["licence"], "least": ceil(t["n"] * ratio), "most": floor(t["n"] / ratio), "need": need,
+                          "cues": cues, "pairs": t["pairs"]})
+    return known
 
 
 def licence_scan(docs: DataFrame, templates: DataFrame, key: str = "doc_id", text: str = "text",
                  min_dice: float = MIN_DICE) -> DataFrame:
-    """Licence statements in the texts: ``id``, ``line_no``, ``licence`` and ``dice``.
+    """Licence statements in the texts: ``id``, ``line_no``, ``last_line``, ``licence`` and ``dice``.
 
-    ``templates`` has the columns ``licence`` and ``statement``. Each line, and
-    each text of several lines as a whole (``line_no`` -1), is given the
-    licence it resembles most, if it reaches ``min_dice``; of equals, the first
-    by name. Null and empty texts hold none. Rows that repeat an id are
-    scanned one by one. Other columns are ignored.
+    ``templates`` has the columns ``licence`` and ``statement``; it travels with
+    the plan, so it should hold hundreds of statements, not millions. Lines are
+    cut into sentences, and every run of neighbouring ones with about as many
+    words as a statement is compared with it. Of runs that overlap, the one
+    most like its statement stays; of equals the longest, then the first, then
+    the first licence by name. Null and empty texts hold none, and an empty
+    table on either side gives no rows. Rows that repeat an id are scanned one
+    by one. Other columns are ignored.
     """
-    known = stored(templates.select("licence", F.monotonically_increasing_id().alias("template"),
-                                    _pairs(_words(F.lower("statement"))).alias("pairs"))
-                   .select("licence", "template", F.size("pairs").alias("size"), F.explode("pairs").alias("pair")), "licences")
-    least, most = known.agg(F.min("size"), F.max("size")).first()
-    if not most:
-        least = most = 0
-    ratio = min_dice / (2 - min_dice)
-    lines = F.transform(F.split(F.lower(F.col(text)), "\n"), lambda line, k: F.struct(k.alias("line_no"), _words(line).alias("words")))
-    whole = F.struct(F.lit(-1).alias("line_no"), F.flatten(F.col("lines.words")).alias("words"))
-    units = F.when(F.size("lines") > 1, F.concat("lines", F.array(whole))).otherwise(F.col("lines"))
-    # a text of n words has n - 1 pairs at most; repeated ones count once
-    fitting = F.filter(units, lambda u: F.size(u["words"]) > least * ratio)
-    scanned = (docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("id"), lines.alias("lines"))
-               .select("row", "id", F.explode(fitting).alias("u"))
-               .select("row", "id", "u.line_no", _pairs(F.col("u.words")).alias("pairs"))
-               .where(F.size("pairs").between(least * ratio, most / ratio))
-               .select("row", "id", "line_no", F.size("pairs").alias("n"), F.explode("pairs").alias("pair")))
-    shared = (scanned.join(known, "pair").where(F.col("n").between(F.col("size") * ratio, F.col("size") / ratio))
-              .groupBy("row", "id", "line_no", "n", "licence", "template", "size").agg(F.count(F.lit(1)).alias("shared")))
-    dice = 2 * F.col("shared") / (F.col("n") + F.col("size"))
-    return (shared.withColumn("dice", dice).where(F.col("dice") >= min_dice).groupBy("row", "id", "line_no")
-            .agg(F.min(F.struct((-F.col("dice")).alias("less"), "licence")).alias("best"))
-            .select("id", "line_no", "best.licence", (-F.col("best.less")).alias("dice")))
+    known = _prepared(templates, min_dice)
+    reach = max((t["most"] for t in known), default=1)
+    every = F.from_json(F.lit(json.dumps(known)), _KNOWN)
+    cues = F.from_json(F.lit(json.dumps(sorted({c for t in known for c in t["cues"]}))), "array<string>")
+
+    # explode_outer keeps each result for the next step, instead of working it out again wherever it is used
+    lowered = docs.select(F.col(key).alias("id"), F.lower(F.col(text)).alias("text"))
+    held = lowered.select("id", "text", F.explode_outer(F.filter(
+        F.array(F.array_intersect(_words(F.col("text")), cues)), lambda h: F.size(h) > 0)).alias("held")).where("held IS NOT NULL")
+    likely = held.select("id", "text", F.explode_outer(F.filter(F.array(F.filter(
+        every, lambda t: F.size(F.array_intersect(F.col("held"), t["cues"])) >= t["need"])), lambda ts: F.size(ts) > 0)).alias("likely"))
+    parts = F.flatten(F.transform(F.split("text", "\n"), lambda line, k: F.transform(
+        F.split(line, _SENTENCE_END), lambda s: F.struct(k.alias("line"), F.slice(_words(s), 1, reach + 1).alias("words")))))
+    cut = likely.where("likely IS NOT NULL").select("id", "likely", F.explode_outer(F.array(
+        F.filter(parts, lambda p: F.size(p["words"]) > 0))).alias("parts"))
+
+    # a stretch also holds what may overlap the runs that begin in it
+    def lead(k: Column) -> Column:
+        return F.least(k * STRETCH, F.lit(reach))
+
+    stretches = F.transform(F.sequence(F.lit(0), F.floor((F.size("parts") - 1) / STRETCH).cast("int")), lambda k: F.struct(
+        lead(k).alias("lead"), F.slice("parts", k * STRETCH - lead(k) + 1, lead(k) + STRETCH + 2 * reach).alias("parts")))
+    rows = cut.where(F.size("parts") > 0).select("id", "likely", F.explode_outer(stretches).alias("s"))
+    sizes = F.transform("s.parts", lambda p: F.size(p["words"]))
+    ends = F.aggregate(sizes, F.array(F.lit(0)), lambda ends, n: F.array_append(ends, F.element_at(ends, -1) + n))
+    rows = rows.select("id", "likely", "s.lead", F.col("s.parts.line").alias("lines"), F.explode_outer(F.array(
+        F.struct(ends.alias("ends"), F.flatten("s.parts.words").alias("words")))).alias("w"))
+    rows = rows.select("id", "likely", "lead", "lines", F.col("w.ends").alias("ends"), F.explode_outer(F.array(_pairs(F.col("w.words")))).alias("pairs"))
+    return _found(rows, min_dice)
+
+
+def _found(rows: DataFrame, min_dice: float) -> DataFrame:
+    """The best runs of each stretch. ``ends`` holds 0 and the number of words up to the end of each part."""
+    def run(t: Column, first: Column, begin: Column, end: Column) -> Column:
+        pairs = F.slice("pairs", begin + 1, end - begin - 1)
+        dice = 2 * F.size(F.array_intersect(pairs, t["pairs"])) / (F.size(F.array_distinct(pairs)) + F.size(t["pairs"]))
+        return F.struct((-dice).alias("less"), (begin - end).alias("longer"), begin.alias("begin"), t["licence"].alias("licence"),
+                        end.alias("end"), first.alias("first"))
+
+    def runs(t: Column) -> Column:
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.size("lines") - 1), lambda first: F.transform(
+            F.filter(F.slice("ends", first + 2, t["most"]), lambda e: (e - F.get("ends", first)).between(F.greatest(t["least"], F.lit(2)), t["most"])),
+            lambda end: run(t, first, F.get("ends", first), end))))
+
+    alike = F.flatten(F.transform("likely", lambda t: F.filter(runs(t), lambda r: r["less"] <= -min_dice)))
+    kept = rows.select("id", "lead", "lines", "ends", F.explode_outer(F.array(F.array_distinct(alike))).alias("runs"))
+    best = F.filter("runs", lambda r: ~F.exists("runs", lambda o: (o["begin"] < r["end"]) & (r["begin"] < o["end"]) & (o < r)))
+    return (kept.select("id", "lead", "lines", "ends", F.explode(best).alias("r"))
+            .where((F.col("r.first") >= F.col("lead")) & (F.col("r.first") < F.col("lead") + STRETCH))
+            .select("id", F.get("lines", F.col("r.first")).alias("line_no"),
+                    F.get("lines", F.array_position("ends", F.col("r.end")).cast("int") - 2).alias("last_line"),
+                    "r.licence", (-F.col("r.less")).alias("dice")))

@@ -1,0 +1,79 @@
+"""Licence scans: wrapped notices, full texts, and a brute-force comparison of all runs. The texts are made up for the tests."""
+
+from __future__ import annotations
+
+import random
+import re
+import textwrap
+
+import pytest
+
+from starmart.llm import licences
+from starmart.llm.licence_texts import STATEMENTS
+
+PROSE = "The river runs past the mill. Nobody has seen the miller since spring; his boat lies in the reeds."
+
+
+def _scan(spark, texts, templates=None):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    known = licences.statements(spark) if templates is None else spark.createDataFrame(templates, "licence string, statement string")
+    return sorted(tuple(r) for r in licences.licence_scan(docs, known).collect())
+
+
+def test_every_statement_is_found_inside_other_text(spark):
+    texts = []
+    for _, statement in STATEMENTS:
+        wrapped = "\n".join(" * " + line for line in textwrap.wrap(statement, 72))
+        texts += [f"{PROSE}\nCopyright (c) 2020 A. Person\n\n{wrapped}\n\n{PROSE}", f"{PROSE} {statement} {PROSE}"]
+    found = _scan(spark, texts)
+    for k in range(len(texts)):
+        mine = [r for r in found if r[0] == k]
+        assert [r[3] for r in mine] == [STATEMENTS[k // 2][0]], (k, mine)
+        if k % 2 == 0:
+            assert mine[0][1] == 3 and mine[0][2] == texts[k].count("\n") - 2
+
+
+def test_runs_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(licences, "STRETCH", 7)
+    chance = random.Random(8)
+    templates = [("X", "alpha beta gamma delta epsilon"), ("Y", "beta gamma. delta zeta eta theta iota kappa"), ("Z", "gamma")]
+    vocabulary = " ".join(s for _, s in templates).replace(".", "").split()
+
+    def statement():
+        words = chance.choice(templates)[1].split()
+        words[chance.randrange(len(words))] = chance.choice(vocabulary)
+        return chance.choice(" \n").join(words)
+
+    texts = [chance.choice([". ", "\n"]).join(statement() for _ in range(chance.randint(1, 30))) for _ in range(40)]
+    assert _scan(spark, texts, templates) == sorted(r for k, text in enumerate(texts) for r in _brute_force(k, text, templates))
+
+
+def _brute_force(key, text, templates):
+    def pairs(words):
+        return set(zip(words, words[1:]))
+
+    parts = [(k, re.findall(r"\w+", s)) for k, line in enumerate(text.split("\n")) for s in re.split(r"(?<=[.!?:;])\s+", line)]
+    parts = [p for p in parts if p[1]]
+    runs = set()
+    for licence, statement in templates:
+        known = re.findall(r"\w+", statement)
+        for i in range(len(parts)):
+            for j in range(i, len(parts)):
+                words = [w for _, ws in parts[i:j + 1] for w in ws]
+                if len(known) > 1 and 2 * len(known) <= 3 * len(words) and 2 * len(words) <= 3 * len(known):
+                    a, b = pairs(words), pairs(known)
+                    dice = 2 * len(a & b) / (len(a) + len(b))
+                    if dice >= licences.MIN_DICE:
+                        begin = sum(len(ws) for _, ws in parts[:i])
+                        runs.add((-dice, -len(words), begin, licence, begin + len(words), parts[i][0], parts[j][0]))
+    return [(key, r[5], r[6], r[3], -r[0]) for r in runs if not any(o[2] < r[4] and r[2] < o[4] and o < r for o in runs)]
+
+
+@pytest.mark.parametrize("texts, templates", [([], None), ([None, "", "\n\n", "...", "licensed"], None), ([PROSE], []), ([PROSE], [("A", None), (None, "")])])
+def test_nothing_to_find(spark, texts, templates):
+    assert _scan(spark, texts, templates) == []
+
+
+def test_repeated_and_very_long_texts(spark):
+    long = "\n".join([PROSE * 50] * 400 + ["Released under the MIT License."] + ["word " * 50_000])
+    assert _scan(spark, [long, long]) == [(k, 400, 400, "MIT", 1.0) for k in range(2)]

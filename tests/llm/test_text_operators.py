@@ -235,7 +235,7 @@ def test_curve_steps_to_neighbours(spark):
 
 def test_licences(spark, docs):
     found = licences.licence_scan(docs, licences.statements(spark)).collect()
-    assert [(r["id"], r["line_no"], r["licence"], r["dice"]) for r in found] == [(11, 0, "MIT", 1.0)]
+    assert [tuple(r) for r in found] == [(11, 0, 0, "MIT", 1.0)]
 
 
 def test_archives_with_records_inside_pages(spark, tmp_path):
