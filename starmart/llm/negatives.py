@@ -118,13 +118,15 @@ def _negatives(block: Block, ids, labels, anchor, count: int, low: int, high: in
 
 
 def _scan(blocks: DataFrame, anchors: DataFrame, search, *options) -> DataFrame:
-    """Every block of anchors against every block of rows: ``anchor, other, score, limit`` of what ``search`` finds."""
+    """Every block of anchors against every block of rows: ``anchor, other, score, limit`` of what ``search`` finds.
+
+    The blocks of rows are dealt over parts and every part gets its own copy of the anchors. The copies are
+    shuffled, never broadcast: their files look small, but all copies together would have to fit the driver.
+    """
     kind = blocks.schema["ids"].dataType.elementType.simpleString()
-    spread = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    names = [r["name"] for r in anchors.select("name").collect()]  # one per ROWS anchors
-    left = blocks.select("ids", "labels", "data", F.pmod(F.xxhash64("name"), F.lit(spread)).alias("part"),
-                         F.explode(F.lit(names).cast("array<bigint>")).alias("with"))
-    right = anchors.select(F.col("name").alias("with"), F.explode(F.lit(list(range(spread))).cast("array<bigint>")).alias("part"),
+    spread = max(1, min(int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")), blocks.count()))
+    left = blocks.select("ids", "labels", "data", F.pmod(F.xxhash64("name"), F.lit(spread)).alias("part"))
+    right = anchors.select(F.explode(F.lit(list(range(spread))).cast("array<bigint>")).alias("part"),
                            F.struct("ids", "labels", "limits", "data").alias("anchors"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +144,7 @@ def _scan(blocks: DataFrame, anchors: DataFrame, search, *options) -> DataFrame:
                         [pa.array(a, like), pa.array(np.array(other), like), pa.array(score, pa.int64()), pa.array(limit, pa.int64())],
                         ["anchor", "other", "score", "limit"])
 
-    return left.join(right, ["with", "part"]).select("ids", "labels", "data", "anchors").mapInArrow(
+    return left.join(right.hint("merge"), "part").select("ids", "labels", "data", "anchors").mapInArrow(
         run, f"anchor {kind}, other {kind}, score bigint, limit bigint")
 
 

@@ -10,6 +10,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from starmart.llm import collocations, negatives, overlap
 
 SPACE = r"[^\x20\x09-\x0D]+"
@@ -120,3 +122,11 @@ def test_hard_negatives(spark):
     found = {tuple(r) for r in negatives.hard_negatives(data, data["vec_id"] % 10 == 0).collect()}
     assert found == want and found
     assert negatives.hard_negatives(data.where("false"), data["vec_id"] % 10 == 0).count() == 0
+
+
+def test_copies_of_the_anchors_are_never_broadcast(spark, capsys):
+    rows = spark.createDataFrame([(k, [k / 10, 1.0], k % 2) for k in range(20)], "id long, vector array<double>, label int")
+    blocks = negatives._blocks(rows.withColumn("limits", F.lit(None).cast("array<bigint>")), 256).withColumn("name", F.lit(1).cast("bigint"))
+    blocks = negatives.stored(blocks, "negatives")
+    negatives._scan(blocks, blocks, negatives._positives, 5).explain()
+    assert "Broadcast" not in capsys.readouterr().out
