@@ -33,3 +33,21 @@ def test_jdbc_round_trip_is_intact(spark, tmp_path):
     assert len(result) == 6
     for row in result.values():
         assert row["intact"] and row["rows_written"] == row["rows_read"]
+
+
+def test_records_survive_wherever_a_file_is_cut(spark, tmp_path):
+    """Made-up texts with quotes, commas and line breaks, in one file that many tasks share."""
+    texts = ['a', 'b, "c"', 'd\ne', '"\n\n"', 'f\r\ng', '', 'é\n"x",\n', ' h ']
+    rows = [(k, f"n{k}", texts[k % len(texts)] * (1 + k % 5)) for k in range(3000)]
+    quoted = "".join(f'{k},{n},"{t.replace(chr(34), chr(34) * 2)}"\r\n' for k, n, t in rows)
+    with open(tmp_path / "br_categories.csv", "w", encoding="utf-8", newline="") as fh:
+        fh.write("CategoryID,CategoryName,Description\r\n" + quoted)
+    kept = {c: spark.conf.get(c) for c in ("spark.sql.files.maxPartitionBytes",)}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1009b")
+    try:
+        found = read_csv_exports(spark, str(tmp_path), ["br_categories"])["br_categories"]
+        assert found.rdd.getNumPartitions() > 1
+        assert sorted((r[0], r[1], r[2] or "") for r in found.collect()) == rows
+    finally:
+        for name, value in kept.items():
+            spark.conf.set(name, value)
