@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.session import work_folder
+from starmart.session import stored
 
 SPACES = r"[\x20\x09-\x0D]+"
 BROADCAST_BYTES = 64 << 20  # most that a join side may take in memory to be sent to every executor
@@ -18,13 +18,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` below the shared folder and read it back: later steps start from the files."""
-    path = work_folder(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def sent_if_small(df: DataFrame, row_bytes: int, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Mark a stored side for broadcast when its counted rows fit ``limit``; otherwise the join shuffles."""
     return F.broadcast(df) if df.count() * row_bytes <= limit else df
