@@ -3,9 +3,10 @@
 A measure group knows which dimensions its fact links to and by which key.
 An attribute is a column of one of them, such as ``City``, or a date attribute
 such as ``Quarter``. Where two dimensions share a column name, the dimension
-comes first: ``customer.Company``. Lines are summed to the keys that the
-attributes need before any dimension is joined, and attributes are grouped
-last. The same query runs over a stored summary instead of the lines.
+comes first: ``customer.Company``. Lines get their attributes before they are
+summed: cells of attributes are few, while cells of several keys are nearly as
+many as the lines and would fill a task's memory. The same query runs over a
+stored summary instead of the lines.
 """
 
 from __future__ import annotations
@@ -111,12 +112,15 @@ def cube_query(group: MeasureGroup, facts: DataFrame, dims: Mapping[str, DataFra
     used = {dim for dim, _ in places.values()} - {"date"}
     grain = [days[column].alias(names[a]) for a, (dim, column) in places.items() if dim == "date"]
     grain += [group.keys[dim][0] for dim in group.keys if dim in used]
-    cells = group.sum_cells(facts.groupBy(*grain)) if summary else group.sum_lines(facts, grain)
+    measures = [c for c in facts.columns if c not in [k for k, _ in group.keys.values()]]
+    cells = group.sum_cells(facts.groupBy(*grain)) if summary else facts.select(*grain, *measures)
     for dim in used:
         cells = _labelled(cells, dims[dim], *group.keys[dim], {names[a]: column for a, (d, column) in places.items() if d == dim})
     for attribute, values in filters.items():
         if places[attribute][0] != "date":
             cells = cells.where(_allowed(F.col(names[attribute]), values))
+    if not summary:
+        cells = group.sum_lines(cells, [names[a] for a in attributes])
     cells = cells.withColumnsRenamed({names[a]: a.replace(".", "_") for a in attributes})
     by = [a.replace(".", "_") for a in attributes]
     if not by:

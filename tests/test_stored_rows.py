@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+
+from starmart import jobs
 from starmart.operators.integrity import with_surrogate_key
+from tests.conftest import sf_dir
 
 
 def test_numbered_rows_are_stored_by_column(spark, capsys):
@@ -12,3 +16,10 @@ def test_numbered_rows_are_stored_by_column(spark, capsys):
     numbered.select("key").explain()
     plan = capsys.readouterr().out
     assert "ReadSchema" in plan and "twice" not in plan
+
+
+@pytest.mark.parametrize("query", [jobs.cube_sales_measures, jobs.cube_subtotals, jobs.cube_slice])
+def test_cubes_sum_lines_by_attributes(spark, capsys, query):
+    query(spark, sf_dir("sf0.001")).explain()
+    sums = [line for line in capsys.readouterr().out.splitlines() if "Aggregate(keys=[" in line and "sum(" in line]
+    assert sums and not any("Key#" in line.split("functions=")[0] for line in sums)
