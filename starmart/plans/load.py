@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starmart.operators import checks, cube, reports
 from starmart.plans.star import StarBuild
 from starmart.schemas import FACT_DATES, WAREHOUSE, WAREHOUSE_TABLES, struct_type
+from starmart.session import stored
 from starmart.sources.store import TableStore
 
 
@@ -34,7 +35,7 @@ def load_warehouse(spark: SparkSession, sb: StarBuild, warehouse: str,
     """Build, check and publish the six warehouse tables; return (table, rows, status)."""
     store = TableStore(spark, warehouse)
     store.ensure(WAREHOUSE, by_year=FACT_DATES)
-    tables = sb.tables(by_date=True)  # facts numbered once over a checkpoint; check and write reuse it
+    tables = sb.tables(by_date=True)  # facts numbered once over stored lines; check and write reuse it
     stop_on_violations(tables)
     ordered = {name: tables[name].select(*struct_type(WAREHOUSE[name]).fieldNames())
                for name in WAREHOUSE_TABLES}
@@ -53,12 +54,12 @@ def report_refresh(spark: SparkSession, sales: DataFrame, purchases: DataFrame,
                    years: Iterable[int] | None = None, category: str = reports.ALL_CATEGORIES) -> DataFrame:
     """Compute every sales report for one filter choice and store each as its own table.
 
-    ``sales`` and ``purchases`` are the two views; they are checkpointed once,
+    ``sales`` and ``purchases`` are the two views; they are stored once,
     so the raw sources are read once per run however many reports follow.
     ``years=None`` means the default: the latest three years with sales.
     """
-    sales = sales.checkpoint(eager=True)
-    purchases = purchases.checkpoint(eager=True)
+    sales = stored(sales, "views")
+    purchases = stored(purchases, "views")
     if years is None:
         years = [r["Year"] for r in reports.default_years(sales).collect()]  # at most three values
     years = list(years)
