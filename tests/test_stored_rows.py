@@ -23,3 +23,11 @@ def test_cubes_sum_lines_by_attributes(spark, capsys, query):
     query(spark, sf_dir("sf0.001")).explain()
     sums = [line for line in capsys.readouterr().out.splitlines() if "Aggregate(keys=[" in line and "sum(" in line]
     assert sums and not any("Key#" in line.split("functions=")[0] for line in sums)
+
+
+def test_classified_lines_are_stored_by_column(spark, capsys):
+    sb = jobs.raw_star(spark, sf_dir("sf0.001"))
+    sb.checkpoint_lines()
+    sb.sales_fact_lines.select("EmployeeKey").explain()
+    plan = capsys.readouterr().out
+    assert "ReadSchema" in plan and "FreightCost" not in plan
