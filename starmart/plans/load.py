@@ -99,7 +99,7 @@ def cube_process(spark: SparkSession, sb: StarBuild, calendar: DataFrame, key_ch
     if bad:
         detail = ", ".join(f"{r['dimension']}.{r['attribute']} {r['rule']}: {r['violations']}" for r in bad)
         raise CubeKeyViolation(f"cube processing stopped: {detail}")
-    sales = cube.sales_summary(sb.sales_fact_lines).withColumn("Year", F.year("Month"))
+    sales = cube.sales_summary(sb.sales_fact_lines, sb.sales_line_count).withColumn("Year", F.year("Month"))
     purchases = cube.purchase_summary(sb.purchase_fact_lines).withColumn("Year", F.year("Month"))
     rows = TableStore(spark, out).write(
         {"dim_date": calendar, "sales_summary": sales, "purchase_summary": purchases},
@@ -108,14 +108,14 @@ def cube_process(spark: SparkSession, sb: StarBuild, calendar: DataFrame, key_ch
                                  "object string, rows bigint")
 
 
-def cube_materialize(spark: SparkSession, fact: DataFrame, out: str) -> DataFrame:
+def cube_materialize(spark: SparkSession, fact: DataFrame, out: str, lines: int = 0) -> DataFrame:
     """Store the sales summary partitioned by year and return it as read back.
 
     Coarser cube queries re-sum this table instead of the fact; Freight With
     Tax is computed after re-summing and never stored.
     """
     store = TableStore(spark, out)
-    summary = cube.sales_summary(fact).withColumn("Year", F.year("Month"))
+    summary = cube.sales_summary(fact, lines).withColumn("Year", F.year("Month"))
     store.write({"sales_summary": summary}, partition_by={"sales_summary": ["Year"]})
     return store.read("sales_summary").drop("Year")
 

@@ -58,6 +58,10 @@ class StoredStar:
     def fact_purchases(self) -> DataFrame:
         return self.store.read("fact_purchases")
 
+    @cached_property
+    def sales_line_count(self) -> int:
+        return self.fact_sales.count()
+
     @property
     def sales_fact_lines(self) -> DataFrame:
         return self.fact_sales

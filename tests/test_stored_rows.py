@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starmart import jobs
+from starmart.operators import cube
 from starmart.operators.integrity import with_surrogate_key
 from tests.conftest import sf_dir
 
@@ -31,3 +32,11 @@ def test_classified_lines_are_stored_by_column(spark, capsys):
     sb.sales_fact_lines.select("EmployeeKey").explain()
     plan = capsys.readouterr().out
     assert "ReadSchema" in plan and "FreightCost" not in plan
+
+
+def test_many_lines_are_summed_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cube, "LINES_IN_A_TASK", 10)
+    fact = jobs.raw_star(spark, sf_dir("sf0.001")).sales_fact_lines
+    few, many = cube.sales_summary(fact), cube.sales_summary(fact, 200)
+    assert many.rdd.getNumPartitions() == 20
+    assert few.exceptAll(many).count() == 0 and few.count() == many.count()
