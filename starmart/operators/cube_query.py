@@ -120,7 +120,7 @@ def cube_query(group: MeasureGroup, facts: DataFrame, dims: Mapping[str, DataFra
         if places[attribute][0] != "date":
             cells = cells.where(_allowed(F.col(names[attribute]), values))
     if not summary:
-        cells = group.sum_lines(cells, [names[a] for a in attributes])
+        cells = group.sum_lines(cells, [names[a] for a in attributes] or [F.lit(0).alias("_all")])  # no lines, no cell
     cells = cells.withColumnsRenamed({names[a]: a.replace(".", "_") for a in attributes})
     by = [a.replace(".", "_") for a in attributes]
     if not by:
