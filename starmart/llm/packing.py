@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,12 +29,12 @@ LENGTH = 4096
 SENTENCE_CUT = 8  # penalty of a cut at a sentence end inside a document, in padded tokens
 FORCED_CUT = 256  # penalty of a cut inside a sentence
 BLOCK = 64 * LENGTH  # ids that one run of the dynamic program looks at
-KEPT_WORDS = 220_000  # encoded words in each of the two generations that a worker keeps
-KEPT_PARTS = 180_000  # and parts of words
-KEPT_CHARS = 64  # longer words are not kept
+STRETCH = 1 << 20  # bytes of text whose different words are looked up together
+KEPT_PARTS = 180_000  # encoded parts of words, and words of other scripts, in each of the two generations that a worker keeps
+KEPT_CHARS = 64  # longer parts are not kept
 SPACING = 16  # least ids between sentence ends that are offered as cuts
-_PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
-_CONTROL = re.compile("[\x1c-\x1f]")
+_PLAIN = "^[!-~À-ÖØ-öø-ÿ]+$"
+_CONTROL = "[\x1c-\x1f]"
 
 
 class Known:
@@ -62,57 +62,80 @@ class Known:
 class WordEncoder:
     """Ids of whole texts for a tokenizer that drops white space and lower-cases.
 
-    Each word between white space is encoded once and kept. Words of ASCII and
-    accented Latin letters go straight to the vocabulary's merges; all others,
-    and texts with separators that only some libraries take for white space,
-    go through the whole tokenizer. Ids are little-endian 32-bit numbers.
+    Arrow splits texts into words and those into the tokenizer's parts, and
+    numbers the different ones, so that each part is looked up once in a
+    stretch of texts. Parts of ASCII and accented Latin words go straight to
+    the vocabulary's merges; all other words, and texts with separators that
+    only some libraries take for white space, go through the whole tokenizer.
+    Ids are little-endian 32-bit numbers.
     """
 
     def __init__(self, definition: str):
         parts = json.loads(definition)
         self.tokenizer = Tokenizer.from_str(definition)
         self.merge = self.tokenizer.model.tokenize
-        self.split = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
-        self.direct = all(re.search(r"[^A-Za-z,.;:!?]", t["content"]) for t in parts["added_tokens"])
-        added = "|".join(re.escape(t["content"]) for t in parts["added_tokens"])
-        self.added = re.compile(added or "(?!)").search  # finds texts that the tokenizer takes whole
+        self.split = parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        # texts that the tokenizer takes whole
+        self.added = "|".join(re.escape(t["content"]) for t in parts["added_tokens"]) or "[^\\x00-\\x{10FFFF}]"
         self.letters = _byte_letters()
-        self.marks = "".join(m for m in ",.;:!?" if self.split(f"ab{m}") == ["ab", m])  # parts of their own behind letters
-        self.parts = Known(self._part, KEPT_PARTS)
-        self.words = Known(self._word, KEPT_WORDS)
+        self.parts, self.others = Known(self._part, KEPT_PARTS), Known(self._whole, KEPT_PARTS)
         vocabulary = self.tokenizer.get_vocab()
         self.stops = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that end a sentence
         self.stops[[i for t, i in vocabulary.items() if t.removesuffix("</w>")[-1:] in (".", "!", "?")]] = True
 
     def _part(self, part: str) -> bytes:
-        letters = part.encode().decode("latin1").translate(self.letters)
+        letters = part if part.isascii() else part.encode().decode("latin1").translate(self.letters)
         return array("I", [t.id for t in self.merge(letters)]).tobytes()
 
-    def _word(self, word: str) -> bytes:
-        body = word[:-1] if word[-1] in self.marks else word
-        if self.direct and body.isalpha() and body.isascii():  # one run of letters, as most words are: no need to search for parts
-            get, find = self.parts.young.get, self.parts.find
-            ids = get(part := body.lower()) or find(part)
-            return ids if body is word else ids + (get(word[-1]) or find(word[-1]))
-        if _PLAIN.fullmatch(word) and not self.added(word):
-            get, find = self.parts.young.get, self.parts.find
-            return b"".join([get(part) or find(part) for part in self.split(word.lower())])
-        return self._whole(word)
-
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def encode(self, text: str) -> bytes:
-        if _CONTROL.search(text):
-            return self._whole(text)
-        get, find = self.words.young.get, self.words.find
-        return b"".join([get(word) or find(word) for word in text.split()])
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text; null texts have none."""
+        texts = pc.fill_null(texts, "")
+        stretch = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // STRETCH
+        cuts = [0, *(np.flatnonzero(np.diff(stretch)) + 1).tolist(), len(texts)]
+        for begin, end in zip(cuts, cuts[1:]):
+            yield from self._stretch(texts[begin:end])
+
+    def _stretch(self, texts: pa.Array) -> Iterator[bytes]:
+        words = pc.utf8_split_whitespace(texts)
+        numbered = words.values.dictionary_encode()
+        ids = self._words(numbered.dictionary).take(numbered.indices)
+        data, places = ids.values.to_numpy().tobytes(), _inner(ids, words)
+        whole = pc.match_substring_regex(texts, _CONTROL).to_numpy(zero_copy_only=False)
+        for k, (begin, end) in enumerate(zip(places[:-1].tolist(), places[1:].tolist())):
+            yield self._whole(texts[k].as_py()) if whole[k] else data[4 * begin:4 * end]
+
+    def _words(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word."""
+        plain = pc.and_not(pc.match_substring_regex(words, _PLAIN), pc.match_substring_regex(words, self.added))
+        spaced = pc.replace_substring_regex(pc.utf8_lower(words.filter(plain)), self.split, "\\0 ")
+        parts = pc.split_pattern(spaced, " ")
+        numbered = parts.values.dictionary_encode()
+        get, find = self.parts.young.get, self.parts.find
+        ids = _lists([get(part) or find(part) if part else b"" for part in numbered.dictionary.to_pylist()]).take(numbered.indices)
+        others = _lists([self.others.find(word) if word else b"" for word in words.filter(pc.invert(plain)).to_pylist()])
+        both = pa.concat_arrays([pa.ListArray.from_arrays(pa.array(_inner(ids, parts), pa.int32()), ids.values), others])
+        mask = plain.to_numpy(zero_copy_only=False)
+        order = np.where(mask, np.cumsum(mask) - 1, mask.sum() + np.cumsum(~mask) - 1)
+        return both.take(pa.array(order))
 
     def sentences(self, ids: bytes) -> np.ndarray:
         """Offsets behind the ids that end a sentence."""
         return np.flatnonzero(self.stops[np.frombuffer(ids, "<u4")]) + 1
 
 
+def _lists(ids: list[bytes]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, ids)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<u4")))
+
+
+def _inner(ids: pa.ListArray, groups: pa.ListArray) -> np.ndarray:
+    """Where each group of lists begins and ends in the values of the lists."""
+    return ids.offsets.to_numpy()[groups.offsets.to_numpy()].astype(np.int64)
+
+
 def _byte_letters() -> dict[int, int]:
     """The printable letter that stands for each byte in byte-level vocabularies."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -131,22 +154,19 @@ def cuts(places: list[int], penalties: list[int]) -> list[int]:
     Neighbouring places lie at most LENGTH apart. The cost of a sequence is its
     padding, the penalty of its end, and one.
     """
-    index = {0: 0}
+    exact = _powers_apart(places)
     at, best, back = [0], [0], [0]
     queue: deque[int] = deque([0])  # candidates with rising best + place
-    powers = [1 << k for k in range(9, LENGTH.bit_length())]
     for place, penalty in zip(places, penalties):
         while at[queue[0]] < place - LENGTH:
             queue.popleft()
         start = queue[0]
         cost = best[start] + LENGTH - place + at[start]
-        for size in powers:
-            k = index.get(place - size)
-            if k is not None and best[k] < cost:
+        for k in exact.get(len(at), ()):
+            if best[k] < cost:
                 cost, start = best[k], k
         cost += penalty + 1
         k = len(at)
-        index[place] = k
         at.append(place)
         best.append(cost)
         back.append(start)
@@ -160,6 +180,16 @@ def cuts(places: list[int], penalties: list[int]) -> list[int]:
     return ends[::-1]
 
 
+def _powers_apart(places: list[int]) -> dict[int, list[int]]:
+    """For each place by its number, from 1, the numbers of those that lie a power of two before it; 0 is the start."""
+    at, found = np.array([0, *places]), {}
+    for size in [1 << k for k in range(9, LENGTH.bit_length())]:
+        before = np.searchsorted(at, at - size)
+        for k in np.flatnonzero(at[before] == at - size).tolist():
+            found.setdefault(k, []).append(int(before[k]))
+    return found
+
+
 def tail_cuts(start: int, end: int) -> list[int]:
     """Ends that split what is left of a stream into powers of two, largest first: no padding."""
     ends = []
@@ -182,13 +212,14 @@ class Packer:
     def add(self, doc, ids: bytes, sentences: np.ndarray) -> list[tuple]:
         size = len(ids) // 4
         # of the sentence ends in each stretch of SPACING ids, the first is enough
-        inner = sentences[np.diff(sentences // SPACING, prepend=-1) > 0]
+        stretch = np.append(-1, sentences // SPACING)
+        inner = sentences[stretch[1:] > stretch[:-1]]
         ends = np.append(inner[inner < size - 1], size)
-        wide = np.flatnonzero(np.diff(ends, prepend=0) > LENGTH // 2)
+        before = np.append(0, ends)
+        wide = np.flatnonzero(ends - before[:-1] > LENGTH // 2)
         penalties = np.full(len(ends), SENTENCE_CUT)
         penalties[-1] = 0
         if len(wide):
-            before = np.append(0, ends)
             forced = np.concatenate([np.arange(before[k] + LENGTH // 8, ends[k], LENGTH // 8) for k in wide])
             ends, penalties = np.append(ends, forced), np.append(penalties, np.full(len(forced), FORCED_CUT))
             order = np.argsort(ends, kind="stable")
@@ -259,8 +290,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, key: str = "doc_id",
         like = None
         for rows in batches:
             like = rows.column(0).type
-            for doc, words in zip(rows.column(0), rows.column(1)):
-                ids = encoder.encode(words.as_py() or "")
+            for doc, ids in zip(rows.column(0), encoder.encode(rows.column(1))):
                 if pieces := packer.add(doc.as_py(), ids + ending, encoder.sentences(ids)):
                     yield batch(pieces, like)
         if pieces := packer.cut(last=True):

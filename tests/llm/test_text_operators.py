@@ -11,6 +11,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -180,6 +181,21 @@ def test_packed_sequences_hold_the_ids_of_the_texts(docs, texts):
     assert all(r["crc"] == zlib.crc32(np.array(r["ids"], "<u4").tobytes()) for r in packed)
 
 
+def test_words_are_encoded_in_bulk(monkeypatch):
+    """Made-up texts with separators, contractions, special strings and other scripts, in several stretches."""
+    monkeypatch.setattr(packing, "STRETCH", 40)
+    monkeypatch.setattr(packing, "KEPT_PARTS", 3)
+    texts = ["It's we'LL 2027, naïve CAFÉ!!", "a\u00a0b\u2003c\x85d", "x\x1cy z", "end<|endoftext|>end", "e\u0301 ß ÿ× 漢字 word", "", None,
+             "  two  spaces ", "don't.stop?now " * 9, "I'd've 'twas '' it's", "<|ENDOFTEXT|> ½ x²"]
+    with open(vocabulary("word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = packing.WordEncoder(f.read())
+    whole = encoder.tokenizer.encode
+    wanted = [whole(t or "", add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts))] == wanted
+    assert list(encoder.encode(pa.array([], pa.string()))) == []
+    assert len(encoder.parts.young) <= 3 and len(encoder.parts.old) <= 3
+
+
 def test_simhash_groups(docs, texts, none):
     def slow(text: str | None) -> int:
         words = (text or "").encode().lower().split()
