@@ -29,7 +29,7 @@ LENGTH = 4096
 SENTENCE_CUT = 8  # penalty of a cut at a sentence end inside a document, in padded tokens
 FORCED_CUT = 256  # penalty of a cut inside a sentence
 BLOCK = 64 * LENGTH  # ids that one run of the dynamic program looks at
-STRETCH = 1 << 20  # bytes of text whose different words are looked up together
+STRETCH = 4 << 20  # bytes of text whose different words are looked up together
 KEPT_PARTS = 180_000  # encoded parts of words, and words of other scripts, in each of the two generations that a worker keeps
 KEPT_CHARS = 64  # longer parts are not kept
 SPACING = 16  # least ids between sentence ends that are offered as cuts
