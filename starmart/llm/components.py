@@ -3,6 +3,8 @@
 Each round points every node at the smallest neighbour it knows, first from
 the larger side and then from the smaller; the links shrink to one star per
 component. All rounds are joins and aggregates, so links never leave Spark.
+Many links are dealt out to all tasks; dealing out a few would take longer
+than the round itself.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from pyspark.sql import functions as F
 
 from starmart.llm.tables import stored
 
+FEW = 100_000  # links that one task handles without a shuffle
+
 
 def connected_components(links: DataFrame, job: str = "components") -> DataFrame:
     """Components of the links in the first two columns (one comparable type).
@@ -21,10 +25,12 @@ def connected_components(links: DataFrame, job: str = "components") -> DataFrame
     """
     a, b = links.columns[:2]
     links = stored(links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
-                   .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b))).distinct(), job)
+                   .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b))), job)
     before = None
     while (now := _signature(links)) != before:
         before = now
+        if now[0] <= FEW:
+            links = links.coalesce(1)
         links = stored(_small_star(_large_star(links)), job)
     return links.select(F.col("u").alias("node"), F.col("v").alias("component"))
 
@@ -36,7 +42,7 @@ def _signature(links: DataFrame) -> tuple:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Every larger neighbour of a node is linked to the node's smallest neighbour."""
-    both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    both = links.select(F.inline(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))))
     least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
     return (both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
             .where("u != v").distinct())
@@ -45,5 +51,5 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """A node and its smaller neighbours are linked to the smallest of them."""
     least = links.groupBy("u").agg(F.min("v").alias("m"))
-    moved = links.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return least.select("u", F.col("m").alias("v")).union(moved).distinct()
+    ends = F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))
+    return links.join(least, "u").select(F.inline(ends)).where("u != v").distinct()

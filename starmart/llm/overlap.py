@@ -24,13 +24,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
-from starmart.llm.tables import sent_if_small, stored
+from starmart.llm.tables import BROADCAST_BYTES, sent_if_small, stored
 
 FRAGMENTS = 8
 FIRST_LOOK = 2  # ranges that a set is judged by before all of it is read
 HUBS = 2  # sets at an n-gram that are compared with all others there in the first round
 GROWTH = 16  # how many times more of them, and of the pairs between two groups, each later round takes
 BLOCK = 20_000  # sets at one n-gram that one task compares with the hubs
+PAIR_BYTES = 2_000  # memory that a pair takes with the rarest n-grams of one set
 MOST_SENT = 1_000_000  # n-grams found in over a millionth of all places are fewer than this
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -175,24 +176,34 @@ def _enough(common, percent: int):
     return 100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)
 
 
-def _hopeful(pairs: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
+def _rarest(keys: DataFrame) -> DataFrame:
+    """The rarest n-grams of each set as an array, and the last of them in the order of rarity."""
+    return keys.groupBy("name").agg(F.collect_list("gram").alias("rare"), F.max(F.struct("sets", "gram")).alias("last"))
+
+
+def _hopeful(pairs: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
     """The pairs whose rarest n-grams do not differ too much already.
 
     Take the set whose rarest n-grams end first in the global order: those that
     the other set has too are among the other's rarest.
     """
-    lists = keys.groupBy("name").agg(F.collect_list("gram").alias("rare"), F.max(F.struct("sets", "gram")).alias("last"))
-    both = (pairs.join(lists.toDF("a", "rare_a", "last_a"), "a").join(lists.toDF("b", "rare_b", "last_b"), "b")
+    few = pairs.count() * PAIR_BYTES <= BROADCAST_BYTES
+    one = (F.broadcast(pairs) if few else pairs).join(lists.toDF("a", "rare_a", "last_a"), "a")
+    both = ((F.broadcast(one) if few else one).join(lists.toDF("b", "rare_b", "last_b"), "b")
             .withColumn("n", F.when(F.col("last_a") <= F.col("last_b"), F.col("n_a")).otherwise(F.col("n_b"))))
     missing = F.floor((100 - percent) * F.col("n") / 100) + 1 - F.size(F.array_intersect("rare_a", "rare_b"))
     return both.where(_enough(F.col("n") - missing, percent)).select("a", "b", "n_a", "n_b")
 
 
-def _linked(pairs: DataFrame, keys: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, lists: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     """The pairs that overlap enough: overlaps are counted in each range and summed."""
-    pairs = stored(_hopeful(pairs, keys, percent), "overlap")
-    one = pairs.join(parts.select(F.col("name").alias("a"), "fragment", F.col("grams").alias("grams_a")), "a")
-    both = one.join(parts.select(F.col("name").alias("b"), "fragment", "grams"), ["b", "fragment"])
+    pairs = stored(_hopeful(pairs, lists, percent), "overlap")
+    # a pair takes 8 bytes for each n-gram of one set, and as much as 20 of them for each range
+    grams = pairs.agg(F.sum(F.col("n_a") + 20 * FRAGMENTS)).first()[0] or 0
+    few = 8 * grams <= BROADCAST_BYTES
+    one = (F.broadcast(pairs) if few else pairs).join(
+        parts.select(F.col("name").alias("a"), "fragment", F.col("grams").alias("grams_a")), "a")
+    both = (F.broadcast(one) if few else one).join(parts.select(F.col("name").alias("b"), "fragment", "grams"), ["b", "fragment"])
     partial = both.select("a", "b", "n_a", "n_b", F.size(F.array_intersect("grams_a", "grams")).alias("common"))
     return (partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("common").alias("common"))
             .where(_enough(F.col("common"), percent)).select("a", "b"))
@@ -218,6 +229,7 @@ def overlap_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str
                       F.col("id").eqNullSafe(F.col("chosen")), "left_semi").select("text")
     parts = stored(_fragments(texts, words).dropDuplicates(["name", "fragment"]), "overlap")
     keys = stored(_keys(parts, percent), "overlap")
+    lists = stored(_rarest(keys), "overlap")
     largest = keys.agg(F.max("sets")).first()[0] or 0
     links, groups, least, most = [], None, 0, HUBS
     while least < largest:
@@ -227,7 +239,7 @@ def overlap_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str
         while not pairs.isEmpty():
             ranked = pairs.withColumn("turn", F.row_number().over(Window.partitionBy(*order).orderBy(F.desc("met"), "a", "b")))
             ranked = stored(ranked, "overlap")
-            links.append(stored(_linked(ranked.where(F.col("turn") <= take), keys, parts, percent), "overlap"))
+            links.append(stored(_linked(ranked.where(F.col("turn") <= take), lists, parts, percent), "overlap"))
             groups = connected_components(reduce(DataFrame.union, links), "overlap")
             rest = ranked.where(F.col("turn") > take).select("a", "b", "n_a", "n_b", "met")
             rest = _grouped(_grouped(rest, groups, "a", "group_a"), groups, "b", "group_b")

@@ -12,7 +12,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from starmart.llm import collocations, negatives, overlap
+from starmart.llm import collocations, components, negatives, overlap
 
 SPACE = r"[^\x20\x09-\x0D]+"
 
@@ -130,3 +130,10 @@ def test_copies_of_the_anchors_are_never_broadcast(spark, capsys):
     blocks = negatives.stored(blocks, "negatives")
     negatives._scan(blocks, blocks, negatives._positives, 5).explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_few_links_are_followed_without_a_shuffle(spark, capsys):
+    links = spark.range(1, 50).selectExpr("id AS u", "id - 1 AS v").coalesce(1)
+    components._small_star(components._large_star(links)).explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" in plan and "hashpartitioning" not in plan
