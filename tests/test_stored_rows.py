@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from starmart import jobs
@@ -40,3 +42,19 @@ def test_many_lines_are_summed_by_more_tasks(spark, monkeypatch):
     few, many = cube.sales_summary(fact), cube.sales_summary(fact, 200)
     assert many.rdd.getNumPartitions() == 20
     assert few.exceptAll(many).count() == 0 and few.count() == many.count()
+
+
+def test_many_lines_are_joined_and_sorted_by_more_tasks(spark, capsys, monkeypatch):
+    few = jobs.raw_star(spark, sf_dir("sf0.001"))
+    few_lines, few_fact = few.sales_lines_a(), few.fact_sales_by_date
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    monkeypatch.setattr(cube, "LINES_IN_A_TASK", few.src["hq_order_details"].count() // (3 * parts))
+    many = jobs.raw_star(spark, sf_dir("sf0.001"))
+    lines, fact = many.sales_lines_a(), many.fact_sales_by_date
+    lines.explain()
+    tasks = re.search(r"hashpartitioning\(order_id#\d+L?, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert int(tasks[1]) >= 3 * parts
+    assert lines.exceptAll(few_lines).count() == 0 and lines.count() == few_lines.count()
+    assert fact.drop("SalesKey").exceptAll(few_fact.drop("SalesKey")).count() == 0 and fact.count() == few_fact.count()
+    dates = [r["OrderDate"] for r in fact.orderBy("SalesKey").select("OrderDate").collect()]
+    assert dates == sorted(dates)
