@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.components import connected_components
+from starmart.llm.components import connected_components, without_loops
 from starmart.llm.tables import stored
 
 SEED = 42
@@ -144,7 +144,8 @@ def near_duplicates(docs: DataFrame, shingle: int, key: str = "doc_id", text: st
     """
     prints = stored(fingerprints(docs, shingle, key, text), "simhash")
     distinct = stored(prints.groupBy("print").agg(F.min("id").alias("id")), "simhash")
-    parts = connected_components(links(distinct), "simhash")
+    found = stored(links(distinct), "simhash")  # close prints meet at several anchors, so many links close loops
+    parts = connected_components(without_loops(found), "simhash")
     named = distinct.join(parts, distinct["id"] == parts["node"], "left").select(
         F.col("print").alias("of"), F.coalesce("component", "id").alias("component"))
     return prints.join(named, F.col("print") == F.col("of")).select(

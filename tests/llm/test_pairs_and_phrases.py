@@ -137,3 +137,14 @@ def test_few_links_are_followed_without_a_shuffle(spark, capsys):
     components._small_star(components._large_star(links)).explain()
     plan = capsys.readouterr().out
     assert "Aggregate" in plan and "hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize("held", [10, 500_000])
+def test_links_that_close_loops_are_dropped(spark, monkeypatch, held):
+    monkeypatch.setattr(components, "HELD", held)
+    pairs = [(a, b) for k in (0, 100) for a in range(k, k + 20) for b in range(k, a)]  # made-up groups in which all are linked
+    links = spark.createDataFrame(pairs, "u long, v long")
+    fewer = components.without_loops(links)
+    assert fewer.count() == 38 if held > len(pairs) else fewer.count() < len(pairs)
+    assert {tuple(r) for r in components.connected_components(fewer).collect()} == {
+        (a, k) for k in (0, 100) for a in range(k + 1, k + 20)}
